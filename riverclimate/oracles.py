@@ -1,0 +1,22 @@
+"""Reference SQL kept beside the jobs, collected by name.
+
+Each job module that has an independent SQL statement of its result keeps it
+as a top-level ``*_SQL`` constant; this module gathers them.  The SQL is
+written for DuckDB over views named after the stored tables, and serves as
+an executable specification in the tests.
+"""
+
+from __future__ import annotations
+
+import importlib
+
+_MODULES = ["climate", "hydrology", "network", "spatial", "ecology", "documents"]
+
+
+def all_sql() -> dict[str, str]:
+    out: dict[str, str] = {}
+    for name in _MODULES:
+        mod = importlib.import_module(f"riverclimate.plans.{name}")
+        table = getattr(mod, "REFERENCE_SQL", {})
+        out.update(table)
+    return out
