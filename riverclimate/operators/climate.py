@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverclimate.functions.numeric import round_half_away
 from riverclimate.functions.text import nan_to_null
 
 SITE_HOUR = ["site_id", "validity_time"]
@@ -53,8 +54,8 @@ def annual_trend(obs: DataFrame) -> DataFrame:
     """Per calendar year: mean (2 places), max (1 place) and count of valued site-hours."""
     return (obs.where(F.col("t").isNotNull())
             .groupBy(F.year("validity_time").alias("yr"))
-            .agg(F.round(F.avg("t"), 2).alias("mean_annual_air_temp_c"),
-                 F.round(F.max("t"), 1).alias("max_air_temp_c"),
+            .agg(round_half_away(F.avg("t"), 2).alias("mean_annual_air_temp_c"),
+                 round_half_away(F.max("t"), 1).alias("max_air_temp_c"),
                  F.count("t").alias("obs_count")))
 
 
@@ -103,7 +104,7 @@ def species_exposure(obs: DataFrame, species: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("t") >= F.col("lethal_temp_max_c"), F.col("n")).otherwise(0)).alias("lethal_site_hours"))
     # The overall maximum is one row; it is attached to every species by a
     # join on a constant key (no observations at all gives no rows).
-    top = (hist.agg(F.round(F.max("t"), 1).alias("max_observed_air_c"))
+    top = (hist.agg(round_half_away(F.max("t"), 1).alias("max_observed_air_c"))
            .where(F.col("max_observed_air_c").isNotNull()).withColumn("__one", F.lit(1)))
     return (sp.join(counts, "common_name", "left").withColumn("__one", F.lit(1))
             .join(F.broadcast(top), "__one", "inner")
@@ -144,7 +145,7 @@ def coverage_summary(obs: DataFrame) -> DataFrame:
     v = obs.where(F.col("t").isNotNull())
     return v.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("site_id").alias("n_sites"),
                  F.min("validity_time").alias("first_time"), F.max("validity_time").alias("last_time"),
-                 F.round(F.avg("t"), 1).alias("mean_c"), F.round(F.max("t"), 1).alias("max_c"))
+                 round_half_away(F.avg("t"), 1).alias("mean_c"), round_half_away(F.max("t"), 1).alias("max_c"))
 
 
 def trailing(df: DataFrame, as_of: str | dt.datetime, days: int, col: str = "validity_time") -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverclimate.functions.numeric import round_half_away
+
 RUN_KEY = ["nrfa_station_id", "species", "scenario"]
 
 
@@ -37,7 +39,7 @@ def scenario_outcomes(runs: DataFrame, species: DataFrame) -> DataFrame:
            .agg(F.min_by("population", "day").alias("initial_pop"),
                 F.max_by("population", "day").alias("final_pop"),
                 F.sum("thermal_deaths").alias("thermal_deaths"),
-                F.round(F.max_by("avg_thermal_tol", "day"), 4).alias("thermal_tol")))
+                round_half_away(F.max_by("avg_thermal_tol", "day"), 4).alias("thermal_tol")))
     limits = species.select(F.col("common_name").alias("species"),
                             F.col("stress_temp_max_c").alias("stress_c"),
                             F.col("lethal_temp_max_c").alias("lethal_c"))
@@ -50,7 +52,7 @@ def population_change(outcomes: DataFrame) -> DataFrame:
     """Percent change from first to last day (1 place); NULL when the first day is 0."""
     pct = F.try_divide((F.col("final_pop") - F.col("initial_pop")) * 100.0, F.col("initial_pop"))
     return outcomes.select(*RUN_KEY, "initial_pop", "final_pop",
-                           F.round(F.when(F.col("initial_pop") != 0, pct), 1).alias("pct_change"))
+                           round_half_away(F.when(F.col("initial_pop") != 0, pct), 1).alias("pct_change"))
 
 
 def forecast_vs_actual(outcomes: DataFrame, actual: str = "actual", forecast: str = "forecast") -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverclimate.functions.numeric import round_half_away
 from riverclimate.functions.text import nan_to_null
 from riverclimate.plans.lineage import cut_lineage
 
@@ -123,7 +124,7 @@ def node_degrees(links: DataFrame) -> DataFrame:
 def network_summary(links: DataFrame) -> DataFrame:
     """One row: link count, total length in km (1 place) and distinct primary names."""
     return links.agg(F.count(F.lit(1)).alias("total_links"),
-                     F.round(F.sum("length") / 1000.0, 1).alias("total_length_km"),
+                     round_half_away(F.sum("length") / 1000.0, 1).alias("total_length_km"),
                      F.count_distinct("watercourse_name").alias("distinct_named_rivers"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverclimate.functions.numeric import round_half_away
 from riverclimate.io import read_table
 from riverclimate.operators import ingest, stations
 from riverclimate.plans import tables
@@ -107,15 +108,15 @@ def station_daily_water_temp(spark: SparkSession, base: str) -> DataFrame:
     """Daily mean 15-minute water temperature at river stations, grouped by label."""
     r = _river_temperature(spark, base).where(F.col("period_name") == "15min")
     return (r.groupBy(F.col("label").alias("station"), F.to_date("date_time").alias("day"))
-            .agg(F.round(F.avg("value"), 2).alias("avg_water_temp_c")))
+            .agg(round_half_away(F.avg("value"), 2).alias("avg_water_temp_c")))
 
 
 def recent_river_days(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
     """River-wide daily water temperature for the latest ``days`` days with readings."""
     r = _river_temperature(spark, base)
     daily = (r.groupBy(F.to_date("date_time").alias("day"))
-             .agg(F.round(F.avg("value"), 2).alias("mean_water_temp_c"),
-                  F.round(F.max("value"), 2).alias("max_water_temp_c"),
+             .agg(round_half_away(F.avg("value"), 2).alias("mean_water_temp_c"),
+                  round_half_away(F.max("value"), 2).alias("max_water_temp_c"),
                   F.count_distinct("station_id").alias("reporting_stations")))
     return daily.orderBy(F.col("day").desc()).limit(days)
 
@@ -155,3 +156,208 @@ def series_header(spark: SparkSession, base: str) -> DataFrame:
     params = per.groupBy("station_id").agg(F.array_sort(F.collect_set("parameter")).alias("parameters"))
     return (per.join(params, "station_id").join(st, "station_id")
             .select("station_id", "parameter", "river_name", "parameters", F.col("e.unit_name").alias("unit_name")))
+
+
+# Reference SQL (DuckDB, over views named after the stored tables).
+CURRENT_STATIONS_CTE = """
+valid_stations AS (
+  SELECT * FROM hydro_stations
+  WHERE id IS NOT NULL AND length(trim(id)) > 0 AND NOT coalesce(isnan(lat) OR isnan(long), false)
+), station_rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM valid_stations) WHERE rn = 1
+), stations AS (
+  SELECT id,
+         CASE WHEN len(label) > 0 THEN array_to_string(label, ' / ') END AS label,
+         CASE WHEN len(river_name) > 0 THEN array_to_string(river_name, ' / ') END AS river_name,
+         lat, long, nrfa_station_id, measure_ids, types, statuses
+  FROM station_rows
+), river_stations AS (SELECT * FROM stations WHERE contains(lower(river_name), 'wendle'))"""
+
+CURRENT_MEASURES_CTE = """
+measures AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM hydro_measures
+    WHERE id IS NOT NULL AND length(trim(id)) > 0 AND parameter IS NOT NULL AND period IS NOT NULL) WHERE rn = 1
+)"""
+
+READINGS_CTE = f"""
+{CURRENT_STATIONS_CTE}, {CURRENT_MEASURES_CTE},
+listing AS (SELECT m AS measure_id, min(id) AS listing_station FROM (
+  SELECT id, unnest(measure_ids) AS m FROM station_rows) GROUP BY 1),
+attrs AS (SELECT m.id AS measure_id, coalesce(l.listing_station, m.station_id) AS station_id,
+                 m.parameter, m.period, m.period_name, m.value_type, m.unit_name
+          FROM measures m LEFT JOIN listing l ON l.measure_id = m.id),
+latest AS (SELECT measure_id, date_time, value, quality FROM (
+             SELECT *, row_number() OVER (PARTITION BY measure_id, date_time ORDER BY fetched_at DESC) AS rn
+             FROM hydro_readings WHERE CAST(date_time AS DATE) BETWEEN DATE '2021-01-01' AND DATE '2026-01-01')
+           WHERE rn = 1),
+readings AS (SELECT l.measure_id, l.date_time, l.value, l.quality, a.station_id, a.parameter, a.period,
+                    a.period_name, a.value_type, a.unit_name
+             FROM latest l JOIN attrs a USING (measure_id))"""
+
+LOAD_STATION_FEED_SQL = f"""
+WITH {CURRENT_STATIONS_CTE}
+SELECT id, label, river_name, lat, long, nrfa_station_id,
+       CASE WHEN lat IS NOT NULL AND long IS NOT NULL THEN {{'lon': long, 'lat': lat}} END AS location
+FROM stations
+"""
+
+STATION_TYPES_TABLE_SQL = """
+SELECT DISTINCT id AS station_id, t AS type_uri FROM (SELECT id, unnest(types) AS t FROM hydro_stations)
+WHERE id IS NOT NULL AND t IS NOT NULL AND t <> ''
+"""
+
+STATION_STATUSES_HISTORY_SQL = """
+SELECT id AS station_id, s AS status_uri, min(fetched_at) AS first_seen
+FROM (SELECT id, fetched_at, unnest(statuses) AS s FROM hydro_stations)
+WHERE id IS NOT NULL AND s IS NOT NULL AND s <> '' GROUP BY 1, 2
+"""
+
+LOAD_MEASURE_FEED_SQL = f"""
+WITH {CURRENT_MEASURES_CTE}
+SELECT id, label, parameter, parameter_name, period, period_name, value_type, unit_name, station_id FROM measures
+"""
+
+STATIONS_ON_RIVER_SQL = f"""
+WITH {CURRENT_STATIONS_CTE}
+SELECT id AS station_id, label, river_name FROM river_stations
+"""
+
+STATION_DISPLAY_LABELS_SQL = f"""
+WITH {CURRENT_STATIONS_CTE}
+SELECT id AS station_id,
+       CASE WHEN label IS NOT NULL THEN label || ' (' || coalesce(river_name, 'unknown') || ')' END AS display_label
+FROM stations
+"""
+
+STATIONS_BY_STATUS_SQL = f"""
+WITH {CURRENT_STATIONS_CTE}
+SELECT * FROM (
+  SELECT id AS station_id,
+    coalesce(list_contains(types, 'http://hydro.example.org/def/core/RiverFlow'), false) AS matched_type,
+    coalesce(list_has_any(statuses, ['http://hydro.example.org/def/core/statusActive',
+                                     'http://hydro.example.org/def/core/statusSuspended']), false) AS matched_status
+  FROM station_rows) WHERE matched_type OR matched_status
+"""
+
+MEASURES_PER_STATION_SQL = f"""
+WITH {CURRENT_STATIONS_CTE}, {CURRENT_MEASURES_CTE}
+SELECT s.id AS station_id, s.label, s.river_name,
+       CAST((SELECT count(*) FROM measures m WHERE m.station_id = s.id) AS BIGINT) AS num_measures
+FROM river_stations s
+"""
+
+PARAMETER_INVENTORY_SQL = f"""
+WITH {CURRENT_STATIONS_CTE}, {CURRENT_MEASURES_CTE}
+SELECT parameter, period_name, value_type, unit_name, CAST(count(*) AS BIGINT) AS num_measures,
+       CAST(count(DISTINCT station_id) AS BIGINT) AS num_stations
+FROM measures WHERE station_id IN (SELECT id FROM river_stations) GROUP BY ALL
+"""
+
+READINGS_BACKFILL_SQL = f"""
+WITH {READINGS_CTE}
+SELECT * FROM readings
+"""
+
+MEASURE_COVERAGE_SQL = f"""
+WITH {READINGS_CTE}
+SELECT measure_id, CAST(min(date_time) AS DATE) AS first_date, CAST(max(date_time) AS DATE) AS last_date,
+       CAST(count(*) AS BIGINT) AS n_readings
+FROM readings GROUP BY 1
+"""
+
+MISSING_READING_RANGES_SQL = f"""
+WITH {READINGS_CTE},
+cov AS (SELECT measure_id, CAST(min(date_time) AS DATE) AS lo, CAST(max(date_time) AS DATE) AS hi
+        FROM readings GROUP BY 1),
+m AS (SELECT measures.id AS measure_id, cov.lo, cov.hi FROM measures LEFT JOIN cov ON cov.measure_id = measures.id)
+SELECT measure_id, DATE '2021-01-01' AS range_start, DATE '2026-01-01' AS range_end FROM m WHERE lo IS NULL
+UNION ALL
+SELECT measure_id, DATE '2021-01-01', least(CAST(lo + INTERVAL 7 DAY AS DATE), DATE '2026-01-01')
+FROM m WHERE lo IS NOT NULL AND DATE '2021-01-01' < lo
+UNION ALL
+SELECT measure_id, greatest(CAST(hi - INTERVAL 7 DAY AS DATE), DATE '2021-01-01'), DATE '2026-01-01'
+FROM m WHERE hi IS NOT NULL AND DATE '2026-01-01' > hi
+"""
+
+MEASURE_READINGS_REPORT_SQL = f"""
+WITH {READINGS_CTE},
+corr AS (SELECT measure_id, count(*) FILTER (WHERE nf > 1) AS n_corrected FROM (
+           SELECT measure_id, date_time, count(DISTINCT fetched_at) AS nf FROM hydro_readings
+           WHERE CAST(date_time AS DATE) BETWEEN DATE '2021-01-01' AND DATE '2026-01-01' GROUP BY 1, 2)
+         GROUP BY 1)
+SELECT m.id AS measure_id,
+       CAST((SELECT count(*) FROM readings r WHERE r.measure_id = m.id) AS BIGINT) AS rows_loaded,
+       CAST(coalesce((SELECT n_corrected FROM corr c WHERE c.measure_id = m.id), 0) AS BIGINT) AS n_corrected
+FROM measures m
+"""
+
+SERIES_TIMESTAMP_PLAUSIBILITY_SQL = """
+SELECT measure_id, count(*) FILTER (WHERE year(date_time) NOT BETWEEN 1990 AND 2030) = 0 AS plausible,
+       CAST(count(*) FILTER (WHERE year(date_time) NOT BETWEEN 1990 AND 2030) AS BIGINT) AS bad_rows,
+       min(date_time) AS first_time, max(date_time) AS last_time
+FROM hydro_readings GROUP BY 1
+"""
+
+STATION_DAILY_WATER_TEMP_SQL = f"""
+WITH {READINGS_CTE}
+SELECT s.label AS station, CAST(r.date_time AS DATE) AS day, CAST(round(CAST(avg(r.value) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_water_temp_c
+FROM readings r JOIN river_stations s ON s.id = r.station_id
+WHERE r.parameter = 'TEMPERATURE' AND r.period_name = '15min' GROUP BY 1, 2
+"""
+
+RECENT_RIVER_DAYS_SQL = f"""
+WITH {READINGS_CTE}
+SELECT CAST(r.date_time AS DATE) AS day, CAST(round(CAST(avg(r.value) AS DECIMAL(38,10)), 2) AS DOUBLE) AS mean_water_temp_c,
+       CAST(round(CAST(max(r.value) AS DECIMAL(38,10)), 2) AS DOUBLE) AS max_water_temp_c, CAST(count(DISTINCT r.station_id) AS BIGINT) AS reporting_stations
+FROM readings r JOIN river_stations s ON s.id = r.station_id
+WHERE r.parameter = 'TEMPERATURE' GROUP BY 1 ORDER BY day DESC LIMIT 30
+"""
+
+DAILY_WATER_ENVELOPE_SQL = f"""
+WITH {READINGS_CTE}
+SELECT CAST(date_time AS DATE) AS day, avg(value) AS mean_c, min(value) AS min_c, max(value) AS max_c
+FROM readings WHERE parameter = 'TEMPERATURE' AND value IS NOT NULL GROUP BY 1
+"""
+
+STATION_WATER_SERIES_SQL = f"""
+WITH {READINGS_CTE}
+SELECT station_id, measure_id, date_time, value, quality FROM readings
+WHERE parameter = 'TEMPERATURE' AND station_id IS NOT NULL
+"""
+
+STATION_PARAMETERS_SQL = f"""
+WITH {READINGS_CTE}
+SELECT station_id, parameter, CAST(count(*) AS BIGINT) AS n_readings FROM readings GROUP BY 1, 2
+"""
+
+SERIES_SIZES_SQL = f"""
+WITH {READINGS_CTE}
+SELECT s.label, s.river_name, r.parameter, CAST(count(*) AS BIGINT) AS n_rows
+FROM readings r JOIN stations s ON s.id = r.station_id
+WHERE s.label IS NOT NULL AND s.river_name IS NOT NULL AND r.parameter IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+REFERENCE_SQL = {
+    "load_station_feed": LOAD_STATION_FEED_SQL,
+    "station_types_table": STATION_TYPES_TABLE_SQL,
+    "station_statuses_history": STATION_STATUSES_HISTORY_SQL,
+    "load_measure_feed": LOAD_MEASURE_FEED_SQL,
+    "stations_on_river": STATIONS_ON_RIVER_SQL,
+    "station_display_labels": STATION_DISPLAY_LABELS_SQL,
+    "stations_by_status": STATIONS_BY_STATUS_SQL,
+    "measures_per_station": MEASURES_PER_STATION_SQL,
+    "parameter_inventory": PARAMETER_INVENTORY_SQL,
+    "readings_backfill": READINGS_BACKFILL_SQL,
+    "measure_coverage": MEASURE_COVERAGE_SQL,
+    "missing_reading_ranges": MISSING_READING_RANGES_SQL,
+    "measure_readings_report": MEASURE_READINGS_REPORT_SQL,
+    "series_timestamp_plausibility": SERIES_TIMESTAMP_PLAUSIBILITY_SQL,
+    "station_daily_water_temp": STATION_DAILY_WATER_TEMP_SQL,
+    "recent_river_days": RECENT_RIVER_DAYS_SQL,
+    "daily_water_envelope": DAILY_WATER_ENVELOPE_SQL,
+    "station_water_series": STATION_WATER_SERIES_SQL,
+    "station_parameters": STATION_PARAMETERS_SQL,
+    "series_sizes": SERIES_SIZES_SQL,
+}

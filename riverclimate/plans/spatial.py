@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverclimate.functions.numeric import round_half_away
 from riverclimate.functions.geo import with_osgb
 from riverclimate.io import read_table
 from riverclimate.operators import climate, polygons, spatial, stations
@@ -71,7 +72,7 @@ def nearest_met_site(spark: SparkSession, base: str) -> DataFrame:
     return (st.select(F.col("id").alias("station_id"))
             .join(best.withColumnRenamed("probe_id", "station_id"), "station_id", "left")
             .join(sites.select("site_id", "site_name"), "site_id", "left")
-            .select("station_id", "site_id", "site_name", F.round("dist_m", 0).alias("dist_m")))
+            .select("station_id", "site_id", "site_name", round_half_away("dist_m", 0).alias("dist_m")))
 
 
 def snap_sites_to_stations(spark: SparkSession, base: str) -> DataFrame:
