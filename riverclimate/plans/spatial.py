@@ -246,3 +246,91 @@ def select_stations_to_load(spark: SparkSession, base: str, sample_size: int = 5
     river = (near.select("station_id").join(sample.select("station_id"), "station_id", "left_anti")
              .withColumn("selected_by", F.lit("river")))
     return sample.unionByName(river)
+
+
+# Reference SQL (DuckDB).  The nearest-site statements are brute force over
+# every pair, independent of the grid search used by the jobs.
+_STATIONS_CTE = """
+valid_stations AS (
+  SELECT * FROM hydro_stations
+  WHERE id IS NOT NULL AND length(trim(id)) > 0 AND NOT coalesce(isnan(lat) OR isnan(long), false)
+), stations AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM valid_stations) WHERE rn = 1
+), shapes AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY nrfa_station_id ORDER BY loaded_at DESC) AS rn
+    FROM catchment_shapes) WHERE rn = 1
+), sites AS (
+  SELECT * FROM met_sites WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+    AND NOT isnan(latitude) AND NOT isnan(longitude)
+)"""
+
+NEAREST_MET_SITE_SQL = f"""
+WITH {_STATIONS_CTE},
+pairs AS (
+  SELECT s.id AS station_id, m.site_id, m.site_name,
+         2 * 6371008.8 * asin(sqrt(least(1.0,
+           pow(sin(radians(m.latitude - s.lat) / 2), 2)
+           + cos(radians(s.lat)) * cos(radians(m.latitude)) * pow(sin(radians(m.longitude - s.long) / 2), 2))))
+           AS d
+  FROM stations s JOIN sites m ON s.lat IS NOT NULL AND s.long IS NOT NULL
+), best AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY d, site_id) AS rn FROM pairs) WHERE rn = 1
+)
+SELECT s.id AS station_id, b.site_id, b.site_name, CAST(round(CAST(b.d AS DECIMAL(38,10)), 0) AS DOUBLE) AS dist_m
+FROM stations s LEFT JOIN best b ON b.station_id = s.id
+"""
+
+SNAP_SITES_TO_STATIONS_SQL = f"""
+WITH {_STATIONS_CTE},
+pairs AS (
+  SELECT m.site_id, s.id AS station_id,
+         (s.lat - m.latitude) * (s.lat - m.latitude) + (s.long - m.longitude) * (s.long - m.longitude) AS sq_deg
+  FROM sites m JOIN stations s ON s.lat IS NOT NULL AND s.long IS NOT NULL
+)
+SELECT site_id, station_id, sq_deg FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY sq_deg, station_id) AS rn FROM pairs) WHERE rn = 1
+"""
+
+STATION_CATCHMENT_MATCH_SQL = f"""
+WITH {_STATIONS_CTE}
+SELECT s.id AS station_id, s.nrfa_station_id, c.area_km2
+FROM stations s JOIN shapes c ON c.nrfa_station_id = s.nrfa_station_id
+"""
+
+TIDAL_STATION_CATCHMENTS_SQL = f"""
+WITH {_STATIONS_CTE},
+pairs AS (SELECT DISTINCT station_id, nrfa_station_id FROM station_catchments)
+SELECT p.station_id,
+       list_sort(coalesce(list(p.nrfa_station_id) FILTER (WHERE c.nrfa_station_id IS NOT NULL), [])) AS members,
+       sum(c.area_km2) AS total_area_km2
+FROM pairs p LEFT JOIN shapes c ON c.nrfa_station_id = p.nrfa_station_id GROUP BY 1
+"""
+
+PRIMARY_CATCHMENT_SQL = """
+SELECT station_id, min(nrfa_station_id) AS nrfa_station_id FROM station_catchments GROUP BY 1
+"""
+
+STATION_BOUNDARY_FALLBACK_SQL = f"""
+WITH {_STATIONS_CTE},
+own AS (SELECT s.id AS station_id, c.nrfa_station_id, 'own' AS source
+        FROM stations s JOIN shapes c ON length(trim(s.nrfa_station_id)) > 0
+                                     AND trim(s.nrfa_station_id) = c.nrfa_station_id)
+SELECT * FROM own
+UNION ALL
+SELECT DISTINCT m.station_id, m.nrfa_station_id, 'tidal' AS source
+FROM station_catchments m
+WHERE m.station_id IN (SELECT id FROM stations) AND m.station_id NOT IN (SELECT station_id FROM own)
+  AND m.nrfa_station_id IN (SELECT nrfa_station_id FROM shapes)
+"""
+
+REFERENCE_SQL = {
+    "nearest_met_site": NEAREST_MET_SITE_SQL,
+    "snap_sites_to_stations": SNAP_SITES_TO_STATIONS_SQL,
+    "station_catchment_match": STATION_CATCHMENT_MATCH_SQL,
+    "tidal_station_catchments": TIDAL_STATION_CATCHMENTS_SQL,
+    "primary_catchment": PRIMARY_CATCHMENT_SQL,
+    "station_boundary_fallback": STATION_BOUNDARY_FALLBACK_SQL,
+}

@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from riverclimate.plans import climate, documents, ecology, hydrology, network, spatial
+from riverclimate.plans import climate, documents, ecology, hydrology, network, outages, spatial
 from tests.compare import duck, rows_equal
 
-MODULES = [climate, hydrology, network, spatial, ecology, documents]
+MODULES = [climate, hydrology, network, spatial, ecology, documents, outages]
 CASES = [(mod, name) for mod in MODULES for name in sorted(getattr(mod, "REFERENCE_SQL", {}))]
 FOLDERS = ["sf0.001", "odd"]
 
