@@ -334,3 +334,68 @@ REFERENCE_SQL = {
     "primary_catchment": PRIMARY_CATCHMENT_SQL,
     "station_boundary_fallback": STATION_BOUNDARY_FALLBACK_SQL,
 }
+
+
+def _member_edges(spark: SparkSession, base: str) -> DataFrame:
+    from riverclimate.operators.dissolve import projected_edges
+    return projected_edges(tables.parsed_shapes(spark, base))
+
+
+def dissolve_tidal_catchments(spark: SparkSession, base: str) -> DataFrame:
+    """Union of the catchments mapped to each tidal station, with its true area."""
+    from riverclimate.operators.dissolve import union_geometry
+
+    shp = tables.parsed_shapes(spark, base).select("nrfa_station_id")
+    members = (read_table(spark, base, "station_catchments").select("station_id", "nrfa_station_id").distinct()
+               .join(shp, "nrfa_station_id", "left_semi")
+               .select(F.col("station_id").alias("grp"), F.col("nrfa_station_id").alias("id")))
+    counts = members.groupBy("grp").agg(F.count(F.lit(1)).cast("int").alias("n_members"))
+    u = union_geometry(members, _member_edges(spark, base))
+    return (counts.join(u, "grp", "left")
+            .select(F.col("grp").alias("station_id"), "n_members",
+                    F.coalesce("union_area_km2", F.lit(0.0)).alias("union_area_km2"), "geometry"))
+
+
+def catchment_overlap_share(spark: SparkSession, base: str, min_km2: float = 1e-9) -> DataFrame:
+    """Per ordered pair of overlapping catchments: overlap area and its share of the first."""
+    from riverclimate.operators.dissolve import intersection_area, overlapping_pairs
+
+    shp = tables.parsed_shapes(spark, base)
+    edges = _member_edges(spark, base)
+    pairs = overlapping_pairs(shp, edges).withColumn("grp", F.concat_ws("\u0001", "a_id", "b_id"))
+    members = (pairs.select("grp", F.col("a_id").alias("id"))
+               .unionByName(pairs.select("grp", F.col("b_id").alias("id"))))
+    inter = intersection_area(members, edges).where(F.col("area_km2") > min_km2)
+    both = pairs.join(inter, "grp")
+    ordered = (both.select("a_id", "b_id", F.col("area_km2").alias("overlap_km2"))
+               .unionByName(both.select(F.col("b_id").alias("a_id"), F.col("a_id").alias("b_id"),
+                                        F.col("area_km2").alias("overlap_km2"))))
+    areas = polygons.planar_areas(shp).select(F.col("nrfa_station_id").alias("a_id"), "computed_area_km2")
+    return (ordered.join(areas, "a_id")
+            .select("a_id", "b_id", "overlap_km2",
+                    F.least(F.lit(1.0), F.try_divide(F.col("overlap_km2"), F.col("computed_area_km2"))).alias("share_of_a")))
+
+
+def station_climate_fallback(spark: SparkSession, base: str) -> DataFrame:
+    """Daily climate per station from its own catchment, its primary tidal one, or its nearest site."""
+    from riverclimate.plans import climate as climate_jobs
+
+    st = tables.current_stations(spark, base).select(
+        F.col("id").alias("station_id"), F.trim("nrfa_station_id").alias("gauge"))
+    prim = primary_catchment(spark, base).withColumnRenamed("nrfa_station_id", "primary")
+    cand = st.join(prim, "station_id", "left").select(
+        "station_id", F.coalesce(F.when(F.length("gauge") > 0, F.col("gauge")), F.col("primary")).alias("candidate"))
+    hourly = catchment_climate(spark, base)
+    has_climate = hourly.select(F.col("nrfa_station_id").alias("candidate")).distinct()
+    chosen = cand.join(has_climate, "candidate", "left_semi")
+    daily_c = catchment_daily(hourly).withColumnRenamed("nrfa_station_id", "candidate")
+    from_catchment = chosen.join(daily_c, "candidate").select(
+        "station_id", F.lit("catchment").alias("source"), F.col("candidate").alias("source_id"), "day",
+        "mean_temp_c", "rainfall_mm")
+    rest = cand.join(chosen.select("station_id"), "station_id", "left_anti")
+    near = nearest_met_site(spark, base).where(F.col("site_id").isNotNull()).select("station_id", "site_id")
+    daily_s = climate_jobs.site_daily_climate(spark, base)
+    from_site = rest.join(near, "station_id").join(daily_s, "site_id").select(
+        "station_id", F.lit("site").alias("source"), F.col("site_id").cast("string").alias("source_id"), "day",
+        "mean_temp_c", "rainfall_mm")
+    return from_catchment.unionByName(from_site)
