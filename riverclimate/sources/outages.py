@@ -86,10 +86,9 @@ def read_fault_pages(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     items = pages.select(F.explode(F.try_variant_get(doc, "$.results", "array<variant>")).alias("v"))
     cols = []
     for field in FAULT_SCHEMA.fields:
-        portal = [k for k, v in FAULT_RENAMES.items() if v == field.name][0]
+        names = [k for k, v in FAULT_RENAMES.items() if v == field.name] + [field.name]
         typ = field.dataType.simpleString()
-        cols.append(F.coalesce(F.try_variant_get("v", f"$.{portal}", typ),
-                               F.try_variant_get("v", f"$.{field.name}", typ)).alias(field.name))
+        cols.append(F.coalesce(*[F.try_variant_get("v", f"$.{n}", typ) for n in names]).alias(field.name))
     return items.select(*cols)
 
 
