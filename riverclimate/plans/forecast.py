@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from riverclimate.operators import forecast
 from riverclimate.plans import spatial, tables
+from riverclimate.plans.hydrology import READINGS_CTE as _READINGS_CTE
+from riverclimate.plans.spatial import NEAREST_MET_SITE_SQL as _NEAREST_SQL
 
 
 def _water_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -37,3 +39,67 @@ def water_temperature_forecast(spark: SparkSession, base: str, horizon: int = 7)
 
 def walk_forward_backtest(spark: SparkSession, base: str, horizon: int = 7) -> DataFrame:
     return forecast.walk_forward(water_model_training_table(spark, base), horizon)
+
+
+# Reference SQL (DuckDB).  The models use DuckDB's own regression
+# aggregates (as window functions for the walk-forward form), independent of
+# the running sums the jobs use.
+
+WATER_MODEL_TRAINING_TABLE_SQL = f"""
+WITH {_READINGS_CTE},
+water AS (SELECT station_id, CAST(date_time AS DATE) AS day, avg(value) AS water_temp_c FROM readings
+          WHERE parameter = 'TEMPERATURE' AND station_id IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2),
+nearest AS ({_NEAREST_SQL}),
+obs AS (SELECT site_id, validity_time,
+               any_value(CASE WHEN isnan(screen_temperature_c) THEN NULL ELSE screen_temperature_c END) AS t
+        FROM site_temperature GROUP BY 1, 2),
+air AS (SELECT site_id, CAST(validity_time AS DATE) AS day, avg(t) AS air_temp_c FROM obs
+        WHERE t IS NOT NULL GROUP BY 1, 2),
+rainh AS (SELECT site_id, validity_time,
+                 any_value(CASE WHEN isnan(rainfall_mm_1h) THEN NULL ELSE rainfall_mm_1h END) AS r
+          FROM site_precipitation GROUP BY 1, 2),
+rain AS (SELECT site_id, CAST(validity_time AS DATE) AS day, sum(r) AS rain FROM rainh GROUP BY 1, 2)
+SELECT w.station_id, w.day, n.site_id, w.water_temp_c, a.air_temp_c, coalesce(rn.rain, 0.0) AS precip_mm
+FROM water w JOIN nearest n ON n.station_id = w.station_id AND n.site_id IS NOT NULL
+JOIN air a ON a.site_id = n.site_id AND a.day = w.day
+LEFT JOIN rain rn ON rn.site_id = n.site_id AND rn.day = w.day
+"""
+
+_LAGGED_SQL = f"""
+WITH t AS ({WATER_MODEL_TRAINING_TABLE_SQL})
+SELECT t.*, l.air_temp_c AS air_lag2_c FROM t LEFT JOIN t l
+  ON l.station_id = t.station_id AND l.day = t.day - INTERVAL 2 DAY
+"""
+
+WATER_TEMPERATURE_FORECAST_SQL = f"""
+WITH t AS ({_LAGGED_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY day DESC) AS from_end FROM t),
+m AS (SELECT station_id,
+             CASE WHEN count(*) >= 2 AND var_pop(air_lag2_c) > 1e-12 * (1 + avg(air_lag2_c) ^ 2)
+                  THEN regr_intercept(water_temp_c, air_lag2_c) END AS a,
+             CASE WHEN count(*) >= 2 AND var_pop(air_lag2_c) > 1e-12 * (1 + avg(air_lag2_c) ^ 2)
+                  THEN regr_slope(water_temp_c, air_lag2_c) END AS b
+      FROM r WHERE from_end > 7 AND air_lag2_c IS NOT NULL GROUP BY 1)
+SELECT r.station_id, r.day, m.a + m.b * r.air_lag2_c AS forecast_water_temp_c, m.a, m.b
+FROM r LEFT JOIN m USING (station_id) WHERE r.from_end <= 7 AND r.air_lag2_c IS NOT NULL
+"""
+
+WALK_FORWARD_BACKTEST_SQL = f"""
+WITH t AS ({_LAGGED_SQL}),
+f AS (SELECT station_id, day, water_temp_c, air_lag2_c,
+             count(air_lag2_c) OVER w AS n,
+             var_pop(air_lag2_c) OVER w AS vx, avg(air_lag2_c) OVER w AS mx,
+             regr_slope(CASE WHEN air_lag2_c IS NOT NULL THEN water_temp_c END, air_lag2_c) OVER w AS b,
+             regr_intercept(CASE WHEN air_lag2_c IS NOT NULL THEN water_temp_c END, air_lag2_c) OVER w AS a
+      FROM t WINDOW w AS (PARTITION BY station_id ORDER BY day
+                          RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 7 DAY PRECEDING))
+SELECT station_id, day, water_temp_c AS actual_c,
+       CASE WHEN n >= 2 AND vx > 1e-12 * (1 + mx * mx) THEN a + b * air_lag2_c END AS forecast_c
+FROM f WHERE air_lag2_c IS NOT NULL
+"""
+
+REFERENCE_SQL = {
+    "water_model_training_table": WATER_MODEL_TRAINING_TABLE_SQL,
+    "water_temperature_forecast": WATER_TEMPERATURE_FORECAST_SQL,
+    "walk_forward_backtest": WALK_FORWARD_BACKTEST_SQL,
+}

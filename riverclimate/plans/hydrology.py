@@ -339,7 +339,20 @@ FROM readings r JOIN stations s ON s.id = r.station_id
 WHERE s.label IS NOT NULL AND s.river_name IS NOT NULL AND r.parameter IS NOT NULL GROUP BY 1, 2, 3
 """
 
+SERIES_HEADER_SQL = f"""
+WITH {READINGS_CTE},
+j AS (SELECT r.*, s.river_name FROM readings r JOIN stations s ON s.id = r.station_id),
+per AS (SELECT station_id, parameter, river_name, unit_name FROM (
+          SELECT *, row_number() OVER (PARTITION BY station_id, parameter
+                                       ORDER BY date_time, unit_name IS NULL, unit_name) AS rn FROM j)
+        WHERE rn = 1),
+params AS (SELECT station_id, list_sort(list(DISTINCT parameter)) AS parameters FROM j GROUP BY 1)
+SELECT per.station_id, per.parameter, per.river_name, params.parameters, per.unit_name
+FROM per JOIN params USING (station_id)
+"""
+
 REFERENCE_SQL = {
+    "series_header": SERIES_HEADER_SQL,
     "load_station_feed": LOAD_STATION_FEED_SQL,
     "station_types_table": STATION_TYPES_TABLE_SQL,
     "station_statuses_history": STATION_STATUSES_HISTORY_SQL,

@@ -138,7 +138,17 @@ SELECT reach.comp AS component_id, CAST(count(DISTINCT node) AS BIGINT) AS node_
 FROM reach GROUP BY reach.comp
 """
 
+WHOLE_RIVER_GEOMETRY_SQL = """
+WITH links AS (SELECT id, any_value(watercourse_name) AS watercourse_name, any_value(geometry) AS geometry
+               FROM river_links GROUP BY id)
+SELECT watercourse_name, CAST(count(*) AS BIGINT) AS n_links,
+       CAST(coalesce(sum(len(geometry)), 0) AS BIGINT) AS n_vertices,
+       coalesce(list(geometry ORDER BY id) FILTER (WHERE geometry IS NOT NULL), []) AS geometry
+FROM links WHERE watercourse_name IS NOT NULL GROUP BY 1
+"""
+
 REFERENCE_SQL = {
+    "whole_river_geometry": WHOLE_RIVER_GEOMETRY_SQL,
     "named_river_links": NAMED_RIVER_LINKS_SQL,
     "connector_links": CONNECTOR_LINKS_SQL,
     "gap_bridged_river": GAP_BRIDGED_RIVER_SQL,

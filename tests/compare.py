@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -40,10 +40,10 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), f"{x:.4e}" if isinstance(x, float) else str(x)) for x in row)
 
 
-def rows_equal(spark_rows, duck_rows, rel: float = 1e-9, abs_tol: float = 1e-9):
+def rows_equal(spark_rows, duck_rows, rel: float = 1e-9, abs_tol: float = 1e-7):
     a = sorted((tuple(_norm(x) for x in r) for r in spark_rows), key=_key)
     b = sorted((tuple(_norm(x) for x in r) for r in duck_rows), key=_key)
     if len(a) != len(b):

@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from riverclimate.plans import climate, documents, ecology, hydrology, network, outages, spatial
+from riverclimate.plans import climate, documents, ecology, forecast, hydrology, network, outages, spatial
 from tests.compare import duck, rows_equal
 
-MODULES = [climate, hydrology, network, spatial, ecology, documents, outages]
+MODULES = [climate, hydrology, network, spatial, ecology, documents, outages, forecast]
 CASES = [(mod, name) for mod in MODULES for name in sorted(getattr(mod, "REFERENCE_SQL", {}))]
-FOLDERS = ["sf0.001", "odd"]
+FOLDERS = ["sf0.001", "odd", "sf0.01"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
