@@ -63,12 +63,26 @@ def _crossing_heights(edges: DataFrame, cell_m: float) -> DataFrame:
     return pairs.where(hit).select("grp", (F.col("a_y1") + t * ry).alias("y")).distinct()
 
 
-def _slabs(edges: DataFrame, cell_m: float) -> DataFrame:
-    """``(grp, y0, y1)``: consecutive event heights of each group."""
+def _slabs(edges: DataFrame, cell_m: float, band_m: float) -> DataFrame:
+    """``(grp, y0, y1)``: consecutive event heights of each group.
+
+    Band boundaries (multiples of ``band_m``) are added as event heights, so
+    every slab lies inside one band and consecutive heights are found by a
+    window over (group, band) rather than over a whole group.
+    """
+    b = float(band_m)
     ys = (edges.select("grp", F.col("y1").alias("y")).unionByName(edges.select("grp", F.col("y2").alias("y")))
-          .unionByName(_crossing_heights(edges, cell_m)).distinct())
-    w = Window.partitionBy("grp").orderBy("y")
-    return (ys.withColumn("y_next", F.lead("y").over(w)).where(F.col("y_next").isNotNull())
+          .unionByName(_crossing_heights(edges, cell_m)))
+    spans = edges.groupBy("grp").agg(F.floor(F.min(F.least("y1", "y2")) / b).alias("k0"),
+                                     F.floor(F.max(F.greatest("y1", "y2")) / b).alias("k1"))
+    bounds = spans.select("grp", F.explode(F.sequence("k0", F.col("k1") + 1)).alias("k"))
+    # Each height belongs to its own band; a band boundary is also the top of the band below.
+    in_band = ys.select("grp", F.floor(F.col("y") / b).alias("band"), "y")
+    lower = bounds.select("grp", F.col("k").alias("band"), (F.col("k") * b).alias("y"))
+    upper = bounds.select("grp", (F.col("k") - 1).alias("band"), (F.col("k") * b).alias("y"))
+    all_y = in_band.unionByName(lower).unionByName(upper).distinct()
+    w = Window.partitionBy("grp", "band").orderBy("y")
+    return (all_y.withColumn("y_next", F.lead("y").over(w)).where(F.col("y_next").isNotNull())
             .select("grp", F.col("y").alias("y0"), F.col("y_next").alias("y1")))
 
 
@@ -83,7 +97,7 @@ def sweep(members: DataFrame, edges: DataFrame, band_m: float = 2000.0, cell_m:
     """
     n = members.groupBy("grp").agg(F.count_distinct("id").alias("n_members"))
     ge = members.join(edges, "id").where(F.col("y1") != F.col("y2"))
-    slabs = _slabs(ge, cell_m).withColumn("ym", (F.col("y0") + F.col("y1")) / 2)
+    slabs = _slabs(ge, cell_m, band_m).withColumn("ym", (F.col("y0") + F.col("y1")) / 2)
     b = float(band_m)
     banded = ge.withColumn("band", F.explode(F.sequence(F.floor(F.least("y1", "y2") / b),
                                                         F.floor(F.greatest("y1", "y2") / b))))

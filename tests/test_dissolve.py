@@ -67,3 +67,18 @@ def test_intersection_of_half_overlapping_squares(spark):
     assert inter == pytest.approx(_areas(spark, shapes)["a"] / 2, rel=2e-3)
     pairs = dissolve.overlapping_pairs(shapes, edges).collect()
     assert [(r[0], r[1]) for r in pairs] == [("a", "b")]
+
+
+def test_sweep_agrees_with_shoelace_on_stored_catchments(spark, root):
+    import os
+
+    from riverclimate.plans import tables
+
+    shp = tables.parsed_shapes(spark, os.path.join(root, "sf0.01"))
+    edges = dissolve.projected_edges(shp)
+    members = shp.select(F.col("nrfa_station_id").alias("grp"), F.col("nrfa_station_id").alias("id"))
+    union = {r[0]: r[1] for r in dissolve.union_area(members, edges).collect()}
+    shoelace = _areas(spark, shp)
+    assert union.keys() == shoelace.keys()
+    for k in shoelace:
+        assert union[k] == pytest.approx(shoelace[k], rel=1e-7)
