@@ -25,3 +25,20 @@ def test_matches_reference_sql(spark, root, folder, mod, name):
     assert got.columns == [c for c in rel.columns], (got.columns, rel.columns)
     ok, why = rows_equal(got.collect(), expected)
     assert ok, why
+
+
+# Jobs whose inputs only overlap (recent weather, gauges near sites) in the larger set.
+SPARSE = [(climate, "site_climate_join"), (climate, "site_daily_climate"), (climate, "daily_air_envelope"),
+          (climate, "hourly_air_envelope"), (climate, "rolling_30_row_air_mean"),
+          (forecast, "water_model_training_table"), (forecast, "water_temperature_forecast"),
+          (forecast, "walk_forward_backtest")]
+
+
+@pytest.mark.parametrize("mod,name", SPARSE, ids=[n for _, n in SPARSE])
+def test_sparse_jobs_at_larger_scale(spark, root, mod, name):
+    base = os.path.join(root, "sf0.1")
+    got = getattr(mod, name)(spark, base).collect()
+    expected = duck(base).sql(mod.REFERENCE_SQL[name]).fetchall()
+    assert len(expected) > 0
+    ok, why = rows_equal(got, expected, rel=1e-6)
+    assert ok, why
