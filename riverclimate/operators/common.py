@@ -43,6 +43,15 @@ def split_valid(df: DataFrame, checks: Sequence[tuple[Column, str]]) -> tuple[Da
     return valid, rejected
 
 
+def require_valid(df: DataFrame, checks: Sequence[tuple[Column, str]]) -> DataFrame:
+    """Strict mode: the job fails on the first row that fails a check, naming the reason."""
+    guard = F.lit(True)
+    for cond, text in checks:
+        guard = guard & F.when(F.coalesce(cond, F.lit(False)),
+                               F.raise_error(F.lit(f"invalid record: {text}"))).otherwise(F.lit(True))
+    return df.where(guard)
+
+
 def insert_if_absent(target: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Grow ``target`` by the update rows whose key it lacks; nothing is ever removed."""
     fresh = updates.dropDuplicates(list(keys))

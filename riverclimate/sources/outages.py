@@ -92,6 +92,18 @@ def read_fault_pages(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return items.select(*cols)
 
 
+def read_interruption_pages(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Interruption pages ``{"results": [...]}`` -> records in the portal's field names, as text."""
+    pages = spark.read.text(paths, wholetext=True)
+    doc = F.try_parse_json(F.col("value"))
+    items = pages.select(F.explode(F.try_variant_get(doc, "$.results", "array<variant>")).alias("v"))
+    cols = [F.try_variant_get("v", f"$.{k}", "string").alias(k) for k in INTERRUPTION_RENAMES
+            if k != "spatial_coordinates"]
+    cols.append(F.try_variant_get("v", "$.spatial_coordinates", "struct<lon:double,lat:double>")
+                .alias("spatial_coordinates"))
+    return items.select(*cols)
+
+
 def load_interruption_feed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed interruption table, rejected rows) from records in the portal's field names.
 

@@ -59,3 +59,30 @@ def test_fault_pages_accept_portal_names(spark):
     f = outages.read_fault_pages(spark, folder).first()
     assert f["no_customers_affected"] == 210 and f["geopoint"]["lat"] == 51.6
     assert str(f["creation_datetime"]) == "2025-06-01 07:08:00"
+
+
+def test_interruption_pages_rename_and_type(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up interruption record in the portal's field names.
+    _write(folder, "i.json", {"results": [
+        {"incident_reference": "INCD-9", "ee_coding": "Y", "reinteruption_stage": "2", "restoration_stage": "3",
+         "sitefunctionallocation": "SUB-1", "damage": "not a number",
+         "spatial_coordinates": {"lon": 0.5, "lat": 51.2}},
+        {"incident_reference": " ", "ee_coding": "N"}]})
+    table, rejected = outages.load_interruption_feed(outages.read_interruption_pages(spark, folder))
+    row = table.first()
+    assert (row["exceptional_event"], row["reinterruption_stage"], row["restoration_stage"]) == ("Y", "2", 3)
+    assert row["site_functional_location"] == "SUB-1" and row["damage"] is None
+    assert row["spatial_coordinates"]["lat"] == 51.2
+    assert rejected.count() == 1
+
+
+def test_strict_mode_fails_on_bad_rows(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from riverclimate.operators.common import require_valid
+
+    df = spark.createDataFrame([("a",), ("",)], "id string")
+    with pytest.raises(Exception):
+        require_valid(df, [(F.length("id") == 0, "missing id")]).collect()

@@ -38,6 +38,7 @@ READING_SCHEMA = ("measure_id string, date_time timestamp_ntz, value double, qua
 
 
 def test_partial_upsert_changes_only_value_and_quality(spark):
+    # Made-up readings and corrections.
     t0 = dt.datetime(2024, 1, 1)
     target = spark.createDataFrame(
         [("m1", t0, 1.0, "Good", "s1", "FLOW", 900, "15min", "i", "m3/s"),
@@ -58,6 +59,7 @@ def test_partial_upsert_changes_only_value_and_quality(spark):
 
 
 def test_child_tables_only_grow(spark):
+    # Made-up station fetches: a later fetch drops a type and changes status.
     f1, f2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1)
     schema = "id string, types array<string>, statuses array<string>, fetched_at timestamp"
     first = spark.createDataFrame([("s1", ["T1"], ["active"], f1)], schema)
@@ -86,6 +88,7 @@ def test_invalid_stations_are_quarantined(spark):
     schema = ("id string, label array<string>, river_name array<string>, lat double, long double, "
               "nrfa_station_id string, fetched_at timestamp")
     t = dt.datetime(2025, 1, 1)
+    # Made-up station rows: a blank id, a NaN latitude, an unlocated station.
     raw = spark.createDataFrame([(" ", [], [], 1.0, 1.0, None, t), ("s1", ["A", "B"], [], float("nan"), 1.0, None, t),
                                  ("s2", ["A", "B"], [], None, None, " ", t)], schema)
     stations, rejected = hydrology.load_station_feed(raw)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riverclimate.io import read_table
 from riverclimate.plans import hydrology, outages, streams, tables
 from riverclimate.streaming import faults, readings
+from tests.compare import rows_equal
 
 
 def _land(spark, base, name, parts):
@@ -38,7 +39,9 @@ def test_readings_stream_equals_batch_and_survives_restart(spark, root):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     env = readings.envelope_view(spark, f"{folder}/env")
     want_env = hydrology.daily_water_envelope(spark, base)
-    assert env.exceptAll(want_env).count() == 0 and want_env.exceptAll(env).count() == 0
+    # Means may differ in the last bits: the stream sums in another order.
+    ok, why = rows_equal(env.collect(), want_env.collect())
+    assert ok, why
     run()  # restart from the checkpoint: nothing new, nothing changes
     again = readings.readings_view(spark, f"{folder}/table")
     assert again.exceptAll(got).count() == 0 and again.count() == got.count()
