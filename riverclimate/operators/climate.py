@@ -185,3 +185,25 @@ def site_daily(joined: DataFrame) -> DataFrame:
     return (days.join(daily, ["site_id", "day"], "left")
             .select("site_id", "day", "mean_temp_c",
                     F.coalesce("rain", F.lit(0.0)).alias("rainfall_mm")))
+
+
+def species_water_exposure(water_daily: DataFrame, species: DataFrame) -> DataFrame:
+    """Per species: station-days whose mean water temperature is in its stress band or above its lethal limit.
+
+    ``water_daily`` is ``(station_id, day, water_temp_c)``.  As with air
+    exposure, days are first counted per distinct temperature, and only
+    temperatures at or above a species' lower limit meet the ten-row species
+    table.
+    """
+    hist = (water_daily.where(F.col("water_temp_c").isNotNull())
+            .groupBy(F.col("water_temp_c").alias("t")).agg(F.count(F.lit(1)).alias("n")))
+    sp = species.select("common_name", "stress_temp_max_c", "lethal_temp_max_c")
+    hot = hist.join(F.broadcast(sp), F.col("t") >= F.least("stress_temp_max_c", "lethal_temp_max_c"))
+    counts = hot.groupBy("common_name").agg(
+        F.sum(F.when((F.col("t") >= F.col("stress_temp_max_c")) & (F.col("t") < F.col("lethal_temp_max_c")),
+                     F.col("n")).otherwise(0)).alias("stress_station_days"),
+        F.sum(F.when(F.col("t") >= F.col("lethal_temp_max_c"), F.col("n")).otherwise(0)).alias("lethal_station_days"))
+    return sp.join(counts, "common_name", "left").select(
+        "common_name", "stress_temp_max_c", "lethal_temp_max_c",
+        F.coalesce("stress_station_days", F.lit(0)).cast("bigint").alias("stress_station_days"),
+        F.coalesce("lethal_station_days", F.lit(0)).cast("bigint").alias("lethal_station_days"))

@@ -78,3 +78,12 @@ def walk_forward(train: DataFrame, horizon: int = 7) -> DataFrame:
     out = t.where(usable).select("station_id", "day", F.col("water_temp_c").alias("actual_c"),
                                  (a + b * F.col("air_lag2_c")).alias("forecast_c"))
     return out
+
+
+def accuracy(backtest: DataFrame) -> DataFrame:
+    """Per station: forecasts made, mean absolute error, bias (forecast - actual) and RMSE."""
+    err = F.col("forecast_c") - F.col("actual_c")
+    scored = backtest.where(F.col("forecast_c").isNotNull())
+    return scored.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_forecasts"), F.avg(F.abs(err)).alias("mae_c"), F.avg(err).alias("bias_c"),
+        F.sqrt(F.avg(err * err)).alias("rmse_c"))

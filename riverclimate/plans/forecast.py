@@ -41,6 +41,19 @@ def walk_forward_backtest(spark: SparkSession, base: str, horizon: int = 7) -> D
     return forecast.walk_forward(water_model_training_table(spark, base), horizon)
 
 
+def walk_forward_accuracy(spark: SparkSession, base: str, horizon: int = 7) -> DataFrame:
+    """Held-out accuracy of the walk-forward forecasts per station."""
+    return forecast.accuracy(walk_forward_backtest(spark, base, horizon))
+
+
+def water_species_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Station-days of daily mean water temperature in each species' stress band or above its lethal limit."""
+    from riverclimate.io import read_table
+    from riverclimate.operators.climate import species_water_exposure
+
+    return species_water_exposure(_water_daily(spark, base), read_table(spark, base, "fish_species"))
+
+
 # Reference SQL (DuckDB).  The models use DuckDB's own regression
 # aggregates (as window functions for the walk-forward form), independent of
 # the running sums the jobs use.
@@ -103,3 +116,24 @@ REFERENCE_SQL = {
     "water_temperature_forecast": WATER_TEMPERATURE_FORECAST_SQL,
     "walk_forward_backtest": WALK_FORWARD_BACKTEST_SQL,
 }
+
+WALK_FORWARD_ACCURACY_SQL = f"""
+WITH b AS ({WALK_FORWARD_BACKTEST_SQL})
+SELECT station_id, CAST(count(*) AS BIGINT) AS n_forecasts, avg(abs(forecast_c - actual_c)) AS mae_c,
+       avg(forecast_c - actual_c) AS bias_c, sqrt(avg((forecast_c - actual_c) ^ 2)) AS rmse_c
+FROM b WHERE forecast_c IS NOT NULL GROUP BY 1
+"""
+
+WATER_SPECIES_EXPOSURE_SQL = f"""
+WITH {_READINGS_CTE},
+water AS (SELECT station_id, CAST(date_time AS DATE) AS day, avg(value) AS t FROM readings
+          WHERE parameter = 'TEMPERATURE' AND station_id IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2)
+SELECT s.common_name, s.stress_temp_max_c, s.lethal_temp_max_c,
+       CAST((SELECT count(*) FROM water w WHERE w.t >= s.stress_temp_max_c AND w.t < s.lethal_temp_max_c) AS BIGINT)
+         AS stress_station_days,
+       CAST((SELECT count(*) FROM water w WHERE w.t >= s.lethal_temp_max_c) AS BIGINT) AS lethal_station_days
+FROM fish_species s
+"""
+
+REFERENCE_SQL["walk_forward_accuracy"] = WALK_FORWARD_ACCURACY_SQL
+REFERENCE_SQL["water_species_exposure"] = WATER_SPECIES_EXPOSURE_SQL

@@ -31,7 +31,8 @@ def test_matches_reference_sql(spark, root, folder, mod, name):
 SPARSE = [(climate, "site_climate_join"), (climate, "site_daily_climate"), (climate, "daily_air_envelope"),
           (climate, "hourly_air_envelope"), (climate, "rolling_30_row_air_mean"),
           (forecast, "water_model_training_table"), (forecast, "water_temperature_forecast"),
-          (forecast, "walk_forward_backtest")]
+          (forecast, "walk_forward_backtest"), (forecast, "walk_forward_accuracy"),
+          (forecast, "water_species_exposure")]
 
 
 @pytest.mark.parametrize("mod,name", SPARSE, ids=[n for _, n in SPARSE])
