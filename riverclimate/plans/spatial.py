@@ -337,8 +337,10 @@ REFERENCE_SQL = {
 
 
 def _member_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Projected boundary edges, materialised once: every later branch of the sweep reads them."""
     from riverclimate.operators.dissolve import projected_edges
-    return projected_edges(tables.parsed_shapes(spark, base))
+    from riverclimate.plans.lineage import cut_lineage
+    return cut_lineage(projected_edges(tables.parsed_shapes(spark, base)))
 
 
 def dissolve_tidal_catchments(spark: SparkSession, base: str) -> DataFrame:
