@@ -44,3 +44,71 @@ def write_readings(spark: SparkSession, base: str, path: str) -> DataFrame:
     return ingest.rows_loaded_report(tables.current_measures(spark, base), stored,
                                      spark.read.parquet(f"{base.rstrip('/')}/hydro_readings.parquet"),
                                      tables.WINDOW_START, tables.WINDOW_END)
+
+
+def write_station_feed(spark: SparkSession, base: str, folder: str, stored: str | None = None) -> dict:
+    """Write stations, rejected rows and the two child tables under ``folder``.
+
+    With ``stored`` (a folder written by an earlier run) the child tables grow
+    from the stored ones: pairs are only ever added.
+    """
+    from riverclimate.io import read_table
+    from riverclimate.sources import hydrology
+
+    raw = read_table(spark, base, "hydro_stations")
+    stations, rejected = hydrology.load_station_feed(raw)
+    old_types = spark.read.parquet(f"{stored}/station_types") if stored else None
+    old_statuses = spark.read.parquet(f"{stored}/station_statuses") if stored else None
+    counts = {
+        "stations": exports.write_table_with_count(stations, f"{folder}/stations"),
+        "rejected": exports.write_table_with_count(rejected, f"{folder}/rejected_stations"),
+        "station_types": exports.write_table_with_count(hydrology.station_types(raw, old_types),
+                                                        f"{folder}/station_types"),
+        "station_statuses": exports.write_table_with_count(hydrology.station_statuses(raw, old_statuses),
+                                                           f"{folder}/station_statuses"),
+    }
+    return counts
+
+
+def write_measure_feed(spark: SparkSession, base: str, folder: str, stored: str | None = None) -> dict:
+    """Write the measures table as a new snapshot (whole-row upsert over ``stored``) and its rejects."""
+    from riverclimate.io import read_table
+    from riverclimate.operators.common import whole_row_upsert
+    from riverclimate.sources import hydrology
+
+    current, rejected = hydrology.load_measure_feed(read_table(spark, base, "hydro_measures"))
+    target = spark.read.parquet(stored) if stored else None
+    snapshot = whole_row_upsert(target, current, ["id"])
+    return {"measures": exports.write_table_with_count(snapshot, f"{folder}/measures"),
+            "rejected": exports.write_table_with_count(rejected, f"{folder}/rejected_measures")}
+
+
+def backfill_readings(spark: SparkSession, base: str, out_path: str, stored: str | None = None) -> DataFrame:
+    """Resumable backfill: load what the stored table lacks, write the merged table to ``out_path``.
+
+    The stored table is never overwritten; a run that stops leaves it intact
+    and the next run starts again from its coverage.  Returns rows per measure
+    of the new table (measures with none included) for the load report.
+    """
+    from riverclimate.io import read_table
+
+    prior = spark.read.parquet(stored) if stored else None
+    table, unknown = ingest.readings_backfill(read_table(spark, base, "hydro_readings"),
+                                              tables.current_measures(spark, base), tables.station_rows(spark, base),
+                                              tables.WINDOW_START, tables.WINDOW_END, stored=prior)
+    unknown.write.mode("errorifexists").parquet(f"{out_path}_quarantine")
+    ingest.write_readings(table.select(*ingest.READINGS_COLUMNS), out_path)
+    stored_now = spark.read.parquet(out_path)
+    return ingest.rows_loaded_report(tables.current_measures(spark, base), stored_now,
+                                     read_table(spark, base, "hydro_readings"),
+                                     tables.WINDOW_START, tables.WINDOW_END)
+
+
+def write_fault_snapshots(spark: SparkSession, base: str, folder: str) -> dict:
+    """Write the typed outage snapshot table and the rows rejected for lacking a reference."""
+    from riverclimate.io import read_table
+    from riverclimate.sources import outages
+
+    table, rejected = outages.load_fault_feed(read_table(spark, base, "power_faults"))
+    return {"snapshots": exports.write_table_with_count(table, f"{folder}/fault_snapshots"),
+            "rejected": exports.write_table_with_count(rejected, f"{folder}/rejected_faults")}

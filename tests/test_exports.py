@@ -90,3 +90,24 @@ def test_reprojection_back_within_five_metres(spark, root):
     back = with_wgs84(j, "easting", "northing", "lon2", "lat2")
     worst = back.agg(F.max(haversine_m(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2")))).first()[0]
     assert worst < 0.05
+
+
+def test_station_and_measure_writes(spark, root):
+    base = os.path.join(root, "odd")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = writes.write_station_feed(spark, base, f"{folder}/v1")
+    again = writes.write_station_feed(spark, base, f"{folder}/v2", stored=f"{folder}/v1")
+    assert first == again
+    m = writes.write_measure_feed(spark, base, f"{folder}/m1")
+    m2 = writes.write_measure_feed(spark, base, f"{folder}/m2", stored=f"{folder}/m1/measures")
+    assert m == m2
+
+
+def test_resumed_backfill_writes_a_new_table(spark, root):
+    base = os.path.join(root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    r1 = {r[0]: r[1] for r in writes.backfill_readings(spark, base, f"{folder}/r1").collect()}
+    r2 = {r[0]: r[1] for r in writes.backfill_readings(spark, base, f"{folder}/r2", stored=f"{folder}/r1").collect()}
+    assert r1 == r2
+    a, b = spark.read.parquet(f"{folder}/r1"), spark.read.parquet(f"{folder}/r2")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
