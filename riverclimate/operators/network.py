@@ -48,8 +48,10 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     m = both.groupBy("u").agg(F.min("v").alias("mn")).select("u", F.least("u", "mn").alias("m"))
+    # At most one row per directed edge, so no dedup here: the small star's
+    # final distinct removes repeated pairs, saving a shuffle per round.
     return (both.join(m, "u").where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+            .select(F.col("v").alias("hi"), F.col("m").alias("lo")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -59,6 +61,19 @@ def _small_star(e: DataFrame) -> DataFrame:
     return neigh.unionByName(m.select("hi", F.col("m").alias("lo"))).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every edge points from a node straight to a root.
+
+    That is: no node has two targets and no target has a target of its own.
+    Both conditions are read off one grouping of the edge ends by node, so a
+    round costs a single shuffle to test (partially aggregated map-side).
+    """
+    ends = (e.select(F.col("hi").alias("n"), F.lit(1).alias("out"), F.lit(0).alias("inn"))
+            .unionByName(e.select(F.col("lo").alias("n"), F.lit(0).alias("out"), F.lit(1).alias("inn"))))
+    per_node = ends.groupBy("n").agg(F.sum("out").alias("out"), F.max("inn").alias("inn"))
+    return per_node.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0))).isEmpty()
+
+
 def component_roots(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, root)`` for every node of an edge list ``(a, b)``; root = least node of its component.
 
@@ -68,11 +83,7 @@ def component_roots(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     e = cut_lineage(_undirected(edges))
     for _ in range(max_rounds):
         e = cut_lineage(_small_star(_large_star(e)))
-        # Converged when every edge points from a node straight to a root:
-        # no node has two targets and no target has a target of its own.
-        multi = e.groupBy("hi").count().where(F.col("count") > 1)
-        chained = e.select(F.col("lo").alias("hi")).join(e.select("hi"), "hi", "left_semi")
-        if multi.isEmpty() and chained.isEmpty():
+        if _is_star_forest(e):
             roots = e.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()
             return e.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(roots)
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
