@@ -114,6 +114,35 @@ def species_exposure(obs: DataFrame, species: DataFrame) -> DataFrame:
                     "max_observed_air_c"))
 
 
+def species_heat_days(daily_max: DataFrame, species: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` and species: days whose maximum reaches the stress limit and the lethal limit.
+
+    ``daily_max`` holds ``(key, day, t_max)``, one row per key and day.  A day
+    is a stress day when its maximum is at or above the species' stress limit
+    (lethal days included) and a lethal day at or above the lethal limit.
+    Days are first reduced to a histogram of distinct maxima per key, so the
+    threshold join meets distinct values, not every day, and only maxima at or
+    above a species' lower limit meet it.  A pair with no such day gives no
+    row; ``days_observed`` tells how many valued days the key had.
+    """
+    hist = (daily_max.where(F.col("t_max").isNotNull())
+            .groupBy(key, "t_max").agg(F.count(F.lit(1)).alias("n")))
+    observed = hist.groupBy(key).agg(F.sum("n").alias("days_observed"),
+                                     round_half_away(F.max("t_max"), 1).alias("hottest_day_max_c"))
+    sp = species.select("common_name", "stress_temp_max_c", "lethal_temp_max_c")
+    lower = F.least(F.col("stress_temp_max_c"), F.col("lethal_temp_max_c"))
+    hot = hist.join(F.broadcast(sp), F.col("t_max") >= lower, "inner")
+    counts = hot.groupBy(key, "common_name", "stress_temp_max_c", "lethal_temp_max_c").agg(
+        F.sum(F.when(F.col("t_max") >= F.col("stress_temp_max_c"), F.col("n")).otherwise(0))
+        .cast("bigint").alias("stress_days"),
+        F.sum(F.when(F.col("t_max") >= F.col("lethal_temp_max_c"), F.col("n")).otherwise(0))
+        .cast("bigint").alias("lethal_days"))
+    return counts.join(observed, key, "inner").select(
+        key, "common_name", "stress_temp_max_c", "lethal_temp_max_c",
+        F.col("days_observed").cast("bigint").alias("days_observed"), "stress_days", "lethal_days",
+        "hottest_day_max_c")
+
+
 def hourly_envelope(obs: DataFrame) -> DataFrame:
     """Per hour: mean, min and max across sites and the number of sites with a value."""
     return (obs.where(F.col("t").isNotNull()).groupBy("validity_time")

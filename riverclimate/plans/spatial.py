@@ -201,6 +201,20 @@ def catchment_species_exposure(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("lethal_hours", F.lit(0)).cast("bigint").alias("lethal_hours"))
 
 
+def catchment_heat_days(spark: SparkSession, base: str) -> DataFrame:
+    """Per catchment and species: days whose hottest site-hour inside the catchment reaches its limits.
+
+    The daily maximum is taken over every site-hour of the sites inside the
+    catchment, so it equals the maximum of the hourly catchment maxima; the
+    maximum combines map-side before the shuffle on (catchment, day).
+    """
+    obs = tables.air_observations(spark, base)
+    rows = obs.join(_site_map(spark, base), "site_id", "inner")
+    daily = (rows.groupBy("nrfa_station_id", F.to_date("validity_time").alias("day"))
+             .agg(F.max("t").alias("t_max")))
+    return climate.species_heat_days(daily, read_table(spark, base, "fish_species"), "nrfa_station_id")
+
+
 def station_catchment_match(spark: SparkSession, base: str) -> DataFrame:
     cur = stations.current_shapes(read_table(spark, base, "catchment_shapes"))
     return stations.catchment_match(tables.current_stations(spark, base), cur)

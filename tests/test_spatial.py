@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from riverclimate.functions.geo import point_segment_distance
+from riverclimate.io import read_table
 from riverclimate.operators import polygons, spatial
 from riverclimate.plans import spatial as jobs
 from riverclimate.plans import tables
@@ -99,3 +100,34 @@ def test_nearest_site_round_growth_finds_far_sites(spark):
                                   "site_id long, s_lat double, s_lon double")
     got = {r["probe_id"]: r["site_id"] for r in spatial.nearest_site(probes, sites, start_radius_m=100.0).collect()}
     assert got["p1"] == 2 and got["p2"] == 1 or got["p2"] == 2
+
+
+def _brute_heat_days(spark, base):
+    """Expected heat days from the hourly catchment table, counted in plain Python."""
+    daily = {}
+    for r in jobs.catchment_hourly_temperature(spark, base).collect():
+        if r["max_air_temp_c"] is None:
+            continue
+        k = (r["nrfa_station_id"], r["validity_time"].date())
+        daily[k] = max(daily.get(k, r["max_air_temp_c"]), r["max_air_temp_c"])
+    species = read_table(spark, base, "fish_species").collect()
+    observed = {}
+    for (cid, _), t in daily.items():
+        observed[cid] = observed.get(cid, 0) + 1
+    want = {}
+    for sp in species:
+        stress, lethal = sp["stress_temp_max_c"], sp["lethal_temp_max_c"]
+        for (cid, _), t in daily.items():
+            if t >= min(stress, lethal):
+                row = want.setdefault((cid, sp["common_name"]), [observed[cid], 0, 0])
+                row[1] += t >= stress
+                row[2] += t >= lethal
+    return want
+
+
+def test_catchment_heat_days_equals_brute_force(spark, root):
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(root, folder)
+        got = {(r["nrfa_station_id"], r["common_name"]): [r["days_observed"], r["stress_days"], r["lethal_days"]]
+               for r in jobs.catchment_heat_days(spark, base).collect()}
+        assert got == _brute_heat_days(spark, base), folder
