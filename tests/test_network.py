@@ -53,3 +53,55 @@ def test_chain_of_connectors_bridges_end_to_end(spark):
     rows += [_link(f"c{i:04d}", None, None, 500.0, f"v{i:04d}", f"v{i + 1:04d}") for i in range(n)]
     out = network.gap_bridged(_links(spark, rows), "River Main")
     assert out.count() == n + 1
+
+
+def _union_find_components(edges):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for x in list(parent):
+        groups.setdefault(find(x), set()).add(x)
+    return {min(g): g for g in groups.values()}
+
+
+def test_components_equal_union_find_on_random_graphs(spark):
+    import random
+
+    rng = random.Random(7)
+    rows, edges = [], []
+    for g in range(40):
+        n = rng.randint(1, 60)
+        nodes = [f"g{g:02d}_{i:03d}" for i in range(n)]
+        shape = g % 4
+        for j in range(rng.randint(0, 2 * n)):
+            if shape == 0:      # random edges
+                a, b = rng.choice(nodes), rng.choice(nodes)
+            elif shape == 1:    # stars around a few hubs
+                a, b = nodes[rng.randint(0, min(2, n - 1))], rng.choice(nodes)
+            elif shape == 2:    # chains in shuffled order
+                i = rng.randint(0, max(n - 2, 0))
+                a, b = nodes[i], nodes[min(i + 1, n - 1)]
+            else:               # both directions and repeats
+                a, b = rng.choice(nodes), rng.choice(nodes)
+                rows.append(_link(f"r{g}_{j}", None, None, 1.0, b, a))
+            rows.append(_link(f"e{g}_{j}", None, None, 1.0, a, b))
+            edges.append((a, b))
+        rows.append(_link(f"nul{g}", None, None, 1.0, None, nodes[0]))
+    want = _union_find_components(edges)
+    links = _links(spark, rows)
+    got = {r["node"]: r["root"] for r in network.component_roots(
+        links.where("start_node is not null").selectExpr("start_node as a", "end_node as b")).collect()}
+    multi = {root: members for root, members in want.items() if len(members) > 1}
+    assert {n: r for n, r in got.items()} == {n: root for root, members in multi.items() for n in members}
+    comps = {r["component_id"]: r["node_count"] for r in network.link_components(links).collect()}
+    assert comps == {root: len(members) for root, members in want.items()}
