@@ -72,3 +72,20 @@ def forecast_vs_actual(outcomes: DataFrame, actual: str = "actual", forecast: st
         F.col(f"{forecast}_thermal_deaths").alias("forecast_thermal_deaths"),
         (F.col(f"{forecast}_final_pop") - F.col(f"{actual}_final_pop")).alias("pop_error"),
         (F.col(f"{forecast}_thermal_deaths") - F.col(f"{actual}_thermal_deaths")).alias("death_error"))
+
+
+def thermal_bands(species: DataFrame) -> DataFrame:
+    """Each species' thermal tolerance bands, most heat-sensitive first.
+
+    Beside the stated limits: the headroom from the top of the optimum band to
+    the stress limit and from the stress limit to the lethal limit (NULL when
+    either limit is missing).  Ordered by lethal limit, then rank; a missing
+    lethal limit sorts last.
+    """
+    return (species.select(
+        "species_rank", "common_name", "scientific_name", "species_group", "optimum_temp_min_c",
+        "optimum_temp_max_c", "stress_temp_max_c", "lethal_temp_max_c", "lethal_metric",
+        (F.col("stress_temp_max_c") - F.col("optimum_temp_max_c")).alias("stress_headroom_c"),
+        (F.col("lethal_temp_max_c") - F.col("stress_temp_max_c")).alias("lethal_headroom_c"))
+        .orderBy(F.col("lethal_temp_max_c").asc_nulls_last(), F.col("species_rank").asc_nulls_last(),
+                 "common_name"))

@@ -30,7 +30,20 @@ def population_run_slice(spark: SparkSession, base: str, species: list[str] | No
     return ecology.run_slice(_runs(spark, base), chosen, scenario)
 
 
+def species_thermal_bands(spark: SparkSession, base: str) -> DataFrame:
+    """The species list with its tolerance bands, most heat-sensitive first."""
+    return ecology.thermal_bands(read_table(spark, base, "fish_species"))
+
+
 # Reference SQL (DuckDB).
+SPECIES_THERMAL_BANDS_SQL = """
+SELECT species_rank, common_name, scientific_name, species_group, optimum_temp_min_c, optimum_temp_max_c,
+       stress_temp_max_c, lethal_temp_max_c, lethal_metric,
+       stress_temp_max_c - optimum_temp_max_c AS stress_headroom_c,
+       lethal_temp_max_c - stress_temp_max_c AS lethal_headroom_c
+FROM fish_species
+"""
+
 RUNS_CTE = """
 runs AS (SELECT DISTINCT ON (nrfa_station_id, species, scenario, day) * FROM population_runs),
 outcomes AS (
@@ -77,6 +90,7 @@ WHERE species IN ('Reed Chub', 'Dusky Trout') AND scenario = '+3C'
 """
 
 REFERENCE_SQL = {
+    "species_thermal_bands": SPECIES_THERMAL_BANDS_SQL,
     "scenario_outcomes": SCENARIO_OUTCOMES_SQL,
     "population_change": POPULATION_CHANGE_SQL,
     "forecast_vs_actual_population": FORECAST_VS_ACTUAL_POPULATION_SQL,
