@@ -87,3 +87,27 @@ def accuracy(backtest: DataFrame) -> DataFrame:
     return scored.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n_forecasts"), F.avg(F.abs(err)).alias("mae_c"), F.avg(err).alias("bias_c"),
         F.sqrt(F.avg(err * err)).alias("rmse_c"))
+
+
+def air_water_comparison(train: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Per station: how its daily water temperature tracks the air at its nearest weather site.
+
+    Over the days the training table pairs: the number of days, both means,
+    the mean of water minus air, and the Pearson correlation of the two
+    series.  The correlation is NULL with fewer than two days or when either
+    series is constant (relative variance under ``_FLAT``).
+    """
+    def varying(c: str) -> Column:
+        return F.var_pop(c) > _FLAT * (F.lit(1.0) + F.avg(c) * F.avg(c))
+
+    n = F.count(F.lit(1))
+    g = train.groupBy("station_id").agg(
+        n.alias("days_compared"),
+        F.avg("water_temp_c").alias("mean_water_temp_c"),
+        F.avg("air_temp_c").alias("mean_air_temp_c"),
+        F.avg(F.col("water_temp_c") - F.col("air_temp_c")).alias("mean_water_minus_air_c"),
+        F.when((n >= 2) & varying("water_temp_c") & varying("air_temp_c"),
+               F.corr("water_temp_c", "air_temp_c")).alias("air_water_corr"))
+    return g.join(nearest.select("station_id", "site_id", "site_name", "dist_m"), "station_id", "inner").select(
+        "station_id", "site_id", "site_name", "dist_m", "days_compared", "mean_water_temp_c", "mean_air_temp_c",
+        "mean_water_minus_air_c", "air_water_corr")

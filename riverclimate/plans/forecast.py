@@ -33,6 +33,13 @@ def water_model_training_table(spark: SparkSession, base: str) -> DataFrame:
                                    _air_daily(spark, base))
 
 
+def station_air_water_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Per station: daily water against the nearest site's air on the days both exist."""
+    near = spatial.nearest_met_site(spark, base)
+    train = forecast.training_table(_water_daily(spark, base), near, _air_daily(spark, base))
+    return forecast.air_water_comparison(train, near)
+
+
 def water_temperature_forecast(spark: SparkSession, base: str, horizon: int = 7) -> DataFrame:
     return forecast.forecast(water_model_training_table(spark, base), horizon)
 
@@ -84,6 +91,19 @@ SELECT t.*, l.air_temp_c AS air_lag2_c FROM t LEFT JOIN t l
   ON l.station_id = t.station_id AND l.day = t.day - INTERVAL 2 DAY
 """
 
+STATION_AIR_WATER_COMPARISON_SQL = f"""
+WITH t AS ({WATER_MODEL_TRAINING_TABLE_SQL}),
+n AS ({_NEAREST_SQL})
+SELECT t.station_id, n.site_id, n.site_name, n.dist_m, CAST(count(*) AS BIGINT) AS days_compared,
+       avg(water_temp_c) AS mean_water_temp_c, avg(air_temp_c) AS mean_air_temp_c,
+       avg(water_temp_c - air_temp_c) AS mean_water_minus_air_c,
+       CASE WHEN count(*) >= 2 AND var_pop(water_temp_c) > 1e-12 * (1 + avg(water_temp_c) ^ 2)
+                 AND var_pop(air_temp_c) > 1e-12 * (1 + avg(air_temp_c) ^ 2)
+            THEN corr(water_temp_c, air_temp_c) END AS air_water_corr
+FROM t JOIN n ON n.station_id = t.station_id
+GROUP BY t.station_id, n.site_id, n.site_name, n.dist_m
+"""
+
 WATER_TEMPERATURE_FORECAST_SQL = f"""
 WITH t AS ({_LAGGED_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY day DESC) AS from_end FROM t),
@@ -115,6 +135,7 @@ REFERENCE_SQL = {
     "water_model_training_table": WATER_MODEL_TRAINING_TABLE_SQL,
     "water_temperature_forecast": WATER_TEMPERATURE_FORECAST_SQL,
     "walk_forward_backtest": WALK_FORWARD_BACKTEST_SQL,
+    "station_air_water_comparison": STATION_AIR_WATER_COMPARISON_SQL,
 }
 
 WALK_FORWARD_ACCURACY_SQL = f"""
