@@ -45,10 +45,21 @@ def site_river_distance(spark: SparkSession, base: str, name: str = tables.RIVER
     return d.join(sites.select("site_id", "site_name"), "site_id").select("site_id", "site_name", "dist_m")
 
 
+def corridor_sites(spark: SparkSession, base: str, within_m: float = CORRIDOR_M,
+                   name: str = tables.RIVER) -> DataFrame:
+    """``(site_id, dist_m)`` for located weather sites within ``within_m`` of the river.
+
+    One grid join with cells of the corridor width finds them, with their
+    exact distance; sites farther out are never searched for.
+    """
+    sites = spatial.project_points(tables.located_sites(spark, base), "longitude", "latitude")
+    return spatial.points_near_lines(sites.select("site_id", "px", "py"), "site_id",
+                                     _river_segments(spark, base, name), within_m)
+
+
 def corridor_weather(spark: SparkSession, base: str, within_m: float = CORRIDOR_M) -> DataFrame:
     """Hourly temperature of sites within ``within_m`` of the river, with their distance."""
-    near = site_river_distance(spark, base).where(F.col("dist_m") <= within_m).select(
-        "site_id", F.col("dist_m").alias("dist_to_river_m"))
+    near = corridor_sites(spark, base, within_m).select("site_id", F.col("dist_m").alias("dist_to_river_m"))
     obs = tables.air_observations(spark, base)
     return obs.join(near, "site_id", "inner").select(
         "site_id", "validity_time", F.col("t").alias("screen_temperature_c"), "dist_to_river_m")

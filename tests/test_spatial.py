@@ -131,3 +131,14 @@ def test_catchment_heat_days_equals_brute_force(spark, root):
         got = {(r["nrfa_station_id"], r["common_name"]): [r["days_observed"], r["stress_days"], r["lethal_days"]]
                for r in jobs.catchment_heat_days(spark, base).collect()}
         assert got == _brute_heat_days(spark, base), folder
+
+
+def test_corridor_sites_equal_unbounded_distances_within_width(spark, root):
+    for folder, width in (("sf0.01", 5000.0), ("sf0.01", 750.0), ("odd", 5000.0)):
+        base = os.path.join(root, folder)
+        want = {r["site_id"]: r["dist_m"] for r in jobs.site_river_distance(spark, base).collect()
+                if r["dist_m"] <= width}
+        got = {r["site_id"]: r["dist_m"] for r in jobs.corridor_sites(spark, base, width).collect()}
+        assert got.keys() == want.keys(), (folder, width)
+        for k in want:
+            assert abs(got[k] - want[k]) < 1e-6
