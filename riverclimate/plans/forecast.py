@@ -61,6 +61,17 @@ def water_species_exposure(spark: SparkSession, base: str) -> DataFrame:
     return species_water_exposure(_water_daily(spark, base), read_table(spark, base, "fish_species"))
 
 
+def station_water_heat_days(spark: SparkSession, base: str) -> DataFrame:
+    """Per station and species: days whose highest water temperature reading reaches its limits."""
+    from riverclimate.io import read_table
+    from riverclimate.operators.climate import species_heat_days
+
+    r = tables.readings(spark, base).where((F.col("parameter") == "TEMPERATURE") & F.col("station_id").isNotNull()
+                                           & F.col("value").isNotNull())
+    daily = r.groupBy("station_id", F.to_date("date_time").alias("day")).agg(F.max("value").alias("t_max"))
+    return species_heat_days(daily, read_table(spark, base, "fish_species"), "station_id")
+
+
 # Reference SQL (DuckDB).  The models use DuckDB's own regression
 # aggregates (as window functions for the walk-forward form), independent of
 # the running sums the jobs use.
@@ -156,5 +167,21 @@ SELECT s.common_name, s.stress_temp_max_c, s.lethal_temp_max_c,
 FROM fish_species s
 """
 
+STATION_WATER_HEAT_DAYS_SQL = f"""
+WITH {_READINGS_CTE},
+d AS (SELECT station_id, CAST(date_time AS DATE) AS day, max(value) AS t_max FROM readings
+      WHERE parameter = 'TEMPERATURE' AND station_id IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT station_id, CAST(count(*) AS BIGINT) AS days_observed,
+             CAST(round(CAST(max(t_max) AS DECIMAL(38,10)), 1) AS DOUBLE) AS hottest_day_max_c FROM d GROUP BY 1)
+SELECT d.station_id, s.common_name, s.stress_temp_max_c, s.lethal_temp_max_c, o.days_observed,
+       CAST(count(*) FILTER (WHERE d.t_max >= s.stress_temp_max_c) AS BIGINT) AS stress_days,
+       CAST(count(*) FILTER (WHERE d.t_max >= s.lethal_temp_max_c) AS BIGINT) AS lethal_days,
+       o.hottest_day_max_c
+FROM d JOIN fish_species s ON d.t_max >= least(s.stress_temp_max_c, s.lethal_temp_max_c)
+JOIN o ON o.station_id = d.station_id
+GROUP BY d.station_id, s.common_name, s.stress_temp_max_c, s.lethal_temp_max_c, o.days_observed, o.hottest_day_max_c
+"""
+
 REFERENCE_SQL["walk_forward_accuracy"] = WALK_FORWARD_ACCURACY_SQL
+REFERENCE_SQL["station_water_heat_days"] = STATION_WATER_HEAT_DAYS_SQL
 REFERENCE_SQL["water_species_exposure"] = WATER_SPECIES_EXPOSURE_SQL

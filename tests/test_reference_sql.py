@@ -32,7 +32,8 @@ SPARSE = [(climate, "site_climate_join"), (climate, "site_daily_climate"), (clim
           (climate, "hourly_air_envelope"), (climate, "rolling_30_row_air_mean"),
           (forecast, "water_model_training_table"), (forecast, "water_temperature_forecast"),
           (forecast, "walk_forward_backtest"), (forecast, "walk_forward_accuracy"),
-          (forecast, "water_species_exposure"), (forecast, "station_air_water_comparison")]
+          (forecast, "water_species_exposure"), (forecast, "station_air_water_comparison"),
+          (forecast, "station_water_heat_days")]
 
 
 @pytest.mark.parametrize("mod,name", SPARSE, ids=[n for _, n in SPARSE])
