@@ -111,3 +111,17 @@ def test_resumed_backfill_writes_a_new_table(spark, root):
     assert r1 == r2
     a, b = spark.read.parquet(f"{folder}/r1"), spark.read.parquet(f"{folder}/r2")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_written_readings_round_trip_and_report_rows(spark, root):
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(root, folder)
+        out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "readings")
+        report = {r["measure_id"]: r["rows_loaded"] for r in writes.write_readings(spark, base, out).collect()}
+        stored = spark.read.parquet(out)
+        fresh = tables.readings(spark, base)
+        assert stored.exceptAll(fresh.select(*stored.columns)).count() == 0
+        assert fresh.select(*stored.columns).exceptAll(stored).count() == 0
+        per_measure = {r[0]: r[1] for r in fresh.groupBy("measure_id").count().collect()}
+        measures = [r[0] for r in tables.current_measures(spark, base).select("id").collect()]
+        assert report == {m: per_measure.get(m, 0) for m in measures}, folder
