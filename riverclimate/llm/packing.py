@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,8 +18,8 @@ from riverclimate.llm.words import WordTable, cut_packed
 WHOLE_SHARE = 16
 #: Words encoded in one call, and texts whose words are looked up together.
 JOINED, TEXTS = 100, 500
-#: Marks that end many words.
-PUNCTUATION = (".", ",", ";", ":", "!", "?")
+#: Letters with marks behind them, which the tokenizer takes for two words.
+_MARKED = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)")
 
 
 def _letters(word: str) -> bool:
@@ -48,10 +49,10 @@ class WordEncoder:
         """Ids of words without white space; letters alone make one word end, others are set apart by a special id."""
         found, mark = {"": b""}, self.special[0]
         stop = self.tokenizer.token_to_id(mark)
-        # A last punctuation mark is a word of its own, so "word," needs no ids but those of its parts.
-        stems = {w: w[:-1] for w in words if w[-1:] in PUNCTUATION and _letters(w[:-1])}
-        letters = sorted({*stems.values(), *filter(_letters, words)})
-        mixed = [w for w in words if w and w not in stems and not _letters(w)] + list(PUNCTUATION)
+        # Marks behind a word are a word of their own, so "word," needs no ids but those of its parts.
+        parted = {w: m.groups() for w in words if (m := _MARKED.fullmatch(w)) and _letters(m[1])}
+        letters = sorted({*(stem for stem, _ in parted.values()), *filter(_letters, words)})
+        mixed = sorted({*(marks for _, marks in parted.values()), *(w for w in words if w and w not in parted and not _letters(w))})
         for i in range(0, len(letters), JOINED):
             part, ids = letters[i:i + JOINED], self._ids(" ".join(letters[i:i + JOINED]))
             starts = [0, *(np.flatnonzero(self.closes[ids]) + 1).tolist()][:-1]
@@ -64,7 +65,7 @@ class WordEncoder:
             ids = self._ids(mark + mark.join(part))
             cut = cut_packed(ids.tobytes(), np.flatnonzero(ids == stop).tolist())
             found.update(zip(part, (c[4:] for c in cut), strict=True))
-        return [found[stems[w]] + found[w[-1]] if w in stems else found[w] for w in words]
+        return [found[parted[w][0]] + found[parted[w][1]] if w in parted else found[w] for w in words]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text; NULL and empty texts have none."""

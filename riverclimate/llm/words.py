@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-#: Words a worker remembers before its table starts afresh, which bounds its memory.
-TABLE_WORDS = 1_000_000
+#: Words a worker remembers, which bounds its memory. Later ones are segmented anew for each set of texts.
+TABLE_WORDS = 400_000
 
 
 class WordTable:
     """Segments each distinct word once and joins the ids back by position.
 
     ``segment`` gives the ids of some words as packed bytes. A worker keeps
-    its table from one task to the next; a table that is full is emptied,
-    which costs repeated work and never changes a result.
+    its table from one task to the next. Frequent words enter it first; what a
+    full table can't take costs repeated work and never changes a result.
     """
 
     def __init__(self, segment: Callable[[list[str]], list[bytes]]):
@@ -22,13 +22,14 @@ class WordTable:
 
     def join(self, texts: list[list[str]]) -> list[bytes]:
         """Packed ids of each text, given as its words in order."""
-        if len(self.ids) > TABLE_WORDS:
-            self.ids.clear()
-        new = set().union(*texts).difference(self.ids)
-        if new:
-            words = sorted(new)
-            self.ids.update(zip(words, self.segment(words), strict=True))
-        return [b"".join(map(self.ids.__getitem__, words)) for words in texts]
+        full = len(self.ids) > TABLE_WORDS
+        new = sorted(set().union(*texts).difference(self.ids))
+        self.ids.update(zip(new, self.segment(new), strict=True))
+        joined = [b"".join(map(self.ids.__getitem__, words)) for words in texts]
+        if full:
+            for word in new:
+                del self.ids[word]
+        return joined
 
 
 def cut_packed(packed: bytes, starts: list[int]) -> list[bytes]:
