@@ -99,8 +99,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                     out.write(raw)
                     index.append((page, url, "response" if refers_to is None else "revisit", digest, name, at, len(raw)))
                     at += len(raw)
-                frame = pd.DataFrame(index, columns=[c.split()[0] for c in INDEX.split(", ")])
-                yield frame.astype({"page_id": "Int64"})
+                frame = pd.DataFrame(index, columns=[c.split()[0] for c in INDEX.split(", ")], dtype=object)
+                yield frame.astype({"page_id": "Int64", "offset": "int64", "length": "int64"})
         finally:
             if out:
                 out.close()
@@ -126,8 +126,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         first = run[0][1]
         with system.open_input_file(f"{inner}/{run[0][0]}") as file:
             data = file.read_at(run[-1][1] + run[-1][2] - first, first)
-        frame = pd.DataFrame([parse_record(data[at - first:at - first + n]) for _, at, n in run])
-        return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+        frame = pd.DataFrame([parse_record(data[at - first:at - first + n]) for _, at, n in run], dtype=object)
+        return frame.astype({"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, inner = _file_system(folder)
