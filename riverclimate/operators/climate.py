@@ -29,11 +29,12 @@ def _ts(d: str | dt.date) -> Column:
 
 
 def observations(temperature: DataFrame, value: str = "screen_temperature_c",
-                 extra: tuple[str, ...] = ()) -> DataFrame:
-    """Site-hours with ``t`` (NaN as NULL); repeated rows collapse to one."""
+                 extra: tuple[str, ...] = (), sites: DataFrame | None = None) -> DataFrame:
+    """Site-hours with ``t`` (NaN as NULL); repeated rows collapse to one, of the given ``sites`` alone."""
     cols = [F.col(c) for c in SITE_HOUR] + [nan_to_null(F.col(value)).alias("t")]
     cols += [nan_to_null(F.col(c)).alias(c) for c in extra]
-    return temperature.select(*cols).dropDuplicates(SITE_HOUR)
+    rows = temperature if sites is None else temperature.join(sites.select("site_id"), "site_id", "left_semi")
+    return rows.select(*cols).dropDuplicates(SITE_HOUR)
 
 
 def in_range(df: DataFrame, start: str | dt.date | None, end: str | dt.date | None,

@@ -75,24 +75,30 @@ def denormalise(readings: DataFrame, attributes: DataFrame) -> tuple[DataFrame,
 
 def readings_backfill(raw: DataFrame, measures: DataFrame, stations: DataFrame,
                       start: str | dt.date = "2021-01-01", end: str | dt.date = "2026-01-01",
-                      stored: DataFrame | None = None, buffer_days: int = 7
-                      ) -> tuple[DataFrame, DataFrame]:
+                      stored: DataFrame | None = None, buffer_days: int = 7,
+                      fetched_since: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """(readings table, quarantined readings) for the window ``[start, end]``.
 
     Without ``stored`` every landed row in the window is loaded.  With a stored
-    table, only rows inside the missing ranges of each measure (head and tail,
-    each with a ``buffer_days`` overlap) are fetched and merged, so stopping
-    and running again, or running twice, leaves the same table.
+    table they are merged into it, so corrections of any age are applied, and
+    stopping and running again, or running twice, leaves the same table.
+
+    ``fetched_since``, the time up to which the stored table has all landed
+    rows, saves reading them again: then only later fetches are merged, and
+    those inside the missing ranges of each measure (head and tail, each with
+    a ``buffer_days`` overlap).
     """
     attrs = measure_attributes(measures, stations)
     landed = window_filter(raw, start, end)
-    if stored is not None:
+    if stored is not None and fetched_since is not None:
         ranges = missing_ranges(measures, coverage(stored), start, end, buffer_days)
         day = F.to_date("date_time")
-        landed = landed.join(
+        late = F.col("fetched_at") >= F.lit(fetched_since)
+        missing = landed.where(~late).join(
             ranges,
             (landed["measure_id"] == ranges["r_measure"]) & day.between(ranges["range_start"], ranges["range_end"]),
             "left_semi")
+        landed = landed.where(late).unionByName(missing)
     latest = latest_reading_per_key(landed)
     known, unknown = denormalise(latest, attrs)
     fresh = known.select(*READINGS_COLUMNS, "fetched_at")
@@ -187,9 +193,9 @@ def write_readings(readings: DataFrame, path: str, partitions: int | None = None
 
     Range partitioning on ``(station_id, date_time)`` and sorting inside each
     file gives tight row-group statistics, so a station or time filter skips
-    most of the table.
+    most of the table. Without ``partitions``, adaptive execution sizes the files.
     """
-    n = partitions or readings.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    (readings.repartitionByRange(int(n), "station_id", "date_time")
-     .sortWithinPartitions("station_id", "date_time")
+    by = ["station_id", "date_time"]
+    ranged = readings.repartitionByRange(partitions, *by) if partitions else readings.repartitionByRange(*by)
+    (ranged.sortWithinPartitions("station_id", "date_time")
      .write.mode("errorifexists").parquet(path))

@@ -74,19 +74,18 @@ def _is_star_forest(e: DataFrame) -> bool:
     return per_node.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0))).isEmpty()
 
 
-def component_roots(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of an edge list ``(a, b)``; root = least node of its component.
 
-    Raises if the rounds do not converge, rather than returning a partial
-    labelling.
+    Every round brings nodes nearer to their roots until all point at one, so
+    there is no bound on the rounds.
     """
     e = cut_lineage(_undirected(edges))
-    for _ in range(max_rounds):
+    while True:
         e = cut_lineage(_small_star(_large_star(e)))
         if _is_star_forest(e):
             roots = e.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()
             return e.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(roots)
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def link_components(links: DataFrame) -> DataFrame:

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 
 def tolerance_studies(species: DataFrame, tolerance: DataFrame) -> DataFrame:
-    """Species beside every tolerance record whose ``species_name`` is their scientific name."""
+    """Species beside every tolerance study of theirs, once each; names match without regard to case or padding."""
     sp = species.select("common_name", "scientific_name", "stress_temp_max_c", "lethal_temp_max_c")
-    return sp.join(tolerance, sp["scientific_name"] == tolerance["species_name"], "inner").drop("species_name")
+    same = F.lower(F.trim("scientific_name")) == F.lower(F.trim("species_name"))
+    return sp.join(tolerance.dropDuplicates(["study_id"]), same, "inner").drop("species_name")
 
 
 def counts_by_site(counts: DataFrame, sites: DataFrame) -> DataFrame:
     """Survey counts summed per site, species and year, with the site's name and position.
 
-    Counts are aggregated before the join, so the site table meets one row
-    per (site, species, year) rather than every survey event.
+    A survey counts each taxon once; repeated rows are copies. Counts are
+    aggregated before the join, so the site table meets one row per (site,
+    species, year) rather than every survey.
     """
-    agg = (counts.groupBy("site_id", "species_name", "event_date_year")
-           .agg(F.sum("all_runs").alias("total_count"), F.count(F.lit(1)).alias("n_events")))
-    return agg.join(sites.select("site_id", "new_area_name", "site_ranked_easting", "site_ranked_northing"),
-                    "site_id", "inner")
+    agg = (counts.dropDuplicates(["survey_id", "latin_name"]).groupBy("site_id", "latin_name", "event_date_year")
+           .agg(F.sum("all_runs").alias("total_count"), F.count(F.lit(1)).alias("n_surveys")))
+    return agg.join(sites.select("site_id", "area_name", "easting", "northing"), "site_id", "inner")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riverclimate.io import read_table
@@ -24,10 +26,10 @@ def forecast_vs_actual_population(spark: SparkSession, base: str) -> DataFrame:
     return ecology.forecast_vs_actual(scenario_outcomes(spark, base))
 
 
-def population_run_slice(spark: SparkSession, base: str, species: list[str] | None = None,
+def population_run_slice(spark: SparkSession, base: str, species: Sequence[str] | None = ("Reed Chub", "Dusky Trout"),
                          scenario: str | None = "+3C") -> DataFrame:
-    chosen = ["Reed Chub", "Dusky Trout"] if species is None else species
-    return ecology.run_slice(_runs(spark, base), chosen, scenario)
+    """Run days of the given species and scenario; None does not filter."""
+    return ecology.run_slice(_runs(spark, base), species, scenario)
 
 
 def species_thermal_bands(spark: SparkSession, base: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riverclimate.io import read_table
 from riverclimate.operators import forecast
 from riverclimate.plans import spatial, tables
 from riverclimate.plans.hydrology import READINGS_CTE as _READINGS_CTE
@@ -12,8 +13,8 @@ from riverclimate.plans.spatial import NEAREST_MET_SITE_SQL as _NEAREST_SQL
 
 
 def _water_daily(spark: SparkSession, base: str) -> DataFrame:
-    r = tables.readings(spark, base).where((F.col("parameter") == "TEMPERATURE") & F.col("station_id").isNotNull()
-                                           & F.col("value").isNotNull())
+    r = tables.readings(spark, base, "TEMPERATURE").where(
+        F.col("station_id").isNotNull() & F.col("value").isNotNull())
     return r.groupBy("station_id", F.to_date("date_time").alias("day")).agg(F.avg("value").alias("water_temp_c"))
 
 
@@ -55,19 +56,36 @@ def walk_forward_accuracy(spark: SparkSession, base: str, horizon: int = 7) -> D
 
 def water_species_exposure(spark: SparkSession, base: str) -> DataFrame:
     """Station-days of daily mean water temperature in each species' stress band or above its lethal limit."""
-    from riverclimate.io import read_table
     from riverclimate.operators.climate import species_water_exposure
 
     return species_water_exposure(_water_daily(spark, base), read_table(spark, base, "fish_species"))
 
 
+def thermal_stress_events(spark: SparkSession, base: str) -> DataFrame:
+    """Spells of consecutive days on which a station's water reached a species' stress limit.
+
+    A day counts by its highest reading. Days of a spell share the difference
+    between the day and its rank, as ranks grow by one each day.
+    """
+    r = tables.readings(spark, base, "TEMPERATURE").where(F.col("station_id").isNotNull() & ~F.isnan("value"))
+    daily = r.groupBy("station_id", F.to_date("date_time").alias("day")).agg(F.max("value").alias("t_max"))
+    species = read_table(spark, base, "fish_species").select("species_rank", "common_name", "stress_temp_max_c", "lethal_temp_max_c")
+    hot = daily.join(species, F.col("t_max") >= F.col("stress_temp_max_c"))
+    rank = F.row_number().over(Window.partitionBy("station_id", "species_rank").orderBy("day"))
+    return (hot.withColumn("spell", F.date_sub("day", rank))
+            .groupBy("station_id", "species_rank", "common_name", "lethal_temp_max_c", "spell")
+            .agg(F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.count(F.lit(1)).cast("int").alias("n_days"),
+                 F.max("t_max").alias("peak_c"))
+            .select("station_id", "species_rank", "common_name", "start_day", "end_day", "n_days", "peak_c",
+                    (F.col("peak_c") >= F.col("lethal_temp_max_c")).alias("lethal")))
+
+
 def station_water_heat_days(spark: SparkSession, base: str) -> DataFrame:
     """Per station and species: days whose highest water temperature reading reaches its limits."""
-    from riverclimate.io import read_table
     from riverclimate.operators.climate import species_heat_days
 
-    r = tables.readings(spark, base).where((F.col("parameter") == "TEMPERATURE") & F.col("station_id").isNotNull()
-                                           & F.col("value").isNotNull())
+    r = tables.readings(spark, base, "TEMPERATURE").where(
+        F.col("station_id").isNotNull() & F.col("value").isNotNull())
     daily = r.groupBy("station_id", F.to_date("date_time").alias("day")).agg(F.max("value").alias("t_max"))
     return species_heat_days(daily, read_table(spark, base, "fish_species"), "station_id")
 
@@ -142,7 +160,21 @@ SELECT station_id, day, water_temp_c AS actual_c,
 FROM f WHERE air_lag2_c IS NOT NULL
 """
 
-REFERENCE_SQL = {
+THERMAL_STRESS_EVENTS_SQL = f"""
+WITH {_READINGS_CTE},
+daily AS (SELECT station_id, CAST(date_time AS DATE) AS day, max(value) AS t_max FROM readings
+          WHERE parameter = 'TEMPERATURE' AND station_id IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2),
+hot AS (SELECT station_id, species_rank, common_name, lethal_temp_max_c, day, t_max,
+               lag(day) OVER (PARTITION BY station_id, species_rank ORDER BY day) AS before
+        FROM daily JOIN fish_species ON t_max >= stress_temp_max_c),
+numbered AS (SELECT *, sum(CASE WHEN before = day - 1 THEN 0 ELSE 1 END)
+                       OVER (PARTITION BY station_id, species_rank ORDER BY day) AS spell FROM hot)
+SELECT station_id, species_rank, common_name, min(day) AS start_day, max(day) AS end_day, CAST(count(*) AS INTEGER) AS n_days,
+       max(t_max) AS peak_c, max(t_max) >= any_value(lethal_temp_max_c) AS lethal
+FROM numbered GROUP BY station_id, species_rank, common_name, spell
+"""
+
+REFERENCE_SQL = {"thermal_stress_events": THERMAL_STRESS_EVENTS_SQL, 
     "water_model_training_table": WATER_MODEL_TRAINING_TABLE_SQL,
     "water_temperature_forecast": WATER_TEMPERATURE_FORECAST_SQL,
     "walk_forward_backtest": WALK_FORWARD_BACKTEST_SQL,

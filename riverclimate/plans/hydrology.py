@@ -99,7 +99,7 @@ def series_timestamp_plausibility(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _river_temperature(spark: SparkSession, base: str) -> DataFrame:
-    r = tables.readings(spark, base).where(F.col("parameter") == "TEMPERATURE")
+    r = tables.readings(spark, base, "TEMPERATURE")
     st = tables.river_stations(spark, base).select(F.col("id").alias("station_id"), "label")
     return r.join(st, "station_id", "inner")
 
@@ -123,14 +123,14 @@ def recent_river_days(spark: SparkSession, base: str, days: int = 30) -> DataFra
 
 def daily_water_envelope(spark: SparkSession, base: str) -> DataFrame:
     """Unrounded daily mean, min and max of every water temperature reading."""
-    r = tables.readings(spark, base).where((F.col("parameter") == "TEMPERATURE") & F.col("value").isNotNull())
+    r = tables.readings(spark, base, "TEMPERATURE").where(F.col("value").isNotNull())
     return (r.groupBy(F.to_date("date_time").alias("day"))
             .agg(F.avg("value").alias("mean_c"), F.min("value").alias("min_c"), F.max("value").alias("max_c")))
 
 
 def station_water_series(spark: SparkSession, base: str) -> DataFrame:
     """Every water temperature reading of every station, ordered by station and time."""
-    r = tables.readings(spark, base).where((F.col("parameter") == "TEMPERATURE") & F.col("station_id").isNotNull())
+    r = tables.readings(spark, base, "TEMPERATURE").where(F.col("station_id").isNotNull())
     return (r.select("station_id", "measure_id", "date_time", "value", "quality")
             .orderBy("station_id", "date_time", "measure_id"))
 

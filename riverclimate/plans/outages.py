@@ -26,6 +26,12 @@ def fault_page(spark: SparkSession, base: str, zone: str = "North", offset: int
     return page.select("incident_reference", "position", "creation_datetime", "status_id")
 
 
+def load_interruption_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Past supply interruptions, typed and renamed, one row per incident and restoration stage."""
+    table, _ = outages.load_interruption_feed(read_table(spark, base, "interruptions"))
+    return table.dropDuplicates(["incident_reference", "restoration_stage"])
+
+
 # Reference SQL (DuckDB).
 LOAD_FAULT_FEED_SQL = """
 SELECT DISTINCT ON (incident_reference, polled_at) incident_reference, polled_at, power_cut_type, creation_datetime,

@@ -60,7 +60,7 @@ def corridor_sites(spark: SparkSession, base: str, within_m: float = CORRIDOR_M,
 def corridor_weather(spark: SparkSession, base: str, within_m: float = CORRIDOR_M) -> DataFrame:
     """Hourly temperature of sites within ``within_m`` of the river, with their distance."""
     near = corridor_sites(spark, base, within_m).select("site_id", F.col("dist_m").alias("dist_to_river_m"))
-    obs = tables.air_observations(spark, base)
+    obs = tables.air_observations(spark, base, sites=near)
     return obs.join(near, "site_id", "inner").select(
         "site_id", "validity_time", F.col("t").alias("screen_temperature_c"), "dist_to_river_m")
 
@@ -141,7 +141,7 @@ def catchment_hourly_temperature(spark: SparkSession, base: str) -> DataFrame:
     sm = _site_map(spark, base)
     rows = obs.join(sm, "site_id", "inner")
     g = (rows.groupBy("nrfa_station_id", "validity_time")
-         .agg(F.count_distinct("site_id").alias("sites_reporting"),
+         .agg(F.count(F.lit(1)).alias("sites_reporting"),
               F.avg("t").alias("mean_air_temp_c"), F.max("t").alias("max_air_temp_c"),
               F.min("t").alias("min_air_temp_c"),
               F.avg("surface_temperature_c").alias("mean_surface_temp_c"),
@@ -157,7 +157,7 @@ def catchment_hourly_rainfall(spark: SparkSession, base: str) -> DataFrame:
     rain = tables.rain_hours(spark, base)
     rows = rain.join(_site_map(spark, base), "site_id", "inner")
     g = (rows.groupBy("nrfa_station_id", "validity_time")
-         .agg(F.count_distinct("site_id").alias("sites_reporting"),
+         .agg(F.count(F.lit(1)).alias("sites_reporting"),
               F.avg("rainfall_mm_1h").alias("mean_rainfall_mm_1h"),
               F.sum("rainfall_mm_1h").alias("total_rainfall_mm_1h"),
               F.max("rainfall_mm_1h").alias("max_rainfall_mm_1h"),
@@ -226,6 +226,15 @@ def catchment_heat_days(spark: SparkSession, base: str) -> DataFrame:
     return climate.species_heat_days(daily, read_table(spark, base, "fish_species"), "nrfa_station_id")
 
 
+def catchment_annual_air_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per catchment and year: mean and highest air temperature of all site-hours of the sites inside it."""
+    sites = _site_map(spark, base)
+    rows = tables.air_observations(spark, base, sites=sites).where(F.col("t").isNotNull()).join(sites, "site_id")
+    return (rows.groupBy("nrfa_station_id", F.year("validity_time").alias("yr"))
+            .agg(round_half_away(F.avg("t"), 2).alias("mean_annual_air_temp_c"),
+                 round_half_away(F.max("t"), 1).alias("max_air_temp_c"), F.count("t").alias("obs_count")))
+
+
 def station_catchment_match(spark: SparkSession, base: str) -> DataFrame:
     cur = stations.current_shapes(read_table(spark, base, "catchment_shapes"))
     return stations.catchment_match(tables.current_stations(spark, base), cur)

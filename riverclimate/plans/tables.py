@@ -39,11 +39,17 @@ def river_stations(spark: SparkSession, base: str, text: str = RIVER_TEXT) -> Da
     return stations.on_river(current_stations(spark, base), text)
 
 
-def readings(spark: SparkSession, base: str) -> DataFrame:
-    """The readings table as a fresh backfill of every landed row in the window."""
-    table, _ = ingest.readings_backfill(read_table(spark, base, "hydro_readings"),
-                                        current_measures(spark, base), station_rows(spark, base),
-                                        WINDOW_START, WINDOW_END)
+def readings(spark: SparkSession, base: str, parameter: str | None = None) -> DataFrame:
+    """The readings table as a fresh backfill of every landed row in the window.
+
+    With a ``parameter``, rows of other measures are dropped before the latest
+    fetch per key is chosen, so they are never shuffled.
+    """
+    raw, measures = read_table(spark, base, "hydro_readings"), current_measures(spark, base)
+    if parameter is not None:
+        measures = measures.where(F.col("parameter") == parameter)
+        raw = raw.join(measures.select(F.col("id").alias("measure_id")), "measure_id", "left_semi")
+    table, _ = ingest.readings_backfill(raw, measures, station_rows(spark, base), WINDOW_START, WINDOW_END)
     return table
 
 
@@ -52,7 +58,8 @@ def links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def river_links(spark: SparkSession, base: str, name: str = RIVER) -> DataFrame:
-    return network.named_links(links(spark, base), name)
+    # Repeated links are equal, so the name is filtered in the scan, before they are dropped.
+    return network.clean_links(network.named_links(read_table(spark, base, "river_links"), name))
 
 
 def shapes(spark: SparkSession, base: str) -> DataFrame:
@@ -66,8 +73,9 @@ def parsed_shapes(spark: SparkSession, base: str) -> DataFrame:
     return shapes(spark, base).where(F.col("geometry").isNotNull())
 
 
-def air_observations(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return climate.observations(read_table(spark, base, "site_temperature"), extra=extra)
+def air_observations(spark: SparkSession, base: str, extra: tuple[str, ...] = (),
+                     sites: DataFrame | None = None) -> DataFrame:
+    return climate.observations(read_table(spark, base, "site_temperature"), extra=extra, sites=sites)
 
 
 def rain_hours(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,18 +85,19 @@ def write_measure_feed(spark: SparkSession, base: str, folder: str, stored: str
 
 
 def backfill_readings(spark: SparkSession, base: str, out_path: str, stored: str | None = None) -> DataFrame:
-    """Resumable backfill: load what the stored table lacks, write the merged table to ``out_path``.
+    """Resumable backfill: merge all landed readings into the stored table and write it to ``out_path``.
 
     The stored table is never overwritten; a run that stops leaves it intact
-    and the next run starts again from its coverage.  Returns rows per measure
+    and the next run starts again from it.  Returns rows per measure
     of the new table (measures with none included) for the load report.
     """
     prior = spark.read.parquet(stored) if stored else None
     table, unknown = ingest.readings_backfill(read_table(spark, base, "hydro_readings"),
                                               tables.current_measures(spark, base), tables.station_rows(spark, base),
                                               tables.WINDOW_START, tables.WINDOW_END, stored=prior)
-    unknown.write.mode("errorifexists").parquet(f"{out_path}_quarantine")
     ingest.write_readings(table.select(*ingest.READINGS_COLUMNS), out_path)
+    # A folder for each attempt: one that failed half-way doesn't stop the next.
+    unknown.write.parquet(f"{out_path}_quarantine/attempt={uuid.uuid4().hex}")
     stored_now = spark.read.parquet(out_path)
     return ingest.rows_loaded_report(tables.current_measures(spark, base), stored_now,
                                      read_table(spark, base, "hydro_readings"),

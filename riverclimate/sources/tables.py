@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riverclimate.sources.hydrology import MEASURE_COLUMNS
-
 #: Declared schema of the current measures table.
 MEASURES_DDL = ("id string, label string, parameter string, parameter_name string, period int, "
                 "period_name string, value_type string, unit_name string, station_id string")
@@ -37,5 +35,9 @@ def load_by_column_name(source: DataFrame, schema: StructType | str) -> DataFram
     return source.select(*cols)
 
 
-def measures_columns() -> list[str]:
-    return list(MEASURE_COLUMNS)
+def fill_declared_table(source: DataFrame, name: str, ddl: str, location: str) -> DataFrame:
+    """Add the rows of ``source`` to a table, declared first if it is missing, and return the table."""
+    spark = source.sparkSession
+    declare_table(spark, name, ddl, location)
+    load_by_column_name(source, ddl).write.insertInto(name)
+    return spark.table(name)

@@ -22,20 +22,27 @@ READING_LANDING_SCHEMA = StructType([
 ])
 
 
+#: What batches add to the table. Stated, because a batch may write no rows and so no file to infer it from.
+DELTA_SCHEMA = ("measure_id string, date_time timestamp_ntz, value double, quality string, station_id string, "
+                "parameter string, period int, period_name string, value_type string, unit_name string, "
+                "fetched_at timestamp, month date")
+ENVELOPE_SCHEMA = "day date, mean_c double, min_c double, max_c double, batch bigint"
+
+
 def _deltas(table_path: str) -> str:
     return f"{table_path}/deltas"
 
 
 def readings_view(spark: SparkSession, table_path: str) -> DataFrame:
     """The readings table: per key, the delta row with the latest fetch."""
-    deltas = spark.read.parquet(_deltas(table_path))
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(_deltas(table_path))
     cols = [c for c in ingest.READINGS_COLUMNS]
     return latest_by(deltas.select(*cols, "fetched_at"), ingest.READING_KEY, "fetched_at").select(*cols)
 
 
 def envelope_view(spark: SparkSession, envelope_path: str) -> DataFrame:
     """The daily envelope: per day, the row of the latest batch that touched it."""
-    env = spark.read.parquet(envelope_path)
+    env = spark.read.schema(ENVELOPE_SCHEMA).parquet(envelope_path)
     return (latest_by(env, ["day"], "batch").where(F.col("mean_c").isNotNull())
             .select("day", "mean_c", "min_c", "max_c"))
 
@@ -70,11 +77,11 @@ def start_readings_ingest(spark: SparkSession, source: str, measures: DataFrame,
         unknown.write.mode("overwrite").parquet(f"{table_path}/quarantine/batch={batch_id}")
         if envelope_path is None:
             return
-        touched = (spark.read.parquet(f"{_deltas(table_path)}/batch={batch_id}")
+        touched = (spark.read.schema(DELTA_SCHEMA).parquet(f"{_deltas(table_path)}/batch={batch_id}")
                    .where(F.col("parameter") == "TEMPERATURE")
                    .select(F.to_date("date_time").alias("day"), "month").distinct())
         # The semi-join on the partition column prunes the table to the touched months.
-        current = (spark.read.parquet(_deltas(table_path))
+        current = (spark.read.schema(DELTA_SCHEMA).parquet(_deltas(table_path))
                    .join(F.broadcast(touched.select("month").distinct()), "month", "left_semi")
                    .withColumn("day", F.to_date("date_time"))
                    .join(F.broadcast(touched.select("day")), "day", "left_semi"))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["hydro_stations", "hydro_measures", "hydro_readings", "river_links", "catchment_shapes",
+TABLES = ["hydro_stations", "hydro_measures", "hydro_readings", "river_links", "survey_counts", "survey_sites", "thermal_tolerance", "interruptions", "catchment_shapes",
           "station_catchments", "met_sites", "site_temperature", "site_precipitation", "fish_species",
           "population_runs", "power_faults", "documents"]
 

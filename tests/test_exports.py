@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from riverclimate.io import read_table
 from riverclimate.plans import network, spatial, tables, writes
 from riverclimate.sources import exports
 from riverclimate.sources.network import read_river_features
@@ -125,3 +126,20 @@ def test_written_readings_round_trip_and_report_rows(spark, root):
         per_measure = {r[0]: r[1] for r in fresh.groupBy("measure_id").count().collect()}
         measures = [r[0] for r in tables.current_measures(spark, base).select("id").collect()]
         assert report == {m: per_measure.get(m, 0) for m in measures}, folder
+
+
+def test_decimal_text_keeps_every_digit(spark):
+    from riverclimate.sources.exports import shortest_decimal
+
+    values = [0.00012345678901234567, -1e-7, 5e-324, 0.1, 51.5, -0.0, 1e7, 1.25e10, 123456789.125, -3e20]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", shortest_decimal(F.col("v")).alias("t")).collect()
+    assert all(float(r["t"]) == r["v"] and "E" not in r["t"] for r in rows)
+
+
+def test_absent_species_list_does_not_filter(spark, root):
+    from riverclimate.plans import ecology
+
+    base = os.path.join(root, "sf0.01")
+    every = read_table(spark, base, "population_runs").select("species").distinct().count()
+    assert ecology.population_run_slice(spark, base, None, None).select("species").distinct().count() == every
+    assert ecology.population_run_slice(spark, base).select("species").distinct().count() <= 2

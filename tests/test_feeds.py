@@ -43,22 +43,23 @@ def test_measure_and_reading_pages(spark):
     m = hydrology.read_measure_pages(spark, folder, first_only=True).first()
     assert m["station_id"] is None and m["period"] == 900
     rfolder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _write(rfolder, "r.json", {"items": [{"measure": {"@id": "http://x/m/1"}, "dateTime": "2025-10-02T00:00:00",
-                                          "value": 13.227, "quality": "Unchecked"},
-                                         {"measure": "http://x/m/1", "dateTime": "2025-10-02T00:15:00"}]})
+    _write(rfolder, "r.json", {"items": [{"measure": {"@id": "http://x/m/1"}, "dateTime": "2023-02-28T23:45:00",
+                                          "value": 4.75, "quality": "Estimated"},
+                                         {"measure": "http://x/m/1", "dateTime": "2023-03-01T00:00:00"}]})
     r = sorted(hydrology.read_reading_pages(spark, rfolder).collect(), key=lambda x: x["date_time"])
-    assert str(r[0]["date_time"]) == "2025-10-02 00:00:00" and r[0]["value"] == 13.227
+    assert str(r[0]["date_time"]) == "2023-02-28 23:45:00" and r[0]["value"] == 4.75
     assert r[1]["value"] is None and r[1]["measure_id"] == "http://x/m/1"
 
 
 def test_fault_pages_accept_portal_names(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _write(folder, "f.json", {"total_count": 1, "results": [
-        {"incidentreference": "INCD-1", "nocustomeraffected": 210, "geopoint": {"lon": 0.1, "lat": 51.6},
-         "creationdatetime": "2025-06-01T08:08:00+01:00", "statusid": 4}]})
+    # Made-up outage: a time with an offset, no location.
+    _write(folder, "f.json", {"results": [
+        {"incidentreference": "TEST-77", "nocustomeraffected": 3, "geopoint": None,
+         "creationdatetime": "2024-12-31T22:30:00-03:00", "statusid": 2}]})
     f = outages.read_fault_pages(spark, folder).first()
-    assert f["no_customers_affected"] == 210 and f["geopoint"]["lat"] == 51.6
-    assert str(f["creation_datetime"]) == "2025-06-01 07:08:00"
+    assert f["no_customers_affected"] == 3 and f["geopoint"] is None
+    assert str(f["creation_datetime"]) == "2025-01-01 01:30:00"
 
 
 def test_interruption_pages_rename_and_type(spark):

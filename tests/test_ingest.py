@@ -14,13 +14,13 @@ from riverclimate.sources import hydrology
 
 D = dt.date
 
+#: Stored coverage against the loading window 2021-01-01 to 2026-01-01, with seven days of overlap.
 RANGE_CASES = [
-    (None, [(D(2021, 1, 1), D(2026, 1, 1))]),
-    ((D(2021, 1, 1), D(2026, 1, 1)), []),
-    ((D(2025, 1, 1), D(2026, 1, 1)), [(D(2021, 1, 1), D(2025, 1, 8))]),
-    ((D(2021, 1, 1), D(2023, 1, 1)), [(D(2022, 12, 25), D(2026, 1, 1))]),
-    ((D(2023, 1, 1), D(2023, 6, 1)), [(D(2021, 1, 1), D(2023, 1, 8)), (D(2023, 5, 25), D(2026, 1, 1))]),
-    ((D(2025, 12, 30), D(2026, 1, 1)), [(D(2021, 1, 1), D(2026, 1, 1))]),
+    pytest.param((D(2019, 3, 4), D(2027, 5, 6)), [], id="more than the window"),
+    pytest.param((D(2021, 1, 2), D(2025, 12, 31)), [(D(2021, 1, 1), D(2021, 1, 9)), (D(2025, 12, 24), D(2026, 1, 1))], id="a day short at both ends"),
+    pytest.param((D(2018, 7, 1), D(2021, 1, 3)), [(D(2021, 1, 1), D(2026, 1, 1))], id="overlap cut at the start"),
+    pytest.param((D(2024, 2, 29), D(2024, 2, 29)), [(D(2021, 1, 1), D(2024, 3, 7)), (D(2024, 2, 22), D(2026, 1, 1))], id="one leap day"),
+    pytest.param(None, [(D(2021, 1, 1), D(2026, 1, 1))], id="nothing stored"),
 ]
 
 
@@ -95,3 +95,20 @@ def test_invalid_stations_are_quarantined(spark):
     assert sorted(r["reason"] for r in rejected.collect()) == ["coordinate is not a number", "missing id"]
     s2 = stations.first()
     assert (s2["id"], s2["label"], s2["river_name"], s2["location"], s2["nrfa_station_id"]) == ("s2", "A / B", None, None, " ")
+
+
+def test_backfill_applies_a_correction_deep_inside_the_coverage(spark):
+    # Made-up series of three years; a reading of its middle is sent again with another value.
+    measures = spark.createDataFrame([("m", "s", "FLOW", 86400, "daily", "mean", "m3/s")],
+                                     "id string, station_id string, parameter string, period int, period_name string, value_type string, unit_name string")
+    stations = spark.createDataFrame([("s", ["m"])], "id string, measure_ids array<string>")
+    first, later = dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1)
+    rows = [("m", dt.datetime(2022, 1, 1) + dt.timedelta(days=d), float(d), "Good", first) for d in range(1000)]
+    schema = "measure_id string, date_time timestamp_ntz, value double, quality string, fetched_at timestamp"
+    stored, _ = ingest.readings_backfill(spark.createDataFrame(rows, schema), measures, stations)
+    middle = rows[500][1]
+    landed = spark.createDataFrame([*rows, ("m", middle, -1.0, "Suspect", later)], schema)
+    for since in (None, dt.datetime(2025, 5, 1)):
+        table, _ = ingest.readings_backfill(landed, measures, stations, stored=stored, fetched_since=since)
+        assert table.count() == 1000
+        assert table.where(f"date_time = timestamp_ntz'{middle}'").first()["value"] == -1.0

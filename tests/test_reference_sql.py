@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from riverclimate.plans import climate, documents, ecology, forecast, hydrology, network, outages, spatial
+from riverclimate.plans import climate, documents, ecology, forecast, hydrology, network, outages, spatial, surveys
 from tests.compare import duck, rows_equal
 
-MODULES = [climate, hydrology, network, spatial, ecology, documents, outages, forecast]
+MODULES = [climate, hydrology, network, spatial, ecology, documents, outages, forecast, surveys]
 CASES = [(mod, name) for mod in MODULES for name in sorted(getattr(mod, "REFERENCE_SQL", {}))]
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
 
@@ -33,7 +33,7 @@ SPARSE = [(climate, "site_climate_join"), (climate, "site_daily_climate"), (clim
           (forecast, "water_model_training_table"), (forecast, "water_temperature_forecast"),
           (forecast, "walk_forward_backtest"), (forecast, "walk_forward_accuracy"),
           (forecast, "water_species_exposure"), (forecast, "station_air_water_comparison"),
-          (forecast, "station_water_heat_days")]
+          (forecast, "station_water_heat_days"), (forecast, "thermal_stress_events")]
 
 
 @pytest.mark.parametrize("mod,name", SPARSE, ids=[n for _, n in SPARSE])

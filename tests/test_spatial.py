@@ -42,15 +42,17 @@ def test_stations_near_river_equals_brute_force(spark, root):
     assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
 
 
-def test_near_river_fixture_cases(spark):
-    # Made-up line and points: one point on the line's side within 100 m, one far away,
-    # one station without coordinates.
-    line = spark.createDataFrame([("l1", [(-0.1, 51.4), (-0.1, 51.6)])],
+def test_points_near_a_bent_line(spark):
+    # Made-up river that runs east and turns north; points are placed by their offset from the bend.
+    lon, lat = -2.0, 53.0
+    step = 0.01  # about 670 m east, 1110 m north
+    line = spark.createDataFrame([("bend", [(lon - 5 * step, lat), (lon, lat), (lon, lat + 5 * step)])],
                                  "id string, geometry array<struct<lon:double,lat:double>>")
-    pts = spark.createDataFrame([("a", -0.1, 51.5), ("b", -1.5, 51.5), ("c", None, None)],
+    offsets = {"on the bend": (0, 0), "outside the bend": (0.5, -0.2), "past the end": (0, 5.6), "inside, far": (-2.5, 2.5)}
+    pts = spark.createDataFrame([(k, lon + x * step, lat + y * step) for k, (x, y) in offsets.items()] + [("nowhere", None, 53.0)],
                                 "id string, lon double, lat double")
-    near = spatial.points_near_lines(spatial.project_points(pts, "lon", "lat"), "id", spatial.line_segments(line), 100.0)
-    assert [r["id"] for r in near.collect()] == ["a"]
+    near = spatial.points_near_lines(spatial.project_points(pts, "lon", "lat"), "id", spatial.line_segments(line), 500.0)
+    assert {r["id"] for r in near.collect()} == {"on the bend", "outside the bend"}
 
 
 def _inside(px, py, shape):

@@ -62,3 +62,22 @@ def test_registered_stream_job_reads_the_table(spark, root):
     got = streams.continuous_readings_ingest(spark, base)
     want = hydrology.readings_partial_upsert(spark, base)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_survives_batches_without_usable_rows(spark, root):
+    # Made-up batches: one of unknown measures, one before the loading window, then the table itself.
+    base = os.path.join(root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = read_table(spark, base, "hydro_readings")
+    some = raw.limit(5)
+    parts = [some.withColumn("measure_id", F.lit("unknown")), some.withColumn("date_time", F.lit("1999-01-01").cast("timestamp_ntz")), raw]
+    measures, rows = tables.current_measures(spark, base), tables.station_rows(spark, base)
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{folder}/landing/{i}")
+        readings.start_readings_ingest(spark, f"{folder}/landing/*", measures, rows, f"{folder}/table", f"{folder}/ck",
+                                       envelope_path=f"{folder}/env").awaitTermination()
+        if i < 2:
+            assert readings.readings_view(spark, f"{folder}/table").count() == 0
+            assert readings.envelope_view(spark, f"{folder}/env").count() == 0
+    got, want = readings.readings_view(spark, f"{folder}/table"), tables.readings(spark, base)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
