@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -100,14 +101,17 @@ def repeated_starts(snippets: list[tuple[int, bytes, bytes]], width: int) -> lis
     """Per snippet the starts of its strings that another with a smaller id has.
 
     A snippet is its document's id, the bytes before the anchor and those
-    behind it. The anchor is one symbol, as all of them share it.
+    behind it. The anchor is one symbol, with whatever all have behind it.
     """
+    found: list[list[int]] = [[] for _ in snippets]
+    if len({doc for doc, _, _ in snippets}) < 2:
+        return found
+    common = len(commonprefix([behind for _, _, behind in snippets]))
     text: list[int] = []
     owners: list[tuple[int, int]] = []
     for k, (_, before, behind) in enumerate(snippets):
-        text += [b + 2 for b in before] + [1] + [b + 2 for b in behind] + [0]
-        owners += [(k, i) for i in range(len(before) + 1)] + [(-1, 0)] * (len(behind) + 1)
-    found: list[list[int]] = [[] for _ in snippets]
+        text += [b + 2 for b in before] + [1] + [b + 2 for b in behind[common:]] + [0]
+        owners += [(k, i) for i in range(len(before) + 1)] + [(-1, 0)] * (len(behind) - common + 1)
     last, run = None, []
 
     def close() -> None:
@@ -121,7 +125,8 @@ def repeated_starts(snippets: list[tuple[int, bytes, bytes]], width: int) -> lis
         k, i = owners[p]
         if k < 0 or len(snippets[k][1]) - i + GRAM + len(snippets[k][2]) < width:
             continue
-        content = text[p:p + width - GRAM + 1]
+        before = len(snippets[k][1]) - i
+        content = text[p:p + before + 1 + max(0, width - GRAM - before - common)]
         if content != last:
             close()
             last, run = content, []
