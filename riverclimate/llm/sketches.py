@@ -170,7 +170,9 @@ def edited_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column:
     opening = opening.groupBy(F.col("before_id").alias("doc_id")).agg(F.max("next").alias("next"))
     edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half),
                       F.coalesce(F.substring("next.start", F.lit(1), half), F.lit("")))
-    rows = texts.join(opening, "doc_id", "left").select(
+    # Every id has a follower, so this is an inner join like the one above, and both read one shuffle of the texts.
+    alone = texts.where("doc_id is null").withColumn("next", F.lit(None).cast(opening.schema["next"].dataType))
+    rows = texts.join(opening, "doc_id").unionByName(alone).select(
         "doc_id", "text", edited.alias("edited_text"), paragraph_digests(F.col("text")).alias("own"),
         F.coalesce("next.digests", F.array().cast("array<bigint>")).alias("following"))
     rows = rows.withColumn("changed", paragraph_digests(F.col("edited_text")))
