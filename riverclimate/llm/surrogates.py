@@ -17,14 +17,22 @@ from riverclimate.llm.tables import free_name, stored
 TITLES = {"f": ["Mrs", "Miss", "Frau", "Madame", "Mme", "Señora", "Signora", "госпожа", "г-жа"],
           "m": ["Mr", "Herr", "Monsieur", "Señor", "Signor", "господин", "г-н"]}
 _NAME = r"[^\W\d_a-zà-ÿа-яё][^\W\d_]+"
+_ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
+_SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
+#: The usual layouts of card numbers, which end where the card's digits do, whatever number stands behind them.
+_CARD = r"(?<![\w.])(?:62\d\d(?:[ -]\d{4}){3}[ -]\d{3}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\w)"
+#: Digits behind the country code, for countries where all numbers have as many. Elsewhere a short number behind a phone number joins it.
+LENGTHS = {8: "45|47|65", 9: "27|31|33|34|41|48|61|351|380|420", 10: "1|7|44|52|90|91|92", 11: "86"}
+_FIXED = "|".join(rf"(?:{codes})(?:[ .-]?\(?0\)?)?(?:[ .()-]{{0,2}}\d){{{n}}}" for n, codes in LENGTHS.items())
+_GROUPS = rf"\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:[ .-]?(?!{_ADDRESS}|{_SOCIAL}|{_CARD}(?![ -]\d{{4}}))\d{{2,4}}){{2,4}}"
 #: In order of preference where two could start at one place. The group holds what is replaced.
 PATTERNS = {
     "email": r"([\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})",
     "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)([0-9A-Za-z+/_-]{12,})",
-    "address": r"(?<![\d.])((?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\d)",
-    "phone": r"(?<![\w+])(\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4})(?!\d)",
-    "account": r"(?<![\w.])(\d(?:[ -]?\d){12,18})(?!\w)",
-    "social": r"(?<![\w-])(\d{3}-\d{2}-\d{4})(?![\w-])",
+    "address": rf"({_ADDRESS})",
+    "phone": rf"(?<![\w+])(\+(?:{_FIXED}|{_GROUPS})(?!\d))",
+    "account": rf"({_CARD}|(?<![\w.])\d(?:[ -]?(?!{_ADDRESS})\d){{12,18}}(?!\w))",
+    "social": rf"({_SOCIAL})",
     "person": rf"\b(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? ({_NAME}(?: {_NAME})?)",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))

@@ -187,6 +187,24 @@ def test_surrogates_are_consistent_and_distinct(spark, empty):
     assert len(set(hosts)) == 400 and not set(hosts) & {t for _, t in rows}
 
 
+@pytest.mark.parametrize("parts", [
+    # Made-up personal data.
+    ["+1 (826) 555-4081", "190.137.223.204"], ["+1 (826) 555-4081", "4111 1111 1111 1111"], ["+49 30 555 0199", "10.0.0.7"],
+    ["+49 30 555 0199", "4111 1111 1111 1111"], ["+49 30 555 0199", "078-05-1120"], ["4111 1111 1111 1111", "10.0.0.7"],
+    ["4111111111111111", "190.137.223.204"], ["4111-1111-1111-1111", "+1 826 555 4081"], ["+33 6 12 34 56 78", "+33 6 12 34 56 79"],
+])
+def test_entities_side_by_side_stay_apart(parts):
+    text = " ".join(parts)
+    assert [text[start:end] for start, end, _, _ in surrogates.entities(text)] == parts
+
+
+def test_short_numbers_behind_entities_stay():
+    # Made-up personal data.
+    for value in ("+1 (826) 555-4081", "+44 (0)20 7946 0958", "4111 1111 1111 1111", "4111111111111111", "10.0.0.7"):
+        text = f"{value} 12 times"
+        assert [text[start:end] for start, end, _, _ in surrogates.entities(text)] == [value]
+
+
 def test_quality_on_held_out_labels(spark, empty):
     # Made-up pages: good ones are prose, bad ones are full of marks.
     rng = random.Random(2)
