@@ -36,8 +36,8 @@ PATTERNS = {
     "person": rf"\b(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? ({_NAME}(?: {_NAME})?)",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-#: Texts without any of these hold none of the above and are left out of all steps.
-HINT = "@|[0-9]{3}|[0-9][.][0-9]+[.][0-9]+[.]|(?i:token|secret|passw|key)|" + "|".join(t for g in TITLES.values() for t in g)
+#: Texts without any of these hold none of the above and are left out of all steps. All numbers above have four digits this close.
+HINT = r"@|\p{Nd}(?:\P{Nd}{0,2}\p{Nd}){3}|(?iu:token|secret|passw|key)|" + "|".join(t for g in TITLES.values() for t in g)
 NUMBERS = ("phone", "account", "social")
 SYLLABLES = {"latin": ("bdfgklmnprstv", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
 FOUND = "array<struct<kind:string,value:string>>"

@@ -205,6 +205,15 @@ def test_short_numbers_behind_entities_stay():
         assert [text[start:end] for start, end, _, _ in surrogates.entities(text)] == [value]
 
 
+def test_each_kind_is_found_alone_in_a_text(spark):
+    # Made-up personal data.
+    values = ["a@b.test", "ToKen: abcdefghijkl", "PASSWD=abcdefghijkl", "1.2.3.4", "+33 6 12 34 56 78", "+33.6.12.34.56.78", "+1 (82) 65 55 40 81",
+              "41 11 11 11 11 11 11 11", "4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1", "078-05-1120", "Mr Lee", "г-жа Иванова"]
+    df = spark.createDataFrame(list(enumerate(values)), "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in surrogates.with_surrogates(df, "key").collect()}
+    assert [v for i, v in enumerate(values) if out[i] == v] == []
+
+
 def test_quality_on_held_out_labels(spark, empty):
     # Made-up pages: good ones are prose, bad ones are full of marks.
     rng = random.Random(2)
