@@ -208,10 +208,22 @@ def test_short_numbers_behind_entities_stay():
 def test_each_kind_is_found_alone_in_a_text(spark):
     # Made-up personal data.
     values = ["a@b.test", "ToKen: abcdefghijkl", "PASSWD=abcdefghijkl", "1.2.3.4", "+33 6 12 34 56 78", "+33.6.12.34.56.78", "+1 (82) 65 55 40 81",
-              "41 11 11 11 11 11 11 11", "4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1", "078-05-1120", "Mr Lee", "г-жа Иванова"]
+              "41 11 11 11 11 11 11 11", "4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1", "078-05-1120", "Mr Lee", "г-жа Иванова",
+              "(415) 555-0132", "415-555-0132", "1-800-555-0199", "020 7946 0958", "(020) 7946 0958", "01632 960001", "06 12 34 56 78", "0612345678",
+              "030/1234567", "8 (912) 345-67-89", "(11) 98765-4321", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32",
+              "Ms Lee", "Dr. Lee", "Herr Dr. Lee", "Prof. J. O'Neil"]
     df = spark.createDataFrame(list(enumerate(values)), "doc_id long, text string")
     out = {r["doc_id"]: r["text"] for r in surrogates.with_surrogates(df, "key").collect()}
     assert [v for i, v in enumerate(values) if out[i] == v] == []
+    assert "Lee" not in out[values.index("Herr Dr. Lee")]
+    iban = out[values.index("DE89370400440532013000")]
+    assert iban[:2] == "DE" and len(iban) == 22 and surrogates._remainder(iban) == 1
+
+
+def test_other_numbers_are_no_entities():
+    for text in ("01.02.2024 12:30", "2024-01-02 03:04:05", "from 1 200 300 to 2 500 000", "pages 100-200 and 300-4000", "0.123456789", "version 4.0.1",
+                 "12.5 13.5 14.5", "AB12 CDEF", "NO12 PEOPLE"):
+        assert list(surrogates.entities(text)) == []
 
 
 def test_quality_on_held_out_labels(spark, empty):
