@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riverclimate.io import read_table
 from riverclimate.llm import jobs, packing, passages, quality, simhash
+from riverclimate.llm.tables import free_name, stored
 from riverclimate.session import checkpoint_dir
 
 
@@ -25,10 +26,17 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near duplicates: one with the smallest id, or without an id if none has any.
+
+    Rows count as documents of their own, whether they repeat an id or have none.
+    """
+    row, order = free_name(docs, "row"), free_name(docs, "row_order")
+    # Stored, as a second scan could number the rows in another way.
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()))
+    ranked = rows.withColumn(order, F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", F.col(row).alias("row")))
+    groups = simhash.near_duplicate_groups(ranked, id_column=order)
+    kept = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

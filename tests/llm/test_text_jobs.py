@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riverclimate.llm import packing, passages, pieces, quality, sharding, simhash, sketches, surrogates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, KEPT string"
@@ -144,6 +145,15 @@ def test_near_duplicate_groups_equal_brute_force(spark, docs, empty):
     assert len(rows) == docs.count() and len(blank) == 1
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    one, two, three, four = ("the first text of all", "some other words stand here", "nobody has written this before", "a last line without an id")
+    rows = [(7, one), (7, one), (9, one), (None, one), (None, two), (None, three), (None, three), (7, four), (3, None), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "")
+    assert kept.columns == df.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, one), (None, two), (None, three), (7, four), (3, None)], key=str)
+
+
 def test_sketches_recover_the_differing_paragraphs(spark):
     rng = random.Random(9)
     sets = [(rng.sample(range(1000), n), rng.sample(range(1000), m)) for n, m in [(0, 0), (0, 1), (3, 3), (30, 20), (200, 5), (300, 300)]]
