@@ -225,7 +225,8 @@ def _settled(places: DataFrame) -> DataFrame:
                 held.append(batch)
                 continue
             rest = anchor == anchor[-1]
-            yield settle(pd.concat([*held, batch[~rest]], ignore_index=True))
+            if held or not rest.all():
+                yield settle(pd.concat([*held, batch[~rest]], ignore_index=True))
             held = [batch[rest]]
         if held:
             yield settle(pd.concat(held, ignore_index=True))

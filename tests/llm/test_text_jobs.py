@@ -102,26 +102,37 @@ def test_suffix_array_sorts_all_suffixes():
         assert passages.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_passages_equal_brute_force(docs, empty):
-    assert passages.without_repeats(empty).count() == 0
+def check_passages(docs, width=50):
+    """Compare with the definition, string by string."""
     rows = docs.where("doc_id is not null").collect()
     first = {}
     for r in sorted(rows, key=lambda r: r["doc_id"]):
         raw = (r["text"] or "").encode()
-        for i in range(len(raw) - 49):
-            first.setdefault(raw[i:i + 50], r["doc_id"])
-    got = {r["doc_id"]: r for r in passages.without_repeats(docs).collect()}
+        for i in range(len(raw) - width + 1):
+            first.setdefault(raw[i:i + width], r["doc_id"])
+    got = {r["doc_id"]: r for r in passages.without_repeats(docs, width).collect()}
     for r in rows:
         raw = (r["text"] or "").encode()
         gone = bytearray(len(raw))
-        for i in range(len(raw) - 49):
-            if first[raw[i:i + 50]] < r["doc_id"]:
-                gone[i:i + 50] = b"\1" * 50
+        for i in range(len(raw) - width + 1):
+            if first[raw[i:i + width]] < r["doc_id"]:
+                gone[i:i + width] = b"\1" * width
         mine = got[r["doc_id"]]
         assert bytes(mine["kept"]) == bytes(b for b, g in zip(raw, gone) if not g)
         assert (mine["n_removed"], mine["n_spans"]) == (sum(gone), len(re.findall(b"\1+", bytes(gone))))
 
 
+def test_repeated_passages_equal_brute_force(docs, empty):
+    assert passages.without_repeats(empty).count() == 0
+    check_passages(docs)
+
+
+@pytest.mark.parametrize("copies", [1, 10_500])
+def test_passages_of_a_single_anchor(spark, copies):
+    text = "The one text here has fifty bytes, not one more..."
+    check_passages(spark.range(copies).select(F.col("id").alias("doc_id"), F.lit(text).alias("text")))
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, docs, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
     rng = random.Random(1)
