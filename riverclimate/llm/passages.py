@@ -7,6 +7,8 @@ the string's content alone, so equal strings meet wherever they stand.
 Neighbouring strings mostly share their anchor and travel as one snippet.
 Snippets that are equal as a whole are settled by their hashes. Those that
 agree in part, at the ends of repeated passages, are sorted by a suffix array.
+An anchor with too many different snippets for one task has its strings
+grouped by Spark instead.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ PART, POSITION_BITS = 1 << 20, 24
 #: A snippet's place packs a tag of the text, the start there, the anchor's distance from it and the number of strings.
 TAG_BITS, RUN_BITS = 24, 6
 PLACE = "doc_id bigint, place bigint"
+#: Snippets of one anchor that a suffix array takes; those of larger groups get this in place of their anchor, which is never negative.
+GROUP, SPLIT = 20_000, -1
 
 
 def suffix_array(text: list[int]) -> list[int]:
@@ -203,31 +207,48 @@ def _places(docs: DataFrame, width: int) -> DataFrame:
 
 def _settled(places: DataFrame) -> DataFrame:
     """Snippets that a smaller id has as a whole (``anchor`` NULL), and those that may agree with others in part."""
+    def frame(rows: pd.DataFrame, anchor: np.ndarray | None) -> pd.DataFrame:
+        anchors = pd.array([None] * len(rows) if anchor is None else anchor, "Int64")
+        return pd.DataFrame({"anchor": anchors, "doc_id": rows["doc_id"].to_numpy(), "place": rows["place"].to_numpy()})
+
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        anchor, content, sides, doc = (rows[c].to_numpy() for c in ("anchor", "content", "sides", "doc_id"))
+        """Of all snippets of some anchors, those that share a side with a different one."""
+        anchor, content, sides = (rows[c].to_numpy() for c in ("anchor", "content", "sides"))
         new = np.append(True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1]))
-        first = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
-        repeated = doc > doc[first]
         partly = np.zeros(len(rows), bool)
         for side in (sides >> 31, sides & (1 << 31) - 1):
             key = _mixed(_mixed(anchor.view(np.uint64)) ^ side.view(np.uint64))
             values, count = np.unique(key[new], return_counts=True)
             partly |= (side != 0) & np.isin(key, values[count > 1])
-        out = pd.DataFrame({"anchor": pd.array(anchor, "Int64"), "doc_id": doc, "place": rows["place"].to_numpy()})
-        out["anchor"] = out["anchor"].mask(repeated)
-        return out[repeated | partly]
+        _, group, count = np.unique(anchor[partly], return_inverse=True, return_counts=True)
+        return frame(rows[partly], np.where(count[group] > GROUP, SPLIT, anchor[partly]))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+        """Holds the snippets of an anchor until the next begins, without repeated ones and only up to ``GROUP`` and a batch."""
+        last, split, held = None, None, []
         for batch in batches:
-            anchor = batch["anchor"].to_numpy()
-            if held and anchor[-1] == held[0]["anchor"].iloc[0]:
-                held.append(batch)
+            if batch.empty:
+                continue
+            anchor, content, doc = (batch[c].to_numpy() for c in ("anchor", "content", "doc_id"))
+            new = np.append((anchor[0], content[0]) != (last and last[:2]), (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1]))
+            first = np.maximum.accumulate(np.where(new, np.arange(len(batch)), -1))
+            least = np.where(first < 0, last[2] if last else 0, doc[first])
+            last = anchor[-1], content[-1], least[-1]
+            yield frame(batch[doc > least], None)
+            large = anchor == split if split is not None else np.zeros(len(batch), bool)
+            yield frame(batch[(doc == least) & large], np.full(((doc == least) & large).sum(), SPLIT))
+            rows = batch[(doc == least) & ~large]
+            if rows.empty:
                 continue
-            rest = anchor == anchor[-1]
-            if held or not rest.all():
-                yield settle(pd.concat([*held, batch[~rest]], ignore_index=True))
-            held = [batch[rest]]
+            current = rows["anchor"].iloc[-1]
+            ends = rows["anchor"] != current
+            if held and held[0]["anchor"].iloc[0] != current or ends.any():
+                yield settle(pd.concat([*held, rows[ends]], ignore_index=True))
+                held = []
+            held.append(rows[~ends])
+            if sum(map(len, held)) > GROUP:
+                yield frame(pd.concat(held), np.full(sum(map(len, held)), SPLIT))
+                split, held = current, []
         if held:
             yield settle(pd.concat(held, ignore_index=True))
 
@@ -235,6 +256,16 @@ def _settled(places: DataFrame) -> DataFrame:
             .mapInPandas(run, f"anchor bigint, {PLACE}"))
 
 
+def _repeated_strings(edges: DataFrame, width: int) -> DataFrame:
+    """The same as :func:`_partly_repeated` for snippets of any number and anchors, each string compared as it is."""
+    mask = F.lit((1 << RUN_BITS) - 1)
+    strings = (edges.select("doc_id", "place", "snippet", F.explode(F.sequence(F.lit(0), F.col("place").bitwiseAND(mask).cast("int") - 1)).alias("i"))
+               .select("doc_id", F.shiftleft(F.shiftright("place", 2 * RUN_BITS) + F.col("i"), 2 * RUN_BITS).bitwiseOR(F.lit(1)).alias("place"),
+                       F.substring("snippet", F.col("i") + 1, F.lit(width)).alias("string")))
+    least = strings.groupBy("string").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    return strings.join(least, "string").where("doc_id > least").select("doc_id", "place")
+
+
 def _partly_repeated(edges: DataFrame, width: int) -> DataFrame:
     """Places of strings in snippets of one anchor, ``anchor, doc_id, place, snippet``, that a smaller id has too."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -294,7 +325,9 @@ def without_repeats(docs: DataFrame, width: int = 50, id_column: str = "doc_id",
     length = F.col("place").bitwiseAND(F.lit((1 << RUN_BITS) - 1)).cast("int") + width - 1
     edges = (texts.join(edges, ["doc_id", "tag"]).select("doc_id", "raw", F.explode("edges").alias("e")).select("doc_id", "raw", "e.*")
              .select("anchor", "doc_id", "place", F.substring("raw", start + 1, length).alias("snippet")).distinct())
-    partly = stored(_partly_repeated(edges, width))
+    partly = stored(_partly_repeated(edges.where(F.col("anchor") != SPLIT), width))
+    if not settled.where(F.col("anchor") == SPLIT).isEmpty():
+        partly = partly.unionByName(_repeated_strings(stored(edges.where(F.col("anchor") == SPLIT)), width))
     spans = (settled.where("anchor is null").select("doc_id", "place").unionByName(partly)
              .groupBy(F.col("doc_id").alias(names["span_id"]), tag_of.alias(names["span_tag"])).agg(F.collect_list("place").alias(names["span_places"])))
 

@@ -133,6 +133,20 @@ def test_passages_of_a_single_anchor(spark, copies):
     check_passages(spark.range(copies).select(F.col("id").alias("doc_id"), F.lit(text).alias("text")))
 
 
+def test_notice_with_changing_surroundings(spark, monkeypatch):
+    # Made-up notices: most differ near the middle, some in their ends only.
+    text = "The river is closed to boats near the old mill, says {}, and will open again when the water has gone down."
+    rows = [(i, f"{i % 7}{text.format(i * 7919 % 3001)}{i % 11}") for i in range(2500)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(passages, "GROUP", 1000)
+    sizes = []
+    whole = passages._partly_repeated
+    monkeypatch.setattr(passages, "_partly_repeated", lambda edges, width: sizes.append(
+        max((r["count"] for r in edges.groupBy("anchor").count().collect()), default=0)) or whole(edges, width))
+    check_passages(df)
+    assert max(sizes) <= passages.GROUP
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, docs, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
     rng = random.Random(1)
