@@ -94,7 +94,7 @@ def differing_digests(left: Column, right: Column, left_cells: Column, right_cel
 
     If the difference of the tables can't be peeled, the digests are dealt into
     as many parts as the squares of the counts suggest, so that about ``LOAD``
-    differ in each, and every part gets a table of its own, with twice as many
+    differ in each, but no more than all digests could need, and every part gets a table of its own, with twice as many
     cells each time that it fails. NULL if even the largest failed.
     """
     def attempt(cells: Column) -> Column:
@@ -110,7 +110,8 @@ def differing_digests(left: Column, right: Column, left_cells: Column, right_cel
                 attempt(subtracted(lookup_table(d["a"], size), lookup_table(d["b"], size))))))
 
     def retried(cells: Column) -> Column:
-        differ = F.aggregate(cells, F.lit(0), lambda a, c: a + c["n"] * c["n"]) / HASHES
+        squares = F.aggregate(cells, F.lit(0).cast("long"), lambda a, c: a + c["n"].cast("long") * c["n"])
+        differ = F.least(squares / HASHES, F.size(left) + F.size(right))
         dealt = _let(F.ceil(differ / LOAD).cast("int"), lambda parts: F.transform(
             F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1), lambda i: part(F.greatest(parts, F.lit(1)), i)))
         joined = _let(dealt, lambda found: F.struct(F.forall(found, lambda f: f["ok"]).alias("ok"),

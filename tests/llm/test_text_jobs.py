@@ -190,6 +190,16 @@ def test_sketches_recover_the_differing_paragraphs(spark):
         assert len(r["a"]) == len(sets[r["i"]][0]) and sorted(r["d"]) == sorted(set(r["a"]) ^ set(r["b"]))
 
 
+def test_parts_are_bounded_by_the_digests(spark):
+    # Made-up counts as a text of a million paragraphs would have them.
+    crowded = "transform(sequence(1L, 24L), i -> struct(50000 AS n, i AS key, i AS check))"
+    none = "transform(sequence(1, 24), i -> struct(0 AS n, 0L AS key, 0L AS check))"
+    df = spark.range(1).select(F.expr("transform(sequence(1L, 40L), i -> xxhash64(i))").alias("a"), F.expr("array()").cast("array<bigint>").alias("b"),
+                               F.expr(crowded).alias("x"), F.expr(none).alias("y"))
+    row = df.select("a", sketches.differing_digests(F.col("a"), F.col("b"), F.col("x"), F.col("y")).alias("found")).first()
+    assert sorted(row["found"]) == sorted(row["a"])
+
+
 def test_edited_versions(docs, empty):
     assert sketches.edited_fingerprints(empty).count() == 0
     rows = {r["doc_id"]: r for r in sketches.edited_fingerprints(docs).collect()}
