@@ -234,21 +234,24 @@ def _settled(places: DataFrame) -> DataFrame:
             first = np.maximum.accumulate(np.where(new, np.arange(len(batch)), -1))
             least = np.where(first < 0, last[2] if last else 0, doc[first])
             last = anchor[-1], content[-1], least[-1]
-            yield frame(batch[doc > least], None)
+            out = [frame(batch[doc > least], None)]
             large = anchor == split if split is not None else np.zeros(len(batch), bool)
-            yield frame(batch[(doc == least) & large], np.full(((doc == least) & large).sum(), SPLIT))
+            if large.any():
+                out.append(frame(batch[(doc == least) & large], np.full(((doc == least) & large).sum(), SPLIT)))
             rows = batch[(doc == least) & ~large]
             if rows.empty:
+                yield pd.concat(out)
                 continue
             current = rows["anchor"].iloc[-1]
             ends = rows["anchor"] != current
             if held and held[0]["anchor"].iloc[0] != current or ends.any():
-                yield settle(pd.concat([*held, rows[ends]], ignore_index=True))
+                out.append(settle(pd.concat([*held, rows[ends]], ignore_index=True)))
                 held = []
             held.append(rows[~ends])
             if sum(map(len, held)) > GROUP:
-                yield frame(pd.concat(held), np.full(sum(map(len, held)), SPLIT))
+                out.append(frame(pd.concat(held), np.full(sum(map(len, held)), SPLIT)))
                 split, held = current, []
+            yield pd.concat(out)
         if held:
             yield settle(pd.concat(held, ignore_index=True))
 
