@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverclimate.io import read_table
-from riverclimate.llm import packing, passages, pieces, quality, sharding, simhash, sketches, surrogates, vectors, warc
+from riverclimate.llm import manifest, packing, passages, pieces, prefixes, quality, secret_scan, sharding, simhash, sketches, surrogates, vectors, warc
 
 #: Setting that holds the secret key of surrogates; without it each run draws a new one.
 KEY_SETTING = "spark.riverclimate.surrogateKey"
@@ -95,3 +95,35 @@ def version_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     prints = sketches.edited_fingerprints(read_table(spark, base_dir, "documents"))
     return prints.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
                          "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every distinct opening of the conversations, and the words saved by reading shared openings once."""
+    trie = prefixes.prefix_trie(turns, conversations)
+    ended = prefixes.end_list_digests(trie.ends)
+    return trie.nodes.join(ended, "node", "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
+
+
+def document_leaf(n_chars: Column | None = None) -> Column:
+    """Digest of a document's row in the manifest, optionally with another ``n_chars``."""
+    return manifest.leaf_digest(*[F.col(c) for c in ("doc_id", "source", "lang")], F.col("n_chars") if n_chars is None else n_chars, F.col("text"))
+
+
+def verified_documents(leaves: DataFrame) -> DataFrame:
+    """Check the leaves found (``doc_id, lang, leaf, found_leaf``) against a manifest of the original ones, with a tree per language."""
+    proofs = manifest.row_proofs(leaves, "lang", "doc_id", "leaf", "found_leaf")
+    siblings = F.translate(F.array_join("proof", ""), manifest.OWN, "")
+    return proofs.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where all documents hold secrets, with a digest of those that follow a listed format."""
+    docs = read_table(spark, base_dir, "documents")
+    found = docs.select("doc_id", secret_scan.secret_spans(F.col("text"), tokenizer_file("byte_bpe_50k.tiktoken")).alias("found"))
+    of_kind = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = secret_scan.spans_text(F.filter("found", lambda s: s["kind"] != "random"))
+    return found.select("doc_id", *[of_kind(kind) for kind in ("assign", "access", "hex")],
+                        F.sha2(listed.cast("binary"), 256).alias("base_sha256"), secret_scan.spans_text(F.col("found")).alias("spans"))
