@@ -61,10 +61,9 @@ def training_shards(spark: SparkSession, base_dir: str, shards: int = 40) -> Dat
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as sentencepiece ids and decoded again, by count and digests."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = read_table(spark, base_dir, "documents").select("doc_id", pieces.piece_ids(F.col("text"), model).alias("ids"))
-    decoded = encoded.withColumn("decoded", pieces.pieces_text(F.col("ids"), model))
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    coded = read_table(spark, base_dir, "documents").select("doc_id", pieces.pieces_and_text(F.col("text"), model).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), F.sha2("coded.ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def unrepeated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

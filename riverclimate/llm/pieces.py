@@ -87,6 +87,18 @@ def piece_ids(text: Column, model_path: str) -> Column:
     return encode(text)
 
 
+def pieces_and_text(text: Column, model_path: str) -> Column:
+    """``ids`` as by :func:`piece_ids` and ``text``, decoded from them again, by one worker with one model."""
+    @F.pandas_udf("ids binary, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(model_path)
+        for batch in batches:
+            ids = encoder.encode(batch.tolist())
+            yield pd.DataFrame({"ids": ids, "text": [encoder.model.decode(np.frombuffer(b, "<u4").tolist()) for b in ids]}, dtype=object)
+
+    return both(text)
+
+
 def pieces_text(ids: Column, model_path: str) -> Column:
     """The text that the library decodes from ids stored by ``piece_ids``; NULL ids give NULL."""
     @F.pandas_udf("string")
