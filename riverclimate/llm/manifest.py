@@ -35,12 +35,13 @@ def leaf_digest(*fields: Column) -> Column:
 
 
 def _numbered(leaves: DataFrame) -> DataFrame:
-    """``place`` of each leaf in its group from 0, counted per range of the sorted leaves, so that no task holds a group."""
+    """``place`` of each leaf in its group from 0 and the ``size`` of the group, counted per range of the sorted leaves, so that no task holds a group."""
     rows = leaves.withColumn("row", F.monotonically_increasing_id())  # sets repeated leaves apart
     by = ["in_group", "by", "digest", "row"]
     ranged = stored(rows.repartitionByRange(*by).withColumn("part", F.spark_partition_id()))
     before = Window.partitionBy("in_group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranged.groupBy("in_group", "part").count().select("in_group", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    starts = ranged.groupBy("in_group", "part").count().select("in_group", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"),
+                                                               F.sum("count").over(Window.partitionBy("in_group")).alias("size"))
     inside = F.row_number().over(Window.partitionBy("in_group", "part").orderBy(*by[1:]))
     return (ranged.withColumn("inside", inside).join(starts, ["in_group", "part"])
             .withColumn("place", F.col("start") + F.col("inside") - 1).drop("start", "inside", "part", "row"))
@@ -89,15 +90,14 @@ def _butterfly(blocks: DataFrame, fanout: int) -> DataFrame:
 
 def _trees(leaves: DataFrame, fanout: int, levels: int) -> tuple[DataFrame, DataFrame]:
     """Leaves (``in_group, by, digest`` and more) with their block and place, and the result of the butterfly for each block."""
-    numbered = _numbered(leaves)
-    placed = stored(numbered.withColumn("block", F.expr(f"place div {fanout ** levels}L")))
-    counts = placed.groupBy("in_group").agg((F.max("block") + 1).alias("blocks"))
+    full = fanout ** levels
+    placed = stored(_numbered(leaves).withColumn("block", F.expr(f"place div {full}L")).withColumn("blocks", F.expr(f"(size - 1) div {full}L + 1")).drop("size"))
 
     def block_root(rows: pd.DataFrame) -> pd.DataFrame:
         tree = _levels(rows.sort_values("place")["digest"].tolist(), fanout, levels if rows["blocks"].iat[0] > 1 else None)
         return rows.head(1)[["in_group", "block", "blocks"]].assign(digest=tree[-1][0])
 
-    blocks = (placed.select("in_group", "block", "place", "digest").join(counts, "in_group").groupBy("in_group", "block")
+    blocks = (placed.select("in_group", "block", "blocks", "place", "digest").groupBy("in_group", "block")
               .applyInPandas(block_root, "in_group string, block bigint, blocks bigint, digest string"))
     return placed, _butterfly(stored(blocks), fanout)
 
