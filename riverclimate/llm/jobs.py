@@ -89,9 +89,9 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def version_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of every document and an edited version, and how alike it, that and the next document are."""
-    prints = sketches.edited_fingerprints(read_table(spark, base_dir, "documents"))
+def version_fingerprints(versions: DataFrame) -> DataFrame:
+    """Fingerprints of documents and edited versions, and how alike these and the next documents are."""
+    prints = sketches.edited_fingerprints(versions)
     return prints.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
                          "fingerprint", "edited_fingerprint", "near_edited", "near_next")
 

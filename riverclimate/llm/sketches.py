@@ -10,11 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverclimate.llm.tables import stored
-
 #: Lines are paragraphs; a longer one is cut at the first sentence end after so many characters.
 LONG_LINE = 240
 PARAGRAPH = rf"[^\n]{{{LONG_LINE},}}?(?:[.!?] |\n|$)|[^\n]+\n?"
@@ -133,50 +131,16 @@ def fingerprint_text(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda c: F.concat_ws(":", F.hex(c["n"]), F.hex(c["key"]), F.hex(c["check"]))), " ")
 
 
-def successors(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``doc_id, next_id`` for each distinct id in ascending order; the first follows the last.
+def edited_fingerprints(rows: DataFrame) -> DataFrame:
+    """Fingerprints of texts and of edited versions, with how alike versions are.
 
-    Ids are dealt into ranges and linked inside each; only the first id of
-    every range meets the others in one task.
-    """
-    ids = docs.select(F.col(id_column).alias("doc_id")).where(F.col("doc_id").isNotNull()).distinct()
-    ranged = stored(ids.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()))
-    firsts = ranged.groupBy("part").agg(F.min("doc_id").alias("first_id"))
-    least = F.min("first_id").over(Window.partitionBy())
-    following = F.lead("first_id").over(Window.orderBy("part"))
-    firsts = firsts.select("part", F.coalesce(following, least).alias("next_first"))
-    inside = F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id"))
-    return (ranged.withColumn("inside", inside).join(firsts, "part")
-            .select("doc_id", F.coalesce("inside", "next_first").alias("next_id")))
-
-
-def edited_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Fingerprints of every document and of an edited version, with how alike versions are.
-
-    The edit replaces the last half of the text (rounded down) by as many
-    characters from the start of the next document, or all it has. Returns
-    ``doc_id, text, edited_text, fingerprint, edited_fingerprint, near_edited,
-    near_next``. NULL text counts as empty. Of rows that repeat an id, each is
-    kept, and the largest text stands for the next document; rows without an
-    id are followed by nothing.
+    ``rows`` has ``doc_id, text, edited_text`` and ``following``, the paragraph
+    digests of another text. Returns ``doc_id, text, edited_text, fingerprint,
+    edited_fingerprint, near_edited, near_next``: likeness of the text to the
+    edited and to the other one. NULL texts and digests count as empty.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    order = successors(docs, id_column)
-    half = F.floor(F.char_length("text") / 2).cast("int")
-    wanted = texts.groupBy("doc_id").agg(F.max(half).alias("wanted")).join(order, "doc_id").select(
-        F.col("doc_id").alias("before_id"), F.col("next_id").alias("doc_id"), "wanted")
-    opening = (texts.join(wanted, "doc_id")
-               .select("before_id", F.struct(F.substring("text", F.lit(1), F.col("wanted")).alias("start"),
-                                             paragraph_digests(F.col("text")).alias("digests")).alias("next")))
-    opening = opening.groupBy(F.col("before_id").alias("doc_id")).agg(F.max("next").alias("next"))
-    edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half),
-                      F.coalesce(F.substring("next.start", F.lit(1), half), F.lit("")))
-    # Every id has a follower, so this is an inner join like the one above, and both read one shuffle of the texts.
-    alone = texts.where("doc_id is null").withColumn("next", F.lit(None).cast(opening.schema["next"].dataType))
-    rows = texts.join(opening, "doc_id").unionByName(alone).select(
-        "doc_id", "text", edited.alias("edited_text"), paragraph_digests(F.col("text")).alias("own"),
-        F.coalesce("next.digests", F.array().cast("array<bigint>")).alias("following"))
-    rows = rows.withColumn("changed", paragraph_digests(F.col("edited_text")))
+    rows = rows.select("doc_id", "text", "edited_text", paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited_text")).alias("changed"),
+                       F.coalesce("following", F.array().cast("array<bigint>")).alias("following"))
     size = F.lit(CELLS)
     for name in ("own", "changed", "following"):
         rows = rows.withColumn(f"{name}_cells", lookup_table(F.col(name), size))
