@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverclimate.llm.tables import stored, uniform, with_position
@@ -31,6 +32,7 @@ class WordEncoder:
     """Encodes texts word by word, for tokenizers that drop white space and merge inside words."""
 
     def __init__(self, tokenizer_path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
@@ -45,24 +47,28 @@ class WordEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
+    def _encoded(self, words: list[str], between: str, before: str = "") -> Iterator[tuple[list[str], np.ndarray]]:
+        """Words by the hundred, and the ids of each hundred joined."""
+        parts = [words[i:i + JOINED] for i in range(0, len(words), JOINED)]
+        coded = self.tokenizer.encode_batch_fast([before + between.join(part) for part in parts], add_special_tokens=False)
+        for part, ids in zip(parts, coded, strict=True):
+            yield part, np.array(ids.ids, "<u4")
+
     def segment(self, words: list[str]) -> list[bytes]:
         """Ids of words without white space; letters alone make one word end, others are set apart by a special id."""
         found, mark = {"": b""}, self.special[0]
         stop = self.tokenizer.token_to_id(mark)
         # Marks behind a word are a word of their own, so "word," needs no ids but those of its parts.
         parted = {w: m.groups() for w in words if (m := _MARKED.fullmatch(w)) and _letters(m[1])}
-        letters = sorted({*(stem for stem, _ in parted.values()), *filter(_letters, words)})
-        mixed = sorted({*(marks for _, marks in parted.values()), *(w for w in words if w and w not in parted and not _letters(w))})
-        for i in range(0, len(letters), JOINED):
-            part, ids = letters[i:i + JOINED], self._ids(" ".join(letters[i:i + JOINED]))
+        letters = list({*(stem for stem, _ in parted.values()), *filter(_letters, words)})
+        mixed = list({*(marks for _, marks in parted.values()), *(w for w in words if w and w not in parted and not _letters(w))})
+        for part, ids in self._encoded(letters, " "):
             starts = [0, *(np.flatnonzero(self.closes[ids]) + 1).tolist()][:-1]
             if len(starts) == len(part):
                 found.update(zip(part, cut_packed(ids.tobytes(), starts), strict=True))
             else:  # a letter this tokenizer takes for something else
                 mixed += part
-        for i in range(0, len(mixed), JOINED):
-            part = mixed[i:i + JOINED]
-            ids = self._ids(mark + mark.join(part))
+        for part, ids in self._encoded(mixed, mark, mark):
             cut = cut_packed(ids.tobytes(), np.flatnonzero(ids == stop).tolist())
             found.update(zip(part, (c[4:] for c in cut), strict=True))
         return [found[parted[w][0]] + found[parted[w][1]] if w in parted else found[w] for w in words]
@@ -83,18 +89,6 @@ def _encoder(tokenizer_path: str) -> WordEncoder:
     return WordEncoder(tokenizer_path)
 
 
-def word_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """Ids of the whole text and ``end_id``, as little-endian unsigned 32-bit integers."""
-    end = np.uint32(end_id).tobytes()
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([ids + end for ids in _encoder(tokenizer_path).encode(batch.tolist())], dtype=object)
-
-    return encode(text)
-
-
 def cut_lengths(tokens: int, capacity: int) -> list[int]:
     """Lengths of the pieces of a document, so that equal numbers of them fill a sequence.
 
@@ -114,13 +108,16 @@ def cut_lengths(tokens: int, capacity: int) -> list[int]:
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 2,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Pieces of every document: ``doc_id, start, length, doc_tokens, ids``; each id lies in one piece."""
-    @F.pandas_udf("array<int>")
-    def lengths(tokens: pd.Series) -> pd.Series:
-        return pd.Series([cut_lengths(n, capacity) for n in tokens], dtype=object)
+    end = np.uint32(end_id).tobytes()
+
+    @F.pandas_udf("ids binary, lengths array<int>")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = [x + end for x in _encoder(tokenizer_path).encode(batch.tolist())]
+            yield pd.DataFrame({"ids": ids, "lengths": [cut_lengths(len(x) // 4, capacity) for x in ids]}, dtype=object)
 
-    encoded = docs.select(F.col(id_column).alias("doc_id"), word_ids(F.col(text_column), tokenizer_path, end_id).alias("all_ids"))
-    sized = encoded.withColumn("doc_tokens", F.octet_length("all_ids").cast("long") / 4)
-    sized = sized.withColumn("doc_tokens", F.col("doc_tokens").cast("long")).withColumn("lengths", lengths("doc_tokens"))
+    encoded = docs.select(F.col(id_column).alias("doc_id"), encode(F.col(text_column)).alias("coded"))
+    sized = encoded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("doc_tokens"), F.col("coded.ids").alias("all_ids"), "coded.lengths")
     cuts = F.transform("lengths", lambda n, i: F.struct(
         F.aggregate(F.slice("lengths", F.lit(1), i), F.lit(0), lambda a, b: a + b).alias("start"), n.alias("length")))
     return (sized.select("doc_id", "doc_tokens", "all_ids", F.explode(cuts).alias("cut"))

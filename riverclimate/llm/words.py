@@ -23,7 +23,7 @@ class WordTable:
     def join(self, texts: list[list[str]]) -> list[bytes]:
         """Packed ids of each text, given as its words in order."""
         full = len(self.ids) > TABLE_WORDS
-        new = sorted(set().union(*texts).difference(self.ids))
+        new = list(set().union(*texts).difference(self.ids))
         self.ids.update(zip(new, self.segment(new), strict=True))
         joined = [b"".join(map(self.ids.__getitem__, words)) for words in texts]
         if full:
