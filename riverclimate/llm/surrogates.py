@@ -3,8 +3,8 @@
 Found are mail addresses, secrets behind a word that announces them, IPv4
 addresses, phone numbers with a country code or in a national layout that only
 phone numbers have, card and account numbers of 13 to 19 digits, IBANs, US
-social security numbers, and names behind a title. Not found are names without
-a title, initials, postal and IPv6 addresses, shorter account numbers, other
+social security numbers, and names behind a title, with all other mentions of
+these names in the same text. Not found are names that never have a title there, initials, postal and IPv6 addresses, shorter account numbers, other
 identity numbers, and national phone numbers that look like any other number,
 such as 912 345 678.
 """
@@ -69,17 +69,41 @@ HINT = (rf"(?=[\p{{Nd}}{''.join(sorted({t[0] for g in TITLES.values() for t in g
         rf"(?:{'|'.join(t for g in TITLES.values() for t in g)})[. ])")
 SECRET_HINT = "(?iu:token|secret|passw|key)"
 NUMBERS = ("phone", "account", "social")
+#: Digits of a phone number that are replaced. What stands before them differs between its national and international form.
+PHONE_DIGITS = 9
 SYLLABLES = {"latin": ("bdfgklmnprstv", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
 FOUND = "array<struct<kind:string,value:string>>"
 
 
-def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and canonical value of each entity.
+def entities(text: str) -> list[tuple[int, int, str, str]]:
+    """Start, end, kind and canonical value of each entity, in order.
 
-    Spellings of one thing share a value: numbers are their digits, all but
-    secrets ignore case. Each word of a name is an entity, the last one a
-    surname, so that "Mr Al Bo" and "Mr Bo" keep the same surname.
+    Spellings of one thing share a value: numbers are their digits, phone
+    numbers their last ones, and all but secrets ignore case. Each word of a
+    name is an entity, the last one a surname, so that "Mr Al Bo" and "Mr Bo"
+    keep the same surname. A word that is part of a name once counts as that
+    name wherever it stands in the text with a capital letter.
     """
+    found = list(_titled_entities(text))
+    names: dict[str, tuple[str, str]] = {}
+    for start, end, kind, value in found:
+        if kind.startswith(("given", "surname")):
+            word = text[start:end]
+            for form in (word, word.upper(), word.capitalize()):
+                names.setdefault(form, (kind, value))
+    if not names:
+        return found
+    mentions = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?!\w)")
+    merged, at = [], 0
+    for entity in [*found, (len(text), len(text), "", "")]:
+        merged += [(*m.span(), *names[m[0]]) for m in mentions.finditer(text, at, entity[0])]
+        merged.append(entity)
+        at = entity[1]
+    return merged[:-1]
+
+
+def _titled_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """The entities that their own form or a title shows."""
     for m in _ANY.finditer(text):
         kind = m.lastgroup
         start, end = m.span(m.re.groupindex[kind] + 1)
@@ -93,7 +117,8 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
                 part = "surname" if i == len(words) - 1 else f"given-{gender}"
                 yield start + w.start(), start + w.end(), f"{part}-{script}", w[0].lower()
         elif kind in NUMBERS:
-            yield start, end, kind, re.sub(r"\D", "", value)
+            digits = re.sub(r"\D", "", value)
+            yield start, end, kind, digits[-PHONE_DIGITS:] if kind == "phone" else digits
         elif kind == "iban":
             yield start, end, kind, value.replace(" ", "")
         else:
@@ -113,8 +138,8 @@ def _remainder(iban: str) -> int:
 def surrogate(kind: str, value: str, key: bytes, attempt: int) -> str:
     """A stand-in that depends on the key, the value and the attempt alone, with the value's format.
 
-    Digits stay digits and letters letters; phone numbers keep the country's
-    first digit, mail addresses the top-level domain, IBANs the country,
+    Digits stay digits and letters letters; phone numbers keep the digits
+    before their last nine, mail addresses the top-level domain, IBANs the country,
     account numbers and IBANs the validity of their check digits; names keep
     script, gender and part.
     """
@@ -136,11 +161,11 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int) -> str:
         body = "".join(str(draw(10)) if c.isdigit() else chr(65 + draw(26)) for c in value[4:])
         check = 98 - _remainder(f"{value[:2]}00{body}")
         return f"{value[:2]}{check if _remainder(value) == 1 else check % 97 + 1:02}{body}"
-    keep = {"email": value.rfind("."), "phone": 0}.get(kind, len(value))
+    keep = value.rfind(".") if kind == "email" else len(value)
     letters = "abcdef" if re.fullmatch("[0-9a-f]+", value) else "abcdefghijklmnopqrstuvwxyz"
     out = []
     for i, c in enumerate(value):
-        if kind == "email" and i >= keep or kind == "phone" and i == 0 or not c.isalnum():
+        if i >= keep or not c.isalnum():
             out.append(c)
         elif c.isdigit():
             out.append(str(draw(10)))
@@ -156,7 +181,8 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int) -> str:
 def rendered(kind: str, found: str, stand_in: str) -> str:
     """The surrogate in the layout and case of the words found."""
     if kind in NUMBERS:
-        digits = iter(stand_in)
+        kept = re.sub(r"\D", "", found)[:-len(stand_in)]
+        digits = iter(kept + stand_in)
         return re.sub(r"\d", lambda _: next(digits), found)
     if kind == "iban":
         characters = iter(stand_in)
