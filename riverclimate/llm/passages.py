@@ -13,6 +13,7 @@ grouped by Spark instead.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from itertools import groupby
 from os.path import commonprefix
@@ -47,13 +48,14 @@ def suffix_array(text: list[int]) -> list[int]:
     """
     n = len(text)
     order = sorted(range(n), key=text.__getitem__)
-    at, group, end = [0] * n, [0] * n, [0] * (n + 1)
+    # Packed integers, as lists of them would take eight times the memory.
+    at, group, end = (array("i", bytes(4 * (n + 1))) for _ in range(3))
     first = 0
     for k, i in enumerate(order):
         if text[i] != text[order[first]]:
             first = k
         at[i], group[i], end[first] = k, first, k + 1
-    previous = [-1] * n
+    previous = array("i", [-1]) * n
     top = n
     while top:
         low = group[order[top - 1]]
@@ -85,7 +87,7 @@ def suffix_array(text: list[int]) -> list[int]:
                 end[new] = new + size
                 for i in order[new:new + size]:
                     group[i] = new
-    result, free, placed = [0] * n, list(range(n)), [False] * n
+    result, free, placed = array("i", bytes(4 * n)), array("i", range(n)), bytearray(n)
     k, behind = -1, n
     while True:
         i = behind - 1
@@ -93,11 +95,11 @@ def suffix_array(text: list[int]) -> list[int]:
             g = group[i]
             result[free[g]] = i
             free[g] += 1
-            placed[i] = True
+            placed[i] = 1
             i = previous[i]
         k += 1
         if k == n:
-            return result
+            return result.tolist()
         behind = result[k]
 
 
@@ -112,10 +114,12 @@ def repeated_starts(snippets: list[tuple[int, bytes, bytes]], width: int) -> lis
         return found
     common = len(commonprefix([behind for _, _, behind in snippets]))
     text: list[int] = []
-    owners: list[tuple[int, int]] = []
+    owners, starts = array("i"), array("i")
     for k, (_, before, behind) in enumerate(snippets):
         text += [b + 2 for b in before] + [1] + [b + 2 for b in behind[common:]] + [0]
-        owners += [(k, i) for i in range(len(before) + 1)] + [(-1, 0)] * (len(behind) - common + 1)
+        rest = len(behind) - common + 1
+        owners.extend([k] * (len(before) + 1) + [-1] * rest)
+        starts.extend([*range(len(before) + 1), *[0] * rest])
     last, run = None, []
 
     def close() -> None:
@@ -126,7 +130,7 @@ def repeated_starts(snippets: list[tuple[int, bytes, bytes]], width: int) -> lis
                     found[k].append(i)
 
     for p in suffix_array(text):
-        k, i = owners[p]
+        k, i = owners[p], starts[p]
         if k < 0 or len(snippets[k][1]) - i + GRAM + len(snippets[k][2]) < width:
             continue
         before = len(snippets[k][1]) - i
@@ -280,9 +284,9 @@ def _partly_repeated(edges: DataFrame, width: int) -> DataFrame:
             cut = [(r.doc_id, r.snippet[:at], r.snippet[at + GRAM:]) for r, at in zip(group, distances, strict=True)]
             for r, starts in zip(group, repeated_starts(cut, width), strict=True):
                 out += [(r.doc_id, (r.place >> 2 * RUN_BITS) + i << 2 * RUN_BITS | 1) for i in starts]
-            if len(out) > 50_000:
-                yield pd.DataFrame(out, columns=["doc_id", "place"])
-                out = []
+                if len(out) > 50_000:
+                    yield pd.DataFrame(out, columns=["doc_id", "place"])
+                    out = []
         yield pd.DataFrame(out, columns=["doc_id", "place"]).astype("int64")
 
     return edges.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, PLACE)
@@ -310,14 +314,17 @@ def without_repeats(docs: DataFrame, width: int = 50, id_column: str = "doc_id",
     """``docs`` with ``kept``, its text's UTF-8 bytes without repeated passages, ``n_removed`` and ``n_spans``.
 
     Texts are compared as they are given, not as removals leave them. NULL
-    text counts as empty; texts shorter than ``width`` bytes lose nothing. With
+    text counts as empty; one of 128 MiB or more is an error. Texts shorter than ``width`` bytes lose nothing. With
     ``whole_characters``, ``kept`` is valid text again. Rows
     that share an id take nothing from each other, and rows without an id are
     neither compared nor changed. Columns named like the new ones are replaced.
     """
+    if not GRAM < width <= GRAM + (1 << RUN_BITS) - 2:
+        raise ValueError(f"passages of {width} bytes do not fit the packed places")
     docs = docs.drop("kept", "n_removed", "n_spans")
     names = {c: free_name(docs, c) for c in ("span_id", "span_tag", "span_places", "span_result")}
     raw = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
+    raw = F.when(F.octet_length(raw) < 1 << 63 - TAG_BITS - 2 * RUN_BITS, raw).otherwise(F.raise_error(F.lit("text too long")).cast("binary"))
     tag = F.pmod(F.xxhash64(raw), F.lit(1 << TAG_BITS))
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), tag.alias("tag"), raw.alias("raw")).where("doc_id is not null")
     settled = stored(_settled(_places(texts, width)))

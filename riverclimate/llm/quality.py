@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverclimate.llm.tables import free_name, stored, uniform
@@ -73,22 +73,27 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rounds: int = 2, confident:
     """Co-train on ``docs`` (``doc_id, text, lang, source, n_chars``) and ``labels`` (``doc_id, quality`` 0 or 1).
 
     At most about ``labelled_rows`` labelled documents are used, chosen by a
-    hash of their id; a fifth of them is held out. In each round either view's
+    hash of their id; a fifth of each class is held out. In each round either view's
     classifier labels all other documents of which it is ``confident``, and
     these count half in fitting the other view. The held-out labels then fit
     how the log odds of both views combine. Repeated labels of a document
-    count once, by their mean; NULL ones don't count. Returns None where the
-    labels hold one class alone.
+    count once, by their mean; NULL ones don't count. Fewer than two labelled
+    documents of a class are an error, as no model could be fitted and held
+    against anything. Returns None for a table without documents.
     """
     given = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.round(F.avg("quality")).alias("label"))
     share = min(1.0, labelled_rows / max(1, given.count()))
     given = given.where(uniform(3, F.col("doc_id")) < share)
     rows = docs.select("doc_id", _text_view(F.col("text")).alias("text_view"), _page_view().alias("page_view"))
-    rows = stored(rows.join(given, "doc_id", "left").withColumn("held", uniform(4, F.col("doc_id")) < 0.2))
-    known = rows.where("label is not null").withColumn("weight", F.lit(1.0))
-    train, held = known.where("not held"), known.where("held")
-    if any(part.select("label").distinct().count() < 2 for part in (train, held)):
-        return None
+    rows = stored(rows.join(given, "doc_id", "left"))
+    # The window sees the labelled rows alone, whose number is bounded.
+    place = F.row_number().over(Window.partitionBy("label").orderBy(uniform(4, F.col("doc_id")), "doc_id"))
+    known = stored(rows.where("label is not null").withColumn("weight", F.lit(1.0)).withColumn("held", place % 5 == 1))
+    train, held = known.where("not held").drop("held"), known.where("held")
+    if train.select("label").distinct().count() < 2:
+        if rows.isEmpty():
+            return None
+        raise ValueError("a quality model needs labels of at least two documents of each class")
     open_rows = rows.where("label is null")
     views = ("text_view", "page_view")
     models = {view: _fit(train, view) for view in views}
@@ -104,7 +109,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rounds: int = 2, confident:
 
 
 def with_quality(docs: DataFrame, model: QualityModel | None, name: str = "quality") -> DataFrame:
-    """``docs`` with the probability of good quality from both views; 1 without a model.
+    """``docs`` with the probability of good quality from both views; without a model, as for an empty table, 1.
 
     NULL and empty texts are scored like any other.
     """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_place(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a value of its own for each row, the same in every scan: its file and place there.
+
+    Only a table read from Parquet has one; any other is stored first.
+    """
+    try:
+        source = df.metadataColumn("_metadata")
+        return df.select("*", F.struct(source["file_path"].alias("file"), source["row_index"].alias("row")).alias(name))
+    except AnalysisException:
+        return with_row_place(stored(df), name)
+
+
 def free_name(df: DataFrame, stem: str) -> str:
     """``stem``, lengthened until no column of ``df`` has that name in any case."""
     taken = {c.lower() for c in df.columns}

@@ -62,11 +62,12 @@ def test_pieces_equal_the_library(docs, empty):
 
     path = tokenizer("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    coded = lambda df: df.select("text", pieces.piece_ids(F.col("text"), path).alias("ids")).withColumn("back", pieces.pieces_text(F.col("ids"), path))
+    coded = lambda df: (df.select("text", pieces.pieces_and_text(F.col("text"), path).alias("both"), pieces.piece_ids(F.col("text"), path).alias("ids"))
+                        .withColumn("back", pieces.pieces_text(F.col("ids"), path)))
     assert coded(empty).count() == 0
     for r in coded(docs).collect():
         ids = library.encode(r["text"] or "", add_bos=True, add_eos=True)
-        assert np.frombuffer(r["ids"], "<u4").tolist() == ids and r["back"] == library.decode(ids)
+        assert np.frombuffer(r["ids"], "<u4").tolist() == ids and r["back"] == library.decode(ids) and tuple(r["both"]) == (r["ids"], r["back"])
 
 
 def test_packing_keeps_every_token_once(docs, empty):
@@ -200,15 +201,17 @@ def test_parts_are_bounded_by_the_digests(spark):
     assert sorted(row["found"]) == sorted(row["a"])
 
 
-def test_edited_versions(docs, empty):
-    assert sketches.edited_fingerprints(empty).count() == 0
-    rows = {r["doc_id"]: r for r in sketches.edited_fingerprints(docs).collect()}
-    text = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
-    ids = sorted(text)
-    for i, after in zip(ids, ids[1:] + ids[:1]):
-        half = len(text[i]) // 2
-        assert rows[i]["edited_text"] == text[i][:len(text[i]) - half] + text[after][:half]
-        assert 0 <= rows[i]["near_next"] <= 1 and 0 <= rows[i]["near_edited"] <= 1
+def test_likeness_of_versions(spark):
+    # Made-up versions, some with repeated or blank paragraphs.
+    lines = [f"Paragraph {i} of the made-up text." for i in range(60)]
+    texts = [(lines[:n], lines[a:b]) for n, a, b in [(0, 0, 0), (0, 0, 1), (9, 0, 9), (9, 4, 12), (60, 0, 3), (60, 30, 60)]] + [([*lines[:3], " ", lines[0]], lines[:3])]
+    df = spark.createDataFrame([(i, "\n".join(x), "\n".join(y)) for i, (x, y) in enumerate(texts)], "doc_id int, text string, edited_text string")
+    rows = sketches.edited_fingerprints(df.withColumn("following", sketches.paragraph_digests(F.lit(lines[0])))).collect()
+    for r in rows:
+        own, edited = ({x for x in t if x.strip()} for t in texts[r["doc_id"]])
+        like = lambda x, y: 1.0 if not x and not y else 2 * len(x & y) / (len(x) + len(y))
+        assert r["near_edited"] == pytest.approx(like(own, edited)) and r["near_next"] == pytest.approx(like(own, {lines[0]}))
+        assert (r["fingerprint"] == r["edited_fingerprint"]) == (own == edited)
 
 
 def test_surrogates_are_consistent_and_distinct(spark, empty):
@@ -265,6 +268,18 @@ def test_each_kind_is_found_alone_in_a_text(spark):
     assert iban[:2] == "DE" and len(iban) == 22 and surrogates._remainder(iban) == 1
 
 
+def test_one_person_and_one_number_in_all_their_forms(spark):
+    # Made-up personal data.
+    texts = ["Mrs Ann Lee came. Later Ann Lee left in Lee's car; ANN LEE, Ann-Marie and the leeward side.", "Call +1 415 555 0132.", "Call (415) 555-0132 or 1-415-555-0132.",
+             "Ruf +49 30 555 0199 an.", "Ruf 030/5550199 an."]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [r["text"] for r in surrogates.with_surrogates(df, "key").orderBy("doc_id").collect()]
+    given, surname = re.match(r"Mrs (\w+) (\w+) came", out[0]).groups()
+    assert out[0] == f"Mrs {given} {surname} came. Later {given} {surname} left in {surname}'s car; {given.upper()} {surname.upper()}, {given}-Marie and the leeward side."
+    last = [re.findall(r"\d{9}(?!\d)", re.sub(r"(?<=\d)[ /()-]+(?=\d)", "", t)) for t in out[1:]]
+    assert len({*last[0], *last[1]}) == 1 and last[2] == last[3] and len(last[1]) == 2 and not {"155550132", "305550199"} & {*last[0], *last[2]}
+
+
 def test_other_numbers_are_no_entities():
     for text in ("01.02.2024 12:30", "2024-01-02 03:04:05", "from 1 200 300 to 2 500 000", "pages 100-200 and 300-4000", "0.123456789", "version 4.0.1",
                  "12.5 13.5 14.5", "AB12 CDEF", "NO12 PEOPLE"):
@@ -284,8 +299,12 @@ def test_quality_on_held_out_labels(spark, empty):
     assert len(scored) == 301
     unseen = [r for r in scored if r["doc_id"] < 300 and r["doc_id"] % 2 == 0]
     assert np.mean([(r["quality"] > 0.5) == (r["doc_id"] < 150) for r in unseen]) > 0.97
-    assert quality.fit_quality(df, labels.where("quality = 1")) is None
-    assert quality.with_quality(empty, None).count() == 0
+    for few in (labels.where("quality = 1"), labels.where("quality = 1 or doc_id = 151"), labels.limit(0)):
+        with pytest.raises(ValueError, match="each class"):
+            quality.fit_quality(df, few)
+    four = spark.createDataFrame([(1, 1), (3, 1), (151, 0), (153, 0)], "doc_id long, quality int")
+    assert quality.fit_quality(df, four) is not None
+    assert quality.fit_quality(empty, labels) is None and quality.with_quality(empty, None).count() == 0
 
 
 def test_fingerprint_of_short_texts():
@@ -295,3 +314,31 @@ def test_fingerprint_of_short_texts():
     assert simhash.text_fingerprint("One\ntwo", 3) == xxhash.xxh64_intdigest(b"one two", 42)
     both = [xxhash.xxh64_intdigest(w, 42) for w in (b"a b c", b"b c d")]
     assert simhash.text_fingerprint("A b C d", 3) == both[0] & both[1]
+
+
+def test_whole_pipeline_on_odd_rows(spark, tmp_path):
+    """Made-up documents with NULLs, repeats and columns named like those the stages use."""
+    tokenizer("word_bpe_49k.json")
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 8)))
+    texts = [" ".join(word() for _ in range(60)) + "." for _ in range(40)] + [" ".join(word() + "$$#" for _ in range(60)) for _ in range(40)]
+    rows = [(i, t, "en", "s", len(t), f"k{i}", 7.0) for i, t in enumerate(texts)]
+    rows += [rows[3], (None, None, None, None, None, None, None), (90, texts[0], "en", "s", None, "k90", 7.0)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, Kept string, quality_score double"
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(80)], "doc_id long, quality int")
+    for name, table in (("full", spark.createDataFrame(rows, schema)), ("none", spark.createDataFrame([], schema))):
+        base = str(tmp_path / name)
+        table.write.parquet(f"{base}/documents.parquet")
+        labels.write.parquet(f"{base}/labels.parquet")
+        docs = spark.read.parquet(f"{base}/documents.parquet")
+        for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+            after = stage(spark, docs, base)
+            assert after.columns == docs.columns
+            after.write.parquet(f"{base}/{number}")
+            docs = spark.read.parquet(f"{base}/{number}")
+        kept = {r["doc_id"]: r for r in docs.collect()}
+        assert all(r["quality_score"] in (7.0, None) and r["Kept"] in (f"k{i}", None) for i, r in kept.items())
+        packed = {r["doc_id"] for r in corpus_pipeline.run(spark, base).collect()}
+        assert packed == set(kept)
+        if name == "full":
+            assert len(set(range(40)) & set(kept)) > 36 and not set(range(40, 80)) & set(kept) and 90 not in kept
