@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from riverclimate.io import read_table
 from riverclimate.llm import jobs, packing, passages, quality, simhash
-from riverclimate.llm.tables import free_name, stored
+from riverclimate.llm.tables import free_name, with_row_place
 from riverclimate.session import checkpoint_dir
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that the co-trained classifiers score as poor."""
     model = quality.fit_quality(docs, read_table(spark, base_dir, "labels"))
-    score = "quality_score"
+    score = free_name(docs, "quality_score")
     return quality.with_quality(docs, model, score).where(F.col(score) >= jobs.LEAST_QUALITY).select(docs.columns)
 
 
@@ -30,20 +30,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     Rows count as documents of their own, whether they repeat an id or have none.
     """
-    row, order = free_name(docs, "row"), free_name(docs, "row_order")
-    # Stored, as a second scan could number the rows in another way.
-    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()))
-    ranked = rows.withColumn(order, F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", F.col(row).alias("row")))
-    groups = simhash.near_duplicate_groups(ranked, id_column=order)
+    row = free_name(docs, "row")
+    rows = with_row_place(docs, row)
+    ranked = rows.select("text", F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", F.col(row).alias("row")).alias("row_order"))
+    groups = simhash.near_duplicate_groups(ranked, id_column="row_order")
     kept = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(row))
     return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove passages that a document with a smaller id has; a character cut in two goes as a whole."""
-    kept = passages.without_repeats(docs, whole_characters=True)
+    # Other columns may have any name, those of the result included.
+    named = docs.toDF(*[c if c.lower() in ("doc_id", "text", "n_chars") else f"given_{i}" for i, c in enumerate(docs.columns)])
+    kept = passages.without_repeats(named, whole_characters=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
-    return kept.withColumn("text", text).withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars")).select(docs.columns)
+    kept = kept.withColumn("text", text).withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars"))
+    return kept.select(named.columns).toDF(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
