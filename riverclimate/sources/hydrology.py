@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riverclimate.functions.text import merge_names
 from riverclimate.operators.common import insert_if_absent, latest_by, split_valid
+from riverclimate.sources.pages import page_items, read_pages
 
 STATION_COLUMNS = ["id", "label", "river_name", "lat", "long", "nrfa_station_id", "location"]
 MEASURE_COLUMNS = ["id", "label", "parameter", "parameter_name", "period", "period_name",
@@ -27,12 +28,6 @@ MEASURE_COLUMNS = ["id", "label", "parameter", "parameter_name", "period", "peri
 # Landed JSON pages
 # --------------------------------------------------------------------------
 
-def _items(spark: SparkSession, paths: str | list[str], path: str = "$.items") -> DataFrame:
-    pages = spark.read.text(paths, wholetext=True)
-    doc = F.try_parse_json(F.col("value"))
-    return (pages.select(F.explode(F.try_variant_get(doc, path, "array<variant>")).alias("v")))
-
-
 def _get(v: Column, path: str, typ: str = "string") -> Column:
     return F.try_variant_get(v, path, typ)
 
@@ -58,10 +53,10 @@ def _names(v: Column, path: str) -> Column:
     return F.coalesce(arr, F.when(one.isNotNull(), F.array(one)), F.array().cast("array<string>"))
 
 
-def read_station_pages(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Station items of landed pages -> landing rows (names kept as variant lists)."""
+def station_items(items: DataFrame) -> DataFrame:
+    """Station items -> landing rows (names kept as variant lists)."""
     v = F.col("v")
-    return _items(spark, paths).select(
+    return items.select(
         _get(v, "$['@id']").alias("id"),
         _names(v, "$.label").alias("label"),
         _names(v, "$.riverName").alias("river_name"),
@@ -71,17 +66,17 @@ def read_station_pages(spark: SparkSession, paths: str | list[str]) -> DataFrame
         _ref_list(v, "$.status").alias("statuses"),
         _ref_list(v, "$.measures").alias("measure_ids"),
         _get(v, "$.nrfaStationID").alias("nrfa_station_id"),
+        "fetched_at",
     )
 
 
-def read_measure_pages(spark: SparkSession, paths: str | list[str], first_only: bool = False) -> DataFrame:
-    """Measure items of landed pages; ``first_only`` keeps the first item of each page."""
-    pages = spark.read.text(paths, wholetext=True)
-    doc = F.try_parse_json(F.col("value"))
-    if first_only:
-        items = pages.select(F.try_variant_get(doc, "$.items[0]", "variant").alias("v")).where("v is not null")
-    else:
-        items = pages.select(F.explode(F.try_variant_get(doc, "$.items", "array<variant>")).alias("v"))
+def read_station_pages(spark: SparkSession, paths: str | list[str], lines: bool = False) -> DataFrame:
+    """Landing rows of the stations in landed pages."""
+    return station_items(page_items(read_pages(spark, paths, lines)))
+
+
+def measure_items(items: DataFrame) -> DataFrame:
+    """Measure items -> landing rows."""
     v = F.col("v")
     return items.select(
         _get(v, "$['@id']").alias("id"),
@@ -93,20 +88,36 @@ def read_measure_pages(spark: SparkSession, paths: str | list[str], first_only:
         _get(v, "$.valueType").alias("value_type"),
         _get(v, "$.unitName").alias("unit_name"),
         _ref(F.try_variant_get(v, "$.station", "variant")).alias("station_id"),
+        "fetched_at",
     )
 
 
-def read_reading_pages(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Reading items of landed pages -> (measure_id, date_time, value, quality)."""
+def read_measure_pages(spark: SparkSession, paths: str | list[str], first_only: bool = False, lines: bool = False) -> DataFrame:
+    """Landing rows of the measures in landed pages; ``first_only`` keeps the first item of each page."""
+    pages = read_pages(spark, paths, lines)
+    if first_only:
+        first = F.try_variant_get(F.try_parse_json("page"), "$.items[0]", "variant")
+        return measure_items(pages.select(first.alias("v"), "fetched_at").where("v is not null"))
+    return measure_items(page_items(pages))
+
+
+def reading_items(items: DataFrame) -> DataFrame:
+    """Reading items -> (measure_id, date_time, value, quality, fetched_at)."""
     v = F.col("v")
-    return _items(spark, paths).select(
+    return items.select(
         _ref(F.try_variant_get(v, "$.measure", "variant")).alias("measure_id"),
-        F.try_to_timestamp(_get(v, "$.dateTime")).cast("timestamp_ntz").alias("date_time"),
+        _get(v, "$.dateTime").try_cast("timestamp_ntz").alias("date_time"),
         _get(v, "$.value", "double").alias("value"),
         _get(v, "$.quality").alias("quality"),
+        "fetched_at",
     )
 
 
+def read_reading_pages(spark: SparkSession, paths: str | list[str], lines: bool = False) -> DataFrame:
+    """Landing rows of the readings in landed pages."""
+    return reading_items(page_items(read_pages(spark, paths, lines)))
+
+
 def latest_readings(readings: DataFrame) -> DataFrame:
     """The ``latest`` view of a reading feed: the newest reading of every measure."""
     row = F.struct("date_time", "value", "quality")
@@ -118,6 +129,11 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 # Landing tables -> current tables
 # --------------------------------------------------------------------------
 
+def validate_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Reject reading rows that name no measure or no time."""
+    return split_valid(raw, [(F.col("measure_id").isNull(), "missing measure"), (F.col("date_time").isNull(), "missing time")])
+
+
 def validate_stations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Reject station rows without an id or with non-numeric coordinates."""
     return split_valid(raw, [

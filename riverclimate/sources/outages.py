@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, StringType, StructField, StructType, TimestampType)
 
 from riverclimate.operators.common import split_valid
+from riverclimate.sources.pages import page_items, read_pages
 
 POINT = StructType([StructField("lon", DoubleType()), StructField("lat", DoubleType())])
 
@@ -81,22 +82,20 @@ def read_fault_pages(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Either the portal's names or the stored names are accepted for each field.
     """
-    pages = spark.read.text(paths, wholetext=True)
-    doc = F.try_parse_json(F.col("value"))
-    items = pages.select(F.explode(F.try_variant_get(doc, "$.results", "array<variant>")).alias("v"))
+    items = page_items(read_pages(spark, paths), "results")
     cols = []
     for field in FAULT_SCHEMA.fields:
         names = [k for k, v in FAULT_RENAMES.items() if v == field.name] + [field.name]
         typ = field.dataType.simpleString()
-        cols.append(F.coalesce(*[F.try_variant_get("v", f"$.{n}", typ) for n in names]).alias(field.name))
+        given = [F.try_variant_get("v", f"$.{n}", typ) for n in names]
+        # The portal's items don't say when they were polled; their page does.
+        cols.append(F.coalesce(*given, *(["fetched_at"] if field.name == "polled_at" else [])).alias(field.name))
     return items.select(*cols)
 
 
 def read_interruption_pages(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Interruption pages ``{"results": [...]}`` -> records in the portal's field names, as text."""
-    pages = spark.read.text(paths, wholetext=True)
-    doc = F.try_parse_json(F.col("value"))
-    items = pages.select(F.explode(F.try_variant_get(doc, "$.results", "array<variant>")).alias("v"))
+    items = page_items(read_pages(spark, paths), "results")
     cols = [F.try_variant_get("v", f"$.{k}", "string").alias(k) for k in INTERRUPTION_RENAMES
             if k != "spatial_coordinates"]
     cols.append(F.try_variant_get("v", "$.spatial_coordinates", "struct<lon:double,lat:double>")
