@@ -6,23 +6,17 @@ and each probe point looks in the 3 x 3 block of cells around its own.  With
 cells at least as large as the search radius, every segment within the
 radius is a candidate, so filtering candidates by exact distance is exact.
 
-Nearest-neighbour searches have no radius, so they run in rounds: a probe
-whose best candidate lies within the round's radius is final (nothing closer
-can hide outside the searched block); the rest go to the next round with a
-radius four times larger.  Each round scores only the probes still open and
-is checkpointed once, so the plan does not grow with the rounds; the
-settled and the open probes are both read from that checkpoint.
+Nearest-neighbour searches have no radius and go down a pyramid of cells
+instead, see :mod:`riverclimate.operators.nearest`.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverclimate.functions.geo import EARTH_RADIUS_M, haversine_m, osgb_array, point_segment_distance, with_osgb
-from riverclimate.plans.lineage import cut_lineage
+from riverclimate.functions.geo import haversine_m, osgb_array, point_segment_distance, with_osgb
+from riverclimate.operators.nearest import nearest_candidates, on_sphere
 
 
 def line_segments(links: DataFrame, id_col: str = "id", geometry: str = "geometry") -> DataFrame:
@@ -77,151 +71,37 @@ def points_near_lines(points: DataFrame, key: str, segments: DataFrame, buffer_m
     return best.where(F.col("dist_m") <= buffer_m)
 
 
-def _search_in_rounds(probes: DataFrame, probe_cols: list[str], score, dist: str, start: float,
-                      final: float, within) -> DataFrame:
-    """Run a growing-radius search until every probe is settled.
-
-    ``score(open_probes, radius)`` must return every open probe (its
-    ``probe_cols``) with its best candidate in the round's block, ``dist`` NULL
-    when it has none.  A probe is settled once ``dist`` is within
-    ``within(radius)``; in the round whose radius reaches ``final`` every
-    candidate is in the block, so any found one is settled.  ``probes`` should
-    be materialised already (the callers checkpoint them).  Each round's
-    scores are checkpointed once and split into settled and open probes.
-    """
-    found = []
-    open_probes = probes.select(*probe_cols)
-    radius = start
-    while True:
-        last = radius >= final
-        scored = cut_lineage(score(open_probes, radius))
-        settled = F.col(dist).isNotNull() if last else F.col(dist) <= within(radius)
-        found.append(scored.where(settled).drop(*probe_cols[1:]))
-        if last:
-            break
-        open_probes = scored.where(~F.coalesce(settled, F.lit(False))).select(*probe_cols)
-        if open_probes.isEmpty():
-            break
-        radius *= 4
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def nearest_line_distance(points: DataFrame, key: str, segments: DataFrame,
-                          start_radius_m: float = 2000.0) -> DataFrame:
+def nearest_line_distance(points: DataFrame, key: str, segments: DataFrame) -> DataFrame:
     """``(key, dist_m)``: distance from every projected point to its nearest segment, however far."""
-    spark = points.sparkSession
-    # Both sides are materialised once; the bounds and every round read them.
-    segs = cut_lineage(segments.select("x1", "y1", "x2", "y2"))
-    pts = cut_lineage(points.select(key, "px", "py"))
-    bounds = segs.agg(F.min(F.least("x1", "x2")).alias("sx0"), F.max(F.greatest("x1", "x2")).alias("sx1"),
-                      F.min(F.least("y1", "y2")).alias("sy0"), F.max(F.greatest("y1", "y2")).alias("sy1"))
-    pb = pts.agg(F.min("px").alias("px0"), F.max("px").alias("px1"),
-                 F.min("py").alias("py0"), F.max("py").alias("py1"))
-    b = {**bounds.first().asDict(), **pb.first().asDict()}
-    if b["sx0"] is None or b["px0"] is None:
-        return spark.createDataFrame([], f"{key} {_type_of(points, key)}, dist_m double")
-    # Any segment lies within this distance of any point: the last round is complete.
-    reach = math.hypot(max(b["sx1"], b["px1"]) - min(b["sx0"], b["px0"]),
-                       max(b["sy1"], b["py1"]) - min(b["sy0"], b["py0"])) + 1.0
-
-    def score(open_probes: DataFrame, radius: float) -> DataFrame:
-        cand = _probe_cells(open_probes, radius).join(_segment_cells(segs, radius), ["cx", "cy"], "left")
-        d = point_segment_distance(F.col("px"), F.col("py"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
-        return cand.groupBy(key, "px", "py").agg(F.min(d).alias("dist_m"))
-
-    return _search_in_rounds(pts, [key, "px", "py"], score, "dist_m", start_radius_m, reach, lambda r: r)
-
-
-def _type_of(df: DataFrame, col: str) -> str:
-    return df.schema[col].dataType.simpleString()
-
-
-def _lon_cell_count(cell_deg: float) -> int:
-    return max(1, int(math.ceil(360.0 / cell_deg)))
-
+    boxed = segments.select("x1", "y1", "x2", "y2", *[f(f"{c}1", f"{c}2").alias(f"{name}_{c}") for c in "xy" for name, f in (("low", F.least), ("high", F.greatest))])
+    d = point_segment_distance(F.col("px"), F.col("py"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
+    best = nearest_candidates(points.select(key, "px", "py"), key, ["px", "py"], boxed, [("low_x", "high_x"), ("low_y", "high_y")], d)
+    return best.withColumnRenamed("best", "dist_m")
 
-def _great_circle_candidates(probes: DataFrame, sites: DataFrame, radius_m: float, how: str = "inner") -> DataFrame:
-    """Probe x site pairs that include every pair within ``radius_m`` great-circle distance.
 
-    Sites fall in one (lat, lon) cell of ``c`` degrees, ``c`` the radius as an
-    angle.  A probe searches the latitude cells within ``c`` and the longitude
-    cells within ``w = 2 asin(sin(r / 2R) / cos(|lat| + c))``, the widest
-    longitude gap a site within the radius can have (all cells near a pole).
-    """
-    ang = radius_m / EARTH_RADIUS_M
-    c = min(math.degrees(ang), 180.0)
-    n_lon = _lon_cell_count(c)
-    s_cells = sites.select("*",
-                           F.floor(F.col("s_lat") / c).alias("cy"),
-                           F.pmod(F.floor((F.col("s_lon") + 180.0) / c), F.lit(n_lon)).alias("cx"))
-    edge = F.abs(F.col("p_lat")) + c
-    ratio = math.sin(ang / 2) / F.cos(F.radians(F.least(edge, F.lit(90.0))))
-    w = F.when((edge >= 90.0) | (ratio >= 1.0), F.lit(180.0)).otherwise(F.degrees(2 * F.asin(ratio)))
-    lo = F.floor((F.col("p_lon") + 180.0 - w) / c)
-    hi = F.floor((F.col("p_lon") + 180.0 + w) / c)
-    span = F.when(hi - lo + 1 >= n_lon, F.sequence(F.lit(0), F.lit(n_lon - 1))).otherwise(
-        F.transform(F.sequence(lo, hi), lambda x: F.pmod(x, F.lit(n_lon))))
-    p_cells = (probes
-               .withColumn("cy", F.explode(F.sequence(F.floor((F.col("p_lat") - c) / c),
-                                                      F.floor((F.col("p_lat") + c) / c))))
-               .withColumn("cx", F.explode(F.array_distinct(span))))
-    return p_cells.join(s_cells, ["cy", "cx"], how)
-
-
-def nearest_site(probes: DataFrame, sites: DataFrame, start_radius_m: float = 10000.0) -> DataFrame:
+def nearest_site(probes: DataFrame, sites: DataFrame, group: str | None = None) -> DataFrame:
     """Nearest site by haversine distance for each probe.
 
     ``probes``: ``(probe_id, p_lat, p_lon)``; ``sites``: ``(site_id, s_lat,
-    s_lon)``, both located.  Ties go to the smaller ``site_id``.  Returns
-    ``(probe_id, site_id, dist_m)`` with the unrounded distance.
+    s_lon)``, both located.  Ties go to the smaller ``site_id``.  With
+    ``group``, a column of both, only sites with the probe's value count, as
+    for sites that report at some hours only.  Returns
+    ``(probe_id, site_id, dist_m)`` with the unrounded distance; probes
+    without a site are left out.
     """
-    spark = probes.sparkSession
-    key_type = _type_of(probes, "probe_id")
-    empty = spark.createDataFrame([], f"probe_id {key_type}, site_id bigint, dist_m double")
-    sites = cut_lineage(sites.select("site_id", "s_lat", "s_lon"))
-    if sites.isEmpty():
-        return empty
-    probes = cut_lineage(probes.select("probe_id", "p_lat", "p_lon"))
-    half_earth = math.pi * EARTH_RADIUS_M
-
-    def score(open_probes: DataFrame, radius: float) -> DataFrame:
-        cand = _great_circle_candidates(open_probes, sites, min(radius, half_earth), "left")
-        d = haversine_m(F.col("p_lat"), F.col("p_lon"), F.col("s_lat"), F.col("s_lon"))
-        pair = F.when(F.col("site_id").isNotNull(), F.struct(d.alias("d"), F.col("site_id").alias("s")))
-        return (cand.groupBy("probe_id", "p_lat", "p_lon").agg(F.min(pair).alias("b"))
-                .select("probe_id", "p_lat", "p_lon", F.col("b.s").alias("site_id"), F.col("b.d").alias("dist_m")))
-
-    return _search_in_rounds(probes, ["probe_id", "p_lat", "p_lon"], score, "dist_m", start_radius_m,
-                             half_earth, lambda r: r)
-
-
-def nearest_point_planar(probes: DataFrame, cands: DataFrame, start_cell: float) -> DataFrame:
+    mine, theirs = ["probe_x", "probe_y", "probe_z"], ["site_x", "site_y", "site_z"]
+    score = F.struct(haversine_m(F.col("p_lat"), F.col("p_lon"), F.col("s_lat"), F.col("s_lon")).alias("dist_m"), "site_id")
+    best = nearest_candidates(on_sphere(probes, "p_lat", "p_lon", mine), "probe_id", [*mine, "p_lat", "p_lon"], on_sphere(sites, "s_lat", "s_lon", theirs),
+                              [(c, c) for c in theirs], score, group)
+    return best.select("probe_id", "best.site_id", "best.dist_m")
+
+
+def nearest_point_planar(probes: DataFrame, cands: DataFrame) -> DataFrame:
     """Nearest candidate by squared planar difference, in the units of the inputs.
 
     ``probes``: ``(probe_id, px, py)``; ``cands``: ``(cand_id, cx0, cy0)``.
     Ties go to the smaller ``cand_id``.  Returns ``(probe_id, cand_id, sq)``.
     """
-    spark = probes.sparkSession
-    empty = spark.createDataFrame(
-        [], f"probe_id {_type_of(probes, 'probe_id')}, cand_id {_type_of(cands, 'cand_id')}, sq double")
-    cands = cut_lineage(cands.select("cand_id", "cx0", "cy0"))
-    probes = cut_lineage(probes.select("probe_id", "px", "py"))
-    b = cands.agg(F.min("cx0"), F.max("cx0"), F.min("cy0"), F.max("cy0")).first()
-    pb = probes.agg(F.min("px"), F.max("px"), F.min("py"), F.max("py")).first()
-    if b[0] is None or pb[0] is None:
-        return empty
-    reach = math.hypot(max(b[1], pb[1]) - min(b[0], pb[0]), max(b[3], pb[3]) - min(b[2], pb[2])) + 1.0
-
-    def score(open_probes: DataFrame, cell: float) -> DataFrame:
-        c_cells = cands.select("*", F.floor(F.col("cx0") / cell).alias("cx"), F.floor(F.col("cy0") / cell).alias("cy"))
-        cand = _probe_cells(open_probes, cell).join(c_cells, ["cx", "cy"], "left")
-        sq = (F.col("py") - F.col("cy0")) * (F.col("py") - F.col("cy0")) + \
-             (F.col("px") - F.col("cx0")) * (F.col("px") - F.col("cx0"))
-        pair = F.when(F.col("cand_id").isNotNull(), F.struct(sq.alias("sq"), F.col("cand_id").alias("c")))
-        return (cand.groupBy("probe_id", "px", "py").agg(F.min(pair).alias("b"))
-                .select("probe_id", "px", "py", F.col("b.c").alias("cand_id"), F.col("b.sq").alias("sq")))
-
-    return _search_in_rounds(probes, ["probe_id", "px", "py"], score, "sq", start_cell, reach, lambda c: c * c)
+    dx, dy = F.col("px") - F.col("cx0"), F.col("py") - F.col("cy0")
+    best = nearest_candidates(probes, "probe_id", ["px", "py"], cands, [("cx0", "cx0"), ("cy0", "cy0")], F.struct((dy * dy + dx * dx).alias("sq"), "cand_id"))
+    return best.select("probe_id", "best.cand_id", "best.sq")

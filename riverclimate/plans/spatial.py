@@ -92,8 +92,7 @@ def snap_sites_to_stations(spark: SparkSession, base: str) -> DataFrame:
     sites = tables.located_sites(spark, base)
     best = spatial.nearest_point_planar(
         sites.select(F.col("site_id").alias("probe_id"), F.col("longitude").alias("px"), F.col("latitude").alias("py")),
-        st.select(F.col("id").alias("cand_id"), F.col("long").alias("cx0"), F.col("lat").alias("cy0")),
-        start_cell=0.05)
+        st.select(F.col("id").alias("cand_id"), F.col("long").alias("cx0"), F.col("lat").alias("cy0")))
     return best.select(F.col("probe_id").alias("site_id"), F.col("cand_id").alias("station_id"), F.col("sq").alias("sq_deg"))
 
 

@@ -95,15 +95,6 @@ def test_point_in_hole_is_outside(spark):
     assert got == {2}
 
 
-def test_nearest_site_round_growth_finds_far_sites(spark):
-    # Made-up probes far from every site force several rounds.
-    probes = spark.createDataFrame([("p1", 51.0, -1.0), ("p2", 60.0, 10.0)], "probe_id string, p_lat double, p_lon double")
-    sites = spark.createDataFrame([(1, 51.001, -1.0), (2, 51.0, -1.001), (3, 20.0, 10.0)],
-                                  "site_id long, s_lat double, s_lon double")
-    got = {r["probe_id"]: r["site_id"] for r in spatial.nearest_site(probes, sites, start_radius_m=100.0).collect()}
-    assert got["p1"] == 2 and got["p2"] == 1 or got["p2"] == 2
-
-
 def _brute_heat_days(spark, base):
     """Expected heat days from the hourly catchment table, counted in plain Python."""
     daily = {}
