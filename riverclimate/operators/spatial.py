@@ -79,7 +79,7 @@ def nearest_line_distance(points: DataFrame, key: str, segments: DataFrame) -> D
     return best.withColumnRenamed("best", "dist_m")
 
 
-def nearest_site(probes: DataFrame, sites: DataFrame, group: str | None = None) -> DataFrame:
+def nearest_site(probes: DataFrame, sites: DataFrame, group: str | None = None, carried: tuple[str, ...] = ()) -> DataFrame:
     """Nearest site by haversine distance for each probe.
 
     ``probes``: ``(probe_id, p_lat, p_lon)``; ``sites``: ``(site_id, s_lat,
@@ -87,13 +87,13 @@ def nearest_site(probes: DataFrame, sites: DataFrame, group: str | None = None)
     ``group``, a column of both, only sites with the probe's value count, as
     for sites that report at some hours only.  Returns
     ``(probe_id, site_id, dist_m)`` with the unrounded distance; probes
-    without a site are left out.
+    without a site are left out.  ``carried`` columns of the site come along.
     """
     mine, theirs = ["probe_x", "probe_y", "probe_z"], ["site_x", "site_y", "site_z"]
-    score = F.struct(haversine_m(F.col("p_lat"), F.col("p_lon"), F.col("s_lat"), F.col("s_lon")).alias("dist_m"), "site_id")
+    score = F.struct(haversine_m(F.col("p_lat"), F.col("p_lon"), F.col("s_lat"), F.col("s_lon")).alias("dist_m"), "site_id", *carried)
     best = nearest_candidates(on_sphere(probes, "p_lat", "p_lon", mine), "probe_id", [*mine, "p_lat", "p_lon"], on_sphere(sites, "s_lat", "s_lon", theirs),
                               [(c, c) for c in theirs], score, group)
-    return best.select("probe_id", "best.site_id", "best.dist_m")
+    return best.select("probe_id", "best.site_id", "best.dist_m", *[f"best.{c}" for c in carried])
 
 
 def nearest_point_planar(probes: DataFrame, cands: DataFrame) -> DataFrame:

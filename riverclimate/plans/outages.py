@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverclimate.io import read_table
+from riverclimate.operators import climate, spatial
 from riverclimate.operators.common import latest_by
+from riverclimate.plans import tables
 from riverclimate.sources import outages
 from riverclimate.streaming.faults import CURRENT_COLUMNS
 
@@ -32,7 +34,81 @@ def load_interruption_feed(spark: SparkSession, base: str) -> DataFrame:
     return table.dropDuplicates(["incident_reference", "restoration_stage"])
 
 
+def outage_weather(spark: SparkSession, base: str, zone: str = "Europe/London") -> DataFrame:
+    """Each past incident with the weather at its place and hour, from the nearest site that has a temperature for that hour.
+
+    The hour is that of the incident's first stage on the clock of ``zone``, on
+    which the weather is recorded.  Incidents without a place or such a site stay.
+    """
+    stages = load_interruption_feed(spark, base)
+    first = stages.groupBy("incident_reference").agg(F.min_by(F.struct(
+        "cause_code", "exceptional_event", "start_date_time", F.col("spatial_coordinates.lat").alias("p_lat"),
+        F.col("spatial_coordinates.lon").alias("p_lon")), "restoration_stage").alias("s")).select("incident_reference", "s.*")
+    local = F.from_utc_timestamp("start_date_time", zone)
+    incidents = first.withColumn("validity_time", F.date_trunc("hour", local).cast("timestamp_ntz"))
+    placed = incidents.where("p_lat is not null and p_lon is not null and not isnan(p_lat) and not isnan(p_lon)")
+    sites = tables.located_sites(spark, base).select("site_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
+    hours = placed.select("validity_time").distinct()
+    reporting = (climate.observations(read_table(spark, base, "site_temperature").join(hours, "validity_time", "left_semi"))
+                 .where("t is not null").withColumnRenamed("t", "screen_temperature_c").join(sites, "site_id"))
+    nearest = spatial.nearest_site(placed.select(F.col("incident_reference").alias("probe_id"), "p_lat", "p_lon", "validity_time"), reporting,
+                                   "validity_time", ("screen_temperature_c",))
+    rain = tables.rain_hours(spark, base).select("site_id", "validity_time", "rainfall_mm_1h")
+    return (incidents.join(nearest.withColumnRenamed("probe_id", "incident_reference"), "incident_reference", "left")
+            .join(rain, ["site_id", "validity_time"], "left")
+            .select("incident_reference", "cause_code", "exceptional_event", "site_id", "dist_m", "screen_temperature_c", "rainfall_mm_1h"))
+
+
+def supply_reliability(spark: SparkSession, base: str) -> DataFrame:
+    """Customers interrupted and customer minutes lost per licence area and regulatory year, and the part of exceptional events."""
+    stages = load_interruption_feed(spark, base)
+    minutes = (F.unix_micros("end_date_time") - F.unix_micros("start_date_time")) / 60e6
+    lost = F.when(minutes >= 0, minutes * F.col("customers_restored"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    return stages.groupBy("licence_area", "regulatory_year").agg(
+        F.count_distinct("incident_reference").alias("n_incidents"), F.coalesce(F.sum("customers_restored"), F.lit(0)).alias("customers_interrupted"),
+        total(lost).alias("customer_minutes_lost"), total(F.when(F.col("exceptional_event") == "Y", lost)).alias("exceptional_minutes_lost"))
+
+
 # Reference SQL (DuckDB).
+_STAGES_CTE = """stages AS (
+  SELECT DISTINCT ON (incident_reference, restoration_stage) * FROM interruptions
+  WHERE incident_reference IS NOT NULL AND length(trim(incident_reference)) > 0
+)"""
+
+OUTAGE_WEATHER_SQL = f"""
+WITH {_STAGES_CTE},
+incidents AS (
+  SELECT DISTINCT ON (incident_reference) incident_reference, cause_code, ee_coding AS exceptional_event, spatial_coordinates.lat AS lat,
+         spatial_coordinates.lon AS lon, date_trunc('hour', start_date_time AT TIME ZONE 'Europe/London') AS h
+  FROM stages ORDER BY incident_reference, restoration_stage
+),
+sites AS (SELECT * FROM met_sites WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)),
+obs AS (SELECT DISTINCT site_id, validity_time, screen_temperature_c AS t FROM site_temperature
+        WHERE screen_temperature_c IS NOT NULL AND NOT isnan(screen_temperature_c)),
+pairs AS (
+  SELECT i.incident_reference, o.site_id, o.t, o.validity_time,
+         2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin(radians(s.latitude - i.lat) / 2), 2)
+           + cos(radians(i.lat)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - i.lon) / 2), 2)))) AS d
+  FROM incidents i JOIN obs o ON o.validity_time = i.h JOIN sites s ON s.site_id = o.site_id WHERE i.lat IS NOT NULL AND i.lon IS NOT NULL
+),
+best AS (SELECT DISTINCT ON (incident_reference) * FROM pairs ORDER BY incident_reference, d, site_id)
+SELECT i.incident_reference, i.cause_code, i.exceptional_event, b.site_id, b.d AS dist_m, b.t AS screen_temperature_c,
+       CASE WHEN NOT isnan(r.rainfall_mm_1h) THEN r.rainfall_mm_1h END AS rainfall_mm_1h
+FROM incidents i LEFT JOIN best b ON b.incident_reference = i.incident_reference
+LEFT JOIN (SELECT DISTINCT ON (site_id, validity_time) * FROM site_precipitation) r ON r.site_id = b.site_id AND r.validity_time = b.validity_time
+"""
+
+SUPPLY_RELIABILITY_SQL = f"""
+WITH {_STAGES_CTE},
+timed AS (SELECT *, CASE WHEN end_date_time >= start_date_time
+                         THEN customers_restored * (epoch_us(end_date_time) - epoch_us(start_date_time)) / 60e6 END AS lost FROM stages)
+SELECT licence_area, regulatory_year, count(DISTINCT incident_reference) AS n_incidents,
+       CAST(coalesce(sum(customers_restored), 0) AS BIGINT) AS customers_interrupted, coalesce(sum(lost), 0.0) AS customer_minutes_lost,
+       coalesce(sum(lost) FILTER (WHERE ee_coding = 'Y'), 0.0) AS exceptional_minutes_lost
+FROM timed GROUP BY ALL
+"""
+
 LOAD_FAULT_FEED_SQL = """
 SELECT DISTINCT ON (incident_reference, polled_at) incident_reference, polled_at, power_cut_type, creation_datetime,
        no_customers_affected, status_id, geopoint.lon AS lon, geopoint.lat AS lat, operating_zone
@@ -52,4 +128,5 @@ FROM cur WHERE operating_zone = 'North'
 ORDER BY creation_datetime DESC NULLS LAST, incident_reference LIMIT 100
 """
 
-REFERENCE_SQL = {"load_fault_feed": LOAD_FAULT_FEED_SQL, "fault_page": FAULT_PAGE_SQL}
+REFERENCE_SQL = {"load_fault_feed": LOAD_FAULT_FEED_SQL, "fault_page": FAULT_PAGE_SQL, "outage_weather": OUTAGE_WEATHER_SQL,
+                 "supply_reliability": SUPPLY_RELIABILITY_SQL}
