@@ -7,6 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: A key is heavy if it has more rows than this, and more than one part in ``HEAVY_KEYS`` of all. So heavy keys are few, whatever the data.
+HEAVY_ROWS, HEAVY_KEYS = 100_000, 1000
+
+
+def join_spread(left: DataFrame, right: DataFrame, key: str, rows: int, how: str = "inner") -> DataFrame:
+    """Join ``left``, of which a few keys may hold much, to ``right``, which has one row per key.
+
+    Rows of heavy keys stay where they are and meet their partners, at most
+    ``HEAVY_KEYS``, by broadcast; only the others are shuffled by key. ``rows``
+    is the number of rows of ``left`` or more.
+    """
+    limit = max(HEAVY_ROWS, rows // HEAVY_KEYS)
+    if rows <= limit:
+        return left.join(right, key, how)
+    heavy = left.groupBy(key).count().where(F.col("count") > limit).select(key)
+    marked = left.join(F.broadcast(heavy.withColumn("__heavy", F.lit(True))), key, "left")
+    few = F.broadcast(right.join(F.broadcast(heavy), key, "left_semi"))
+    return (marked.where("__heavy").drop("__heavy").join(few, key, how)
+            .unionByName(marked.where("__heavy is null").drop("__heavy").join(right, key, how)))
+
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.

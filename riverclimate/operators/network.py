@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riverclimate.functions.numeric import round_half_away
 from riverclimate.functions.text import nan_to_null
+from riverclimate.operators.common import join_spread
 from riverclimate.plans.lineage import cut_lineage
 
 LINK_COLUMNS = ["id", "watercourse_name", "watercourse_name_alternative", "form", "flow_direction",
@@ -44,19 +45,19 @@ def _undirected(edges: DataFrame) -> DataFrame:
             .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, rows: int) -> DataFrame:
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     m = both.groupBy("u").agg(F.min("v").alias("mn")).select("u", F.least("u", "mn").alias("m"))
     # At most one row per directed edge, so no dedup here: the small star's
     # final distinct removes repeated pairs, saving a shuffle per round.
-    return (both.join(m, "u").where(F.col("v") > F.col("u"))
+    return (join_spread(both, m, "u", 2 * rows).where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("hi"), F.col("m").alias("lo")))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, rows: int) -> DataFrame:
     m = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    neigh = (e.join(m, "hi").where(F.col("lo") != F.col("m"))
+    neigh = (join_spread(e, m, "hi", rows).where(F.col("lo") != F.col("m"))
              .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
     return neigh.unionByName(m.select("hi", F.col("m").alias("lo"))).distinct()
 
@@ -81,8 +82,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     there is no bound on the rounds.
     """
     e = cut_lineage(_undirected(edges))
+    rows = e.count()  # neither star makes more edges than it gets
     while True:
-        e = cut_lineage(_small_star(_large_star(e)))
+        e = cut_lineage(_small_star(_large_star(e, rows), rows))
         if _is_star_forest(e):
             roots = e.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()
             return e.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(roots)
@@ -90,10 +92,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 def link_components(links: DataFrame) -> DataFrame:
     """Per component of links with both nodes: smallest node id, node count and link count."""
-    usable = links.where(F.col("start_node").isNotNull() & F.col("end_node").isNotNull())
+    usable = cut_lineage(links.where(F.col("start_node").isNotNull() & F.col("end_node").isNotNull()).select("id", "start_node", "end_node"))
     roots = component_roots(usable.select(F.col("start_node").alias("a"), F.col("end_node").alias("b")))
     ends = usable.select("id", F.explode(F.array("start_node", "end_node")).alias("node"))
-    labelled = (ends.join(roots, "node", "left")
+    labelled = (join_spread(ends, roots, "node", 2 * usable.count(), "left")
                 .select("id", "node", F.coalesce("root", "node").alias("component_id")))
     return (labelled.groupBy("component_id")
             .agg(F.count_distinct("node").alias("node_count"), F.count_distinct("id").alias("link_count")))
@@ -109,17 +111,18 @@ def gap_bridged(links: DataFrame, name: str, max_gap_length: float = 1000.0) ->
     whose component touches a node of a named link.  NULL nodes never match.
     """
     named = named_links(links, name)
-    conn = connectors(links, max_gap_length).join(named.select("id"), "id", "left_anti")
-    roots = component_roots(conn.select(F.col("start_node").alias("a"), F.col("end_node").alias("b")))
-    conn_nodes = (conn.select("id", F.explode(F.array("start_node", "end_node")).alias("node"))
-                  .where(F.col("node").isNotNull())
-                  .join(roots, "node", "left")
+    conn = connectors(links, max_gap_length)
+    ends = cut_lineage(conn.select("id", "start_node", "end_node"))
+    rows = 2 * ends.count()
+    roots = component_roots(ends.select(F.col("start_node").alias("a"), F.col("end_node").alias("b")))
+    conn_nodes = (join_spread(ends.select("id", F.explode(F.array("start_node", "end_node")).alias("node"))
+                              .where(F.col("node").isNotNull()), roots, "node", rows, "left")
                   .select("id", F.coalesce("root", "node").alias("root")))
     named_nodes = (named.select(F.explode(F.array("start_node", "end_node")).alias("node"))
                    .where(F.col("node").isNotNull()).distinct()
                    .join(roots, "node", "left")
                    .select(F.coalesce("root", "node").alias("root")).distinct())
-    reached = conn_nodes.join(named_nodes, "root", "left_semi").select("id").distinct()
+    reached = join_spread(conn_nodes, named_nodes, "root", rows, "left_semi").select("id").distinct()
     bridged = conn.join(reached, "id", "left_semi")
     return (named.withColumn("bridged", F.lit(False))
             .unionByName(bridged.withColumn("bridged", F.lit(True))))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from riverclimate.operators import network
+from pyspark.sql import functions as F
+
+from riverclimate.operators import common, network
 
 SCHEMA = ("id string, watercourse_name string, watercourse_name_alternative string, form string, "
           "flow_direction string, fictitious string, length double, start_node string, end_node string, "
@@ -105,3 +107,22 @@ def test_components_equal_union_find_on_random_graphs(spark):
     assert {n: r for n, r in got.items()} == {n: root for root, members in multi.items() for n in members}
     comps = {r["component_id"]: r["node_count"] for r in network.link_components(links).collect()}
     assert comps == {root: len(members) for root, members in want.items()}
+
+
+def test_heavy_nodes_are_spread_over_tasks(spark, monkeypatch):
+    """A made-up star of many leaves, chains that end in it, and pairs of their own."""
+    monkeypatch.setattr(common, "HEAVY_ROWS", 100)
+    monkeypatch.setattr(common, "HEAVY_KEYS", 20)
+    star = [("n500", f"n{i:05}") for i in range(1000, 5000)]
+    chains = [(f"n{i:05}", f"m{i:05}") for i in range(1000, 1400)]
+    pairs = [(f"x{i}", f"y{i}") for i in range(300)]
+    edges = spark.createDataFrame(star + chains + pairs, "a string, b string").repartition(8)
+    roots = {r["node"]: r["root"] for r in network.component_roots(edges).collect()}
+    least = min(x for pair in star + chains for x in pair)
+    assert roots == {x: least for pair in star + chains for x in pair} | {x: pair[0] for pair in pairs for x in pair}
+
+    table = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+    joined = common.join_spread(edges, table, "a", edges.count())
+    assert joined.count() == edges.count() and joined.where("a = 'n500' and n != 4000").isEmpty()
+    tasks = [r["count"] for r in joined.where("a = 'n500'").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tasks) >= 8 and max(tasks) < 2 * 4000 / 8
