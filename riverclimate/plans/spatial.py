@@ -434,3 +434,54 @@ def station_climate_fallback(spark: SparkSession, base: str) -> DataFrame:
         "station_id", F.lit("site").alias("source"), F.col("site_id").cast("string").alias("source_id"), "day",
         "mean_temp_c", "rainfall_mm")
     return from_catchment.unionByName(from_site)
+
+
+# Reference SQL over catchments and the river corridor.  Beside the tables it reads ``catchment_sites``, the (nrfa_station_id,
+# site_id) of sites inside catchments, and ``corridor``, the (site_id, dist_m) of sites near the river: DuckDB has no geometry to find them.
+_CATCHMENT_CTE = """
+t AS (SELECT DISTINCT site_id, validity_time, CASE WHEN NOT isnan(screen_temperature_c) THEN screen_temperature_c END AS t,
+             CASE WHEN NOT isnan(surface_temperature_c) THEN surface_temperature_c END AS surface,
+             CASE WHEN NOT isnan(feels_like_temperature_c) THEN feels_like_temperature_c END AS feels FROM site_temperature),
+r AS (SELECT DISTINCT site_id, validity_time, rainfall_mm_1h AS rain, snowfall_mm_1h AS snow FROM site_precipitation),
+stated AS (SELECT nrfa_station_id, arg_max(area_km2, loaded_at) AS area_km2 FROM catchment_shapes GROUP BY 1),
+warmth AS (SELECT nrfa_station_id, validity_time, count(*) AS sites_reporting, any_value(area_km2) AS area_km2, avg(t) AS mean_air_temp_c,
+                  max(t) AS max_air_temp_c, min(t) AS min_air_temp_c, avg(surface) AS mean_surface_temp_c, avg(feels) AS mean_feels_like_temp_c
+           FROM t JOIN catchment_sites USING (site_id) JOIN stated USING (nrfa_station_id) GROUP BY 1, 2),
+rain AS (SELECT nrfa_station_id, validity_time, count(*) AS sites_reporting, any_value(area_km2) AS area_km2, avg(rain) AS mean_rainfall_mm_1h,
+                sum(rain) AS total_rainfall_mm_1h, max(rain) AS max_rainfall_mm_1h, avg(snow) AS mean_snowfall_mm_1h
+         FROM r JOIN catchment_sites USING (site_id) JOIN stated USING (nrfa_station_id) GROUP BY 1, 2),
+hourly AS (SELECT w.nrfa_station_id, w.validity_time, mean_air_temp_c, max_air_temp_c, min_air_temp_c, mean_rainfall_mm_1h, total_rainfall_mm_1h
+           FROM warmth w JOIN rain r ON r.nrfa_station_id = w.nrfa_station_id AND r.validity_time = w.validity_time
+           WHERE w.validity_time >= TIMESTAMP '2026-01-01' - INTERVAL 90 DAY),
+daily AS (SELECT nrfa_station_id, CAST(validity_time AS DATE) AS day, avg(mean_air_temp_c) AS mean_temp_c, min(min_air_temp_c) AS min_temp_c,
+                 max(max_air_temp_c) AS max_temp_c, coalesce(sum(total_rainfall_mm_1h), 0) AS rainfall_mm FROM hourly GROUP BY 1, 2
+          HAVING avg(mean_air_temp_c) IS NOT NULL)"""
+
+CATCHMENT_SQL = {
+    "catchment_hourly_temperature": f"WITH {_CATCHMENT_CTE} SELECT * FROM warmth",
+    "catchment_hourly_rainfall": f"WITH {_CATCHMENT_CTE} SELECT * FROM rain",
+    "catchment_climate": f"WITH {_CATCHMENT_CTE} SELECT * FROM hourly",
+    "catchment_daily_climate": f"WITH {_CATCHMENT_CTE} SELECT * FROM daily",
+    "catchment_annual_air_trend": f"""WITH {_CATCHMENT_CTE} SELECT nrfa_station_id, CAST(year(validity_time) AS INTEGER) AS yr,
+        CAST(round(CAST(avg(t) AS DECIMAL(38,10)), 2) AS DOUBLE) AS mean_annual_air_temp_c,
+        CAST(round(CAST(max(t) AS DECIMAL(38,10)), 1) AS DOUBLE) AS max_air_temp_c, count(t) AS obs_count
+        FROM t JOIN catchment_sites USING (site_id) WHERE t IS NOT NULL GROUP BY 1, 2""",
+    "catchment_species_exposure": f"""WITH {_CATCHMENT_CTE} SELECT nrfa_station_id, common_name,
+        count(*) FILTER (WHERE mean_air_temp_c >= stress_temp_max_c AND mean_air_temp_c < lethal_temp_max_c) AS stress_hours,
+        count(*) FILTER (WHERE mean_air_temp_c >= lethal_temp_max_c) AS lethal_hours
+        FROM warmth CROSS JOIN fish_species WHERE mean_air_temp_c IS NOT NULL GROUP BY 1, 2""",
+    "corridor_weather": f"WITH {_CATCHMENT_CTE} SELECT site_id, validity_time, t AS screen_temperature_c, dist_m AS dist_to_river_m FROM t JOIN corridor USING (site_id)",
+    "corridor_species_exposure": f"""WITH {_CATCHMENT_CTE}, near AS (SELECT t FROM t JOIN corridor USING (site_id) WHERE t IS NOT NULL)
+        SELECT common_name, count(*) FILTER (WHERE t >= stress_temp_max_c AND t < lethal_temp_max_c) AS stress_site_hours,
+        count(*) FILTER (WHERE t >= lethal_temp_max_c) AS lethal_site_hours, CAST(round(CAST(max(t) AS DECIMAL(38,10)), 1) AS DOUBLE) AS max_observed_air_c
+        FROM fish_species CROSS JOIN near GROUP BY 1""",
+    "station_climate_fallback": f"""WITH {_CATCHMENT_CTE},
+        gauged AS (SELECT id AS station_id, coalesce(nullif(trim(arg_max(coalesce(nrfa_station_id, ''), fetched_at)), ''),
+                          (SELECT min(m.nrfa_station_id) FROM station_catchments m WHERE m.station_id = id)) AS gauge
+                   FROM hydro_stations WHERE NOT coalesce(isnan(lat) OR isnan(long), false) GROUP BY id),
+        chosen AS (SELECT * FROM gauged WHERE gauge IN (SELECT nrfa_station_id FROM hourly))
+        SELECT station_id, 'catchment' AS source, gauge AS source_id, day, mean_temp_c, rainfall_mm
+        FROM chosen JOIN daily ON daily.nrfa_station_id = gauge
+        UNION ALL SELECT station_id, 'site', CAST(site_id AS VARCHAR), day, mean_temp_c, rainfall_mm
+        FROM gauged JOIN nearest USING (station_id) JOIN site_days USING (site_id) WHERE station_id NOT IN (SELECT station_id FROM chosen)""",
+}
