@@ -14,7 +14,8 @@ grouped by Spark instead.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, MutableSequence
+from functools import partial
 from itertools import groupby
 from os.path import commonprefix
 
@@ -35,6 +36,11 @@ PLACE = "doc_id bigint, place bigint"
 GROUP, SPLIT = 20_000, -1
 
 
+def _numbers(size: int) -> Callable[[Iterable[int]], MutableSequence[int]]:
+    """What holds so many numbers: a list, or packed integers where a list would take eight times the memory."""
+    return list if size < 50_000 else partial(array, "i")
+
+
 def suffix_array(text: list[int]) -> list[int]:
     """Starts of the suffixes of ``text`` in order, by linear grouping.
 
@@ -48,14 +54,14 @@ def suffix_array(text: list[int]) -> list[int]:
     """
     n = len(text)
     order = sorted(range(n), key=text.__getitem__)
-    # Packed integers, as lists of them would take eight times the memory.
-    at, group, end = (array("i", bytes(4 * (n + 1))) for _ in range(3))
+    numbers = _numbers(n)
+    at, group, end = (numbers([0]) * (n + 1) for _ in range(3))
     first = 0
     for k, i in enumerate(order):
         if text[i] != text[order[first]]:
             first = k
         at[i], group[i], end[first] = k, first, k + 1
-    previous = array("i", [-1]) * n
+    previous = numbers([-1]) * n
     top = n
     while top:
         low = group[order[top - 1]]
@@ -87,7 +93,7 @@ def suffix_array(text: list[int]) -> list[int]:
                 end[new] = new + size
                 for i in order[new:new + size]:
                     group[i] = new
-    result, free, placed = array("i", bytes(4 * n)), array("i", range(n)), bytearray(n)
+    result, free, placed = numbers([0]) * n, numbers(range(n)), bytearray(n)
     k, behind = -1, n
     while True:
         i = behind - 1
@@ -99,7 +105,7 @@ def suffix_array(text: list[int]) -> list[int]:
             i = previous[i]
         k += 1
         if k == n:
-            return result.tolist()
+            return list(result)
         behind = result[k]
 
 
@@ -114,7 +120,8 @@ def repeated_starts(snippets: list[tuple[int, bytes, bytes]], width: int) -> lis
         return found
     common = len(commonprefix([behind for _, _, behind in snippets]))
     text: list[int] = []
-    owners, starts = array("i"), array("i")
+    numbers = _numbers(len(snippets) * width)
+    owners, starts = numbers([]), numbers([])
     for k, (_, before, behind) in enumerate(snippets):
         text += [b + 2 for b in before] + [1] + [b + 2 for b in behind[common:]] + [0]
         rest = len(behind) - common + 1
