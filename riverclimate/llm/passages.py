@@ -72,7 +72,7 @@ def suffix_array(text: list[int]) -> list[int]:
                 j = previous[j]
             previous[i] = j
             if j >= 0:
-                extended[j] = extended.get(j, 0) + 1
+                extended[j] = extended[j] + 1 if j in extended else 1
         top = low
         if not extended:
             continue
@@ -124,29 +124,33 @@ def repeated_starts(snippets: list[tuple[int, bytes, bytes]], width: int) -> lis
     owners, starts = numbers([]), numbers([])
     for k, (_, before, behind) in enumerate(snippets):
         text += [b + 2 for b in before] + [1] + [b + 2 for b in behind[common:]] + [0]
-        rest = len(behind) - common + 1
-        owners.extend([k] * (len(before) + 1) + [-1] * rest)
-        starts.extend([*range(len(before) + 1), *[0] * rest])
+        # Starts of whole strings; those behind the anchor, and those with too little behind them, count for none.
+        usable = max(0, min(len(before), len(before) + GRAM + len(behind) - width) + 1)
+        owners.extend([k] * usable + [-1] * (len(before) + len(behind) - common + 2 - usable))
+        starts.extend(range(len(before) + len(behind) - common + 2))
+    sizes = [len(before) for _, before, _ in snippets]
+    least = width - GRAM - common
     last, run = None, []
 
     def close() -> None:
-        if len(run) > 1:
-            least = min(snippets[k][0] for k, _ in run)
-            for k, i in run:
-                if snippets[k][0] > least:
-                    found[k].append(i)
+        first = min(snippets[owners[p]][0] for p in run)
+        for p in run:
+            if snippets[owners[p]][0] > first:
+                found[owners[p]].append(starts[p])
 
     for p in suffix_array(text):
-        k, i = owners[p], starts[p]
-        if k < 0 or len(snippets[k][1]) - i + GRAM + len(snippets[k][2]) < width:
+        k = owners[p]
+        if k < 0:
+            continue
+        content = text[p:p + max(sizes[k] - starts[p], least) + 1]
+        if content == last:
+            run.append(p)
             continue
-        before = len(snippets[k][1]) - i
-        content = text[p:p + before + 1 + max(0, width - GRAM - before - common)]
-        if content != last:
+        if len(run) > 1:
             close()
-            last, run = content, []
-        run.append((k, i))
-    close()
+        last, run = content, [p]
+    if len(run) > 1:
+        close()
     return found
 
 
