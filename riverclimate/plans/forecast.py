@@ -217,3 +217,28 @@ GROUP BY d.station_id, s.common_name, s.stress_temp_max_c, s.lethal_temp_max_c,
 REFERENCE_SQL["walk_forward_accuracy"] = WALK_FORWARD_ACCURACY_SQL
 REFERENCE_SQL["station_water_heat_days"] = STATION_WATER_HEAT_DAYS_SQL
 REFERENCE_SQL["water_species_exposure"] = WATER_SPECIES_EXPOSURE_SQL
+
+
+def thermal_stress_warnings(spark: SparkSession, base: str) -> DataFrame:
+    """For each station with a forecast and each species: the forecast peak, the limit it reaches and the first stressful day.
+
+    Forecasts are gathered by station, so the ten species meet one row of each.
+    """
+    days = (water_temperature_forecast(spark, base).where(F.col("forecast_water_temp_c").isNotNull()).groupBy("station_id")
+            .agg(F.max("forecast_water_temp_c").alias("peak_forecast_c"), F.collect_list(F.struct("day", "forecast_water_temp_c")).alias("days")))
+    species = read_table(spark, base, "fish_species").select("species_rank", "common_name", "stress_temp_max_c", "lethal_temp_max_c")
+    stressful = F.filter("days", lambda d: d["forecast_water_temp_c"] >= F.col("stress_temp_max_c"))
+    return days.crossJoin(species).select(
+        "station_id", "species_rank", "common_name", "peak_forecast_c",
+        F.when(F.col("peak_forecast_c") >= F.col("lethal_temp_max_c"), "lethal").when(F.col("peak_forecast_c") >= F.col("stress_temp_max_c"), "stress")
+        .otherwise("none").alias("warning"), F.array_min(F.transform(stressful, lambda d: d["day"])).alias("first_stress_day"))
+
+
+THERMAL_STRESS_WARNINGS_SQL = f"""
+WITH f AS (SELECT * FROM ({WATER_TEMPERATURE_FORECAST_SQL}) WHERE forecast_water_temp_c IS NOT NULL)
+SELECT station_id, species_rank, common_name, max(forecast_water_temp_c) AS peak_forecast_c,
+       CASE WHEN max(forecast_water_temp_c) >= any_value(lethal_temp_max_c) THEN 'lethal' WHEN max(forecast_water_temp_c) >= any_value(stress_temp_max_c) THEN 'stress'
+            ELSE 'none' END AS warning, min(day) FILTER (WHERE forecast_water_temp_c >= stress_temp_max_c) AS first_stress_day
+FROM f CROSS JOIN fish_species GROUP BY 1, 2, 3
+"""
+REFERENCE_SQL["thermal_stress_warnings"] = THERMAL_STRESS_WARNINGS_SQL

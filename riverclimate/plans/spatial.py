@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverclimate.functions.text import nan_to_null
 from riverclimate.functions.numeric import round_half_away
 from riverclimate.functions.geo import with_osgb
 from riverclimate.io import read_table
@@ -436,6 +437,22 @@ def station_climate_fallback(spark: SparkSession, base: str) -> DataFrame:
     return from_catchment.unionByName(from_site)
 
 
+def upstream_rain_and_flow(spark: SparkSession, base: str) -> DataFrame:
+    """Daily flow at each gauge with a catchment, beside that day's rain on the catchment and the rain of the seven days before."""
+    gauges = station_catchment_match(spark, base).select("station_id", "nrfa_station_id")
+    value = nan_to_null(F.col("value"))
+    flow = (tables.readings(spark, base, "FLOW").where(value.isNotNull()).join(gauges, "station_id")
+            .groupBy("station_id", "nrfa_station_id", F.to_date("date_time").alias("day")).agg(F.avg("value").alias("mean_flow"), F.max("value").alias("max_flow")))
+    rain = (catchment_hourly_rainfall(spark, base).groupBy("nrfa_station_id", F.to_date("validity_time").alias("day"))
+            .agg(F.sum("mean_rainfall_mm_1h").alias("mm")))
+    # Each day's rain is listed under the day itself and the seven that it is recent for.
+    recent = (rain.select("nrfa_station_id", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("ago"), "day", "mm")
+              .groupBy("nrfa_station_id", F.expr("date_add(day, ago)").alias("day"))
+              .agg(F.sum(F.when(F.col("ago") == 0, F.col("mm"))).alias("rain_mm"), F.sum(F.when(F.col("ago") > 0, F.col("mm"))).alias("rain_prev_7d_mm")))
+    return flow.join(recent, ["nrfa_station_id", "day"], "left").select(
+        "station_id", "day", "nrfa_station_id", "mean_flow", "max_flow", "rain_mm", "rain_prev_7d_mm")
+
+
 # Reference SQL over catchments and the river corridor.  Beside the tables it reads ``catchment_sites``, the (nrfa_station_id,
 # site_id) of sites inside catchments, and ``corridor``, the (site_id, dist_m) of sites near the river: DuckDB has no geometry to find them.
 _CATCHMENT_CTE = """
@@ -484,4 +501,10 @@ CATCHMENT_SQL = {
         FROM chosen JOIN daily ON daily.nrfa_station_id = gauge
         UNION ALL SELECT station_id, 'site', CAST(site_id AS VARCHAR), day, mean_temp_c, rainfall_mm
         FROM gauged JOIN nearest USING (station_id) JOIN site_days USING (site_id) WHERE station_id NOT IN (SELECT station_id FROM chosen)""",
+    "upstream_rain_and_flow": f"""WITH {_CATCHMENT_CTE},
+        wet AS (SELECT nrfa_station_id, CAST(validity_time AS DATE) AS day, sum(mean_rainfall_mm_1h) AS mm FROM rain GROUP BY 1, 2),
+        f AS (SELECT b.station_id, CAST(date_time AS DATE) AS day, g.nrfa_station_id, avg(value) AS mean_flow, max(value) AS max_flow
+              FROM backfill b JOIN gauges g ON g.station_id = b.station_id WHERE parameter = 'FLOW' AND value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2, 3)
+        SELECT f.*, (SELECT sum(mm) FROM wet WHERE wet.nrfa_station_id = f.nrfa_station_id AND wet.day = f.day) AS rain_mm,
+               (SELECT sum(mm) FROM wet WHERE wet.nrfa_station_id = f.nrfa_station_id AND wet.day BETWEEN f.day - 7 AND f.day - 1) AS rain_prev_7d_mm FROM f""",
 }

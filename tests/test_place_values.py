@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from riverclimate.plans import climate, spatial
+from riverclimate.plans import climate, hydrology, spatial
 from tests.compare import duck, rows_equal
 from tests.test_spatial import _inside
 
@@ -57,6 +57,8 @@ def given(request, root):
     con.executemany("INSERT INTO corridor VALUES (?, ?)", [(s, d) for s, lon, lat in sites if (d := to_river(lon, lat)) <= 5000] or [(-1, 0.0)])
     con.execute(f"CREATE VIEW nearest AS {spatial.NEAREST_MET_SITE_SQL}")
     con.execute(f"CREATE VIEW site_days AS {climate.SITE_DAILY_CLIMATE_SQL}")
+    con.execute(f"CREATE VIEW backfill AS {hydrology.READINGS_BACKFILL_SQL}")
+    con.execute(f"CREATE VIEW gauges AS {spatial.STATION_CATCHMENT_MATCH_SQL}")
     near = {i: to_river(p["a"], p["b"]) for i, p in stations if p["a"] is not None and p["b"] is not None}
     return base, con, shapes, near
 
