@@ -178,6 +178,13 @@ def rows_loaded_report(measures: DataFrame, readings: DataFrame, landed: DataFra
                     F.coalesce("n_corrected", F.lit(0)).cast("bigint").alias("n_corrected")))
 
 
+def monthly_summary(readings: DataFrame) -> DataFrame:
+    """Per measure and month: readings stored, those with a number, and the mean of these."""
+    number = F.nanvl("value", F.lit(None).cast("double"))
+    return (readings.groupBy("measure_id", F.trunc(F.to_date("date_time"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_readings"), F.count(number).alias("n_values"), F.avg(number).alias("mean_value")))
+
+
 def timestamp_plausibility(readings: DataFrame, first_year: int = 1990, last_year: int = 2030) -> DataFrame:
     """Flag a series whose timestamps include any year outside ``[first_year, last_year]``."""
     bad = ~F.year("date_time").between(first_year, last_year)

@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 
 from riverclimate.operators import ingest
 from riverclimate.operators.common import latest_by
+from riverclimate.streaming import store
 
 #: Landed reading rows, one per item per fetch.
 READING_LANDING_SCHEMA = StructType([
@@ -22,22 +23,14 @@ READING_LANDING_SCHEMA = StructType([
 ])
 
 
-#: What batches add to the table. Stated, because a batch may write no rows and so no file to infer it from.
-DELTA_SCHEMA = ("measure_id string, date_time timestamp_ntz, value double, quality string, station_id string, "
-                "parameter string, period int, period_name string, value_type string, unit_name string, "
-                "fetched_at timestamp, month date")
 ENVELOPE_SCHEMA = "day date, mean_c double, min_c double, max_c double, batch bigint"
 
 
-def _deltas(table_path: str) -> str:
-    return f"{table_path}/deltas"
-
-
 def readings_view(spark: SparkSession, table_path: str) -> DataFrame:
-    """The readings table: per key, the delta row with the latest fetch."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(_deltas(table_path))
+    """The readings table: per key, the stored row with the latest fetch."""
     cols = [c for c in ingest.READINGS_COLUMNS]
-    return latest_by(deltas.select(*cols, "fetched_at"), ingest.READING_KEY, "fetched_at").select(*cols)
+    rows = store.stored_rows(spark, table_path).select(*cols, "fetched_at")
+    return latest_by(rows, ingest.READING_KEY, "fetched_at").select(*cols)
 
 
 def envelope_view(spark: SparkSession, envelope_path: str) -> DataFrame:
@@ -73,15 +66,15 @@ def start_readings_ingest(spark: SparkSession, source: str, measures: DataFrame,
         known, unknown = ingest.denormalise(latest, attrs)
         rows = known.select(*ingest.READINGS_COLUMNS, "fetched_at",
                             F.trunc(F.to_date("date_time"), "month").alias("month"))
-        rows.write.mode("overwrite").partitionBy("month").parquet(f"{_deltas(table_path)}/batch={batch_id}")
+        store.write_batch(rows, table_path, batch_id)
         unknown.write.mode("overwrite").parquet(f"{table_path}/quarantine/batch={batch_id}")
         if envelope_path is None:
             return
-        touched = (spark.read.schema(DELTA_SCHEMA).parquet(f"{_deltas(table_path)}/batch={batch_id}")
+        touched = (spark.read.schema(store.ROW_SCHEMA).parquet(store.batch_folder(table_path, batch_id))
                    .where(F.col("parameter") == "TEMPERATURE")
                    .select(F.to_date("date_time").alias("day"), "month").distinct())
         # The semi-join on the partition column prunes the table to the touched months.
-        current = (spark.read.schema(DELTA_SCHEMA).parquet(_deltas(table_path))
+        current = (store.stored_rows(spark, table_path)
                    .join(F.broadcast(touched.select("month").distinct()), "month", "left_semi")
                    .withColumn("day", F.to_date("date_time"))
                    .join(F.broadcast(touched.select("day")), "day", "left_semi"))
