@@ -379,17 +379,14 @@ def _member_edges(spark: SparkSession, base: str) -> DataFrame:
 
 def dissolve_tidal_catchments(spark: SparkSession, base: str) -> DataFrame:
     """Union of the catchments mapped to each tidal station, with its true area."""
-    from riverclimate.operators.dissolve import union_geometry
-
-    shp = tables.parsed_shapes(spark, base).select("nrfa_station_id")
-    members = (read_table(spark, base, "station_catchments").select("station_id", "nrfa_station_id").distinct()
-               .join(shp, "nrfa_station_id", "left_semi")
-               .select(F.col("station_id").alias("grp"), F.col("nrfa_station_id").alias("id")))
-    counts = members.groupBy("grp").agg(F.count(F.lit(1)).cast("int").alias("n_members"))
-    u = union_geometry(members, _member_edges(spark, base))
-    return (counts.join(u, "grp", "left")
-            .select(F.col("grp").alias("station_id"), "n_members",
-                    F.coalesce("union_area_km2", F.lit(0.0)).alias("union_area_km2"), "geometry"))
+    from riverclimate.operators.boundaries import union_geometry
+    from riverclimate.plans.lineage import cut_lineage
+
+    members = read_table(spark, base, "station_catchments").select(F.col("station_id").alias("grp"), F.col("nrfa_station_id").alias("id")).distinct()
+    # The shapes are read several times and so are the unions.
+    unions = cut_lineage(union_geometry(members, cut_lineage(tables.parsed_shapes(spark, base)))).withColumnRenamed("grp", "station_id")
+    areas = polygons.planar_areas(unions, "station_id").withColumnRenamed("computed_area_km2", "union_area_km2")
+    return unions.join(areas, "station_id", "left").select("station_id", "n_members", F.coalesce("union_area_km2", F.lit(0.0)).alias("union_area_km2"), "geometry")
 
 
 def catchment_overlap_share(spark: SparkSession, base: str, min_km2: float = 1e-9) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from riverclimate.operators import dissolve, polygons
+from riverclimate.operators import boundaries, dissolve, polygons
 
 
 def _square(x0, y0, s):
@@ -22,7 +22,8 @@ def _areas(spark, shapes):
 
 def _union(spark, shapes, ids):
     members = spark.createDataFrame([("g", i) for i in ids], "grp string, id string")
-    return dissolve.union_geometry(members, dissolve.projected_edges(shapes)).first()
+    union = boundaries.union_geometry(members, shapes)
+    return union.join(polygons.planar_areas(union, "grp").withColumnRenamed("computed_area_km2", "union_area_km2"), "grp").first()
 
 
 def test_adjacent_squares_union_is_their_sum(spark):
@@ -82,3 +83,48 @@ def test_sweep_agrees_with_shoelace_on_stored_catchments(spark, root):
     assert union.keys() == shoelace.keys()
     for k in shoelace:
         assert union[k] == pytest.approx(shoelace[k], rel=1e-7)
+
+
+def _rings(row):
+    return [[[(p["lon"], p["lat"]) for p in ring] for ring in part] for part in row["geometry"]]
+
+
+def test_one_member_returns_its_own_rings(spark):
+    hole = list(reversed(_square(-0.99, 51.01, 0.01)))
+    shapes = _shapes(spark, [("a", [[_square(-1.0, 51.0, 0.03), hole]])])
+    assert _rings(_union(spark, shapes, ["a", "unknown"])) == [[_square(-1.0, 51.0, 0.03), hole]]
+
+
+def test_adjoining_squares_give_one_ring(spark):
+    # The second square touches a part of the first one's side only.
+    shapes = _shapes(spark, [("a", [[_square(0.0, 50.0, 2.0)]]), ("b", [[_square(2.0, 50.5, 1.0)]])])
+    (part,) = _rings(_union(spark, shapes, ["a", "b"]))
+    assert len(part) == 1 and part[0][0] == part[0][-1]
+    assert set(part[0]) == {(0.0, 50.0), (2.0, 50.0), (2.0, 50.5), (3.0, 50.5), (3.0, 51.5), (2.0, 51.5), (2.0, 52.0), (0.0, 52.0)}
+
+
+def test_members_around_a_gap_leave_a_hole_and_touching_ones_two_shells(spark):
+    sides = [(0.0, 50.0, 3.0, 51.0), (0.0, 52.0, 3.0, 53.0), (0.0, 51.0, 1.0, 52.0), (2.0, 51.0, 3.0, 52.0), (3.0, 53.0, 4.0, 54.0)]
+    box = [(f"s{i}", [[[(x0, y0), (x0, y1), (x1, y1), (x1, y0), (x0, y0)]]]) for i, (x0, y0, x1, y1) in enumerate(sides)]
+    frame, corner = sorted(_rings(_union(spark, _shapes(spark, box), [i for i, _ in box])), key=len, reverse=True)
+    assert len(corner) == 1 and set(corner[0]) == {(3.0, 53.0), (4.0, 53.0), (4.0, 54.0), (3.0, 54.0)}
+    assert len(frame) == 2 and set(frame[1]) == {(1.0, 51.0), (2.0, 51.0), (2.0, 52.0), (1.0, 52.0)}
+
+
+def test_unions_agree_with_the_sweep_on_stored_catchments(spark, root):
+    import os
+
+    from riverclimate.io import read_table
+    from riverclimate.plans import spatial, tables
+
+    base = os.path.join(root, "sf0.1")
+    got = {r["station_id"]: r for r in spatial.dissolve_tidal_catchments(spark, base).collect()}
+    shapes = tables.parsed_shapes(spark, base)
+    members = (read_table(spark, base, "station_catchments").select(F.col("station_id").alias("grp"), F.col("nrfa_station_id").alias("id")).distinct()
+               .join(shapes.select(F.col("nrfa_station_id").alias("id")), "id", "left_semi"))
+    want = {r["grp"]: r["union_area_km2"] for r in dissolve.union_area(members, dissolve.projected_edges(shapes)).collect()}
+    assert got.keys() == want.keys() and max(r["n_members"] for r in got.values()) > 1
+    for k, area in want.items():
+        assert got[k]["union_area_km2"] == pytest.approx(area, rel=2e-3), k
+    for r in got.values():
+        assert all(ring[0] == ring[-1] for part in r["geometry"] for ring in part)
