@@ -73,6 +73,19 @@ def denormalise(readings: DataFrame, attributes: DataFrame) -> tuple[DataFrame,
     return known, unknown
 
 
+def rows_to_merge(landed: DataFrame, measures: DataFrame, stored: DataFrame, fetched_since: dt.datetime,
+                  start: str | dt.date, end: str | dt.date, buffer_days: int = 7) -> DataFrame:
+    """Landed rows fetched since then, and earlier ones inside the ranges that a measure lacks."""
+    ranges = missing_ranges(measures, coverage(stored), start, end, buffer_days)
+    day = F.to_date("date_time")
+    late = F.col("fetched_at") >= F.lit(fetched_since)
+    missing = landed.where(~late).join(
+        ranges,
+        (landed["measure_id"] == ranges["r_measure"]) & day.between(ranges["range_start"], ranges["range_end"]),
+        "left_semi")
+    return landed.where(late).unionByName(missing)
+
+
 def readings_backfill(raw: DataFrame, measures: DataFrame, stations: DataFrame,
                       start: str | dt.date = "2021-01-01", end: str | dt.date = "2026-01-01",
                       stored: DataFrame | None = None, buffer_days: int = 7,
@@ -91,14 +104,7 @@ def readings_backfill(raw: DataFrame, measures: DataFrame, stations: DataFrame,
     attrs = measure_attributes(measures, stations)
     landed = window_filter(raw, start, end)
     if stored is not None and fetched_since is not None:
-        ranges = missing_ranges(measures, coverage(stored), start, end, buffer_days)
-        day = F.to_date("date_time")
-        late = F.col("fetched_at") >= F.lit(fetched_since)
-        missing = landed.where(~late).join(
-            ranges,
-            (landed["measure_id"] == ranges["r_measure"]) & day.between(ranges["range_start"], ranges["range_end"]),
-            "left_semi")
-        landed = landed.where(late).unionByName(missing)
+        landed = rows_to_merge(landed, measures, stored, fetched_since, start, end, buffer_days)
     latest = latest_reading_per_key(landed)
     known, unknown = denormalise(latest, attrs)
     fresh = known.select(*READINGS_COLUMNS, "fetched_at")
@@ -107,10 +113,11 @@ def readings_backfill(raw: DataFrame, measures: DataFrame, stations: DataFrame,
     return partial_upsert(stored, fresh), unknown
 
 
-def partial_upsert(target: DataFrame, updates: DataFrame, order: str = "fetched_at") -> DataFrame:
+def partial_upsert(target: DataFrame, updates: DataFrame, order: str = "fetched_at",
+                   changing: tuple[str, ...] = ("value", "quality")) -> DataFrame:
     """Merge updates into stored readings.
 
-    On a key clash only ``value`` and ``quality`` change, and they change even
+    On a key clash only the ``changing`` columns change, and they change even
     to NULL; every other column keeps the stored value.  New keys enter with
     their own columns.  Among several updates of one key the one with the
     greatest ``order`` wins.
@@ -124,7 +131,7 @@ def partial_upsert(target: DataFrame, updates: DataFrame, order: str = "fetched_
     j = t.join(u, cond, "full_outer")
     out = []
     for c in cols:
-        if c in ("value", "quality"):
+        if c in changing:
             out.append(F.when(F.col("u_present"), F.col(f"u_{c}")).otherwise(F.col(f"t_{c}")).alias(c))
         elif f"u_{c}" in j.columns:
             out.append(F.when(F.col("t_present"), F.col(f"t_{c}")).otherwise(F.col(f"u_{c}")).alias(c))

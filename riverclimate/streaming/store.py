@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverclimate.io import file_system, folder_names
 from riverclimate.operators import ingest
 from riverclimate.operators.common import latest_by
 
@@ -27,27 +28,13 @@ ROW_SCHEMA = ("measure_id string, date_time timestamp_ntz, value double, quality
 _written: set[str] = set()
 
 
-def _folder(spark: SparkSession, path: str):
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
-
-
-def _names(spark: SparkSession, path: str, marker: str = "") -> list[str]:
-    """Names in a folder, in order; with ``marker``, of those folders that hold a file of that name."""
-    fs, folder = _folder(spark, path)
-    if not fs.exists(folder):
-        return []
-    names = sorted(entry.getPath().getName() for entry in fs.listStatus(folder))
-    return [n for n in names if not marker or fs.exists(_folder(spark, f"{path}/{n}/{marker}")[1])]
-
-
 def batch_folder(table_path: str, batch_id: int) -> str:
     return f"{table_path}/deltas/batch={batch_id}"
 
 
 def snapshot(spark: SparkSession, table_path: str) -> tuple[int, str | None]:
     """The last batch that the newest complete snapshot holds, and its folder; -1 and None without one."""
-    complete = _names(spark, f"{table_path}/snapshots", "_SUCCESS")
+    complete = folder_names(spark, f"{table_path}/snapshots", complete=True)
     return (int(complete[-1].split("-")[0]), f"{table_path}/snapshots/{complete[-1]}") if complete else (-1, None)
 
 
@@ -82,7 +69,7 @@ def compact(spark: SparkSession, table_path: str, checkpoint: str) -> int:
     time. Without new batches nothing is done. The replaced folders stay for
     readers that have begun on them, until ``remove_replaced``.
     """
-    committed = max((int(n) for n in _names(spark, f"{checkpoint}/commits") if n.isdigit()), default=-1)
+    committed = max((int(n) for n in folder_names(spark, f"{checkpoint}/commits") if n.isdigit()), default=-1)
     held, _ = snapshot(spark, table_path)
     if committed <= held:
         return held
@@ -103,11 +90,11 @@ def remove_replaced(spark: SparkSession, table_path: str) -> list[str]:
     can be removed at any time.
     """
     through, newest = snapshot(spark, table_path)
-    batches = [n for n in _names(spark, f"{table_path}/deltas") if n.startswith("batch=") and int(n[6:]) <= through]
+    batches = [n for n in folder_names(spark, f"{table_path}/deltas") if n.startswith("batch=") and int(n[6:]) <= through]
     replaced = [f"{table_path}/deltas/{n}" for n in batches]
-    replaced += [p for n in _names(spark, f"{table_path}/snapshots", "_SUCCESS") if (p := f"{table_path}/snapshots/{n}") != newest]
+    replaced += [p for n in folder_names(spark, f"{table_path}/snapshots", complete=True) if (p := f"{table_path}/snapshots/{n}") != newest]
     for path in _written.intersection(replaced):
-        fs, folder = _folder(spark, path)
+        fs, folder = file_system(spark, path)
         fs.delete(folder, True)
         _written.discard(path)
         replaced.remove(path)
