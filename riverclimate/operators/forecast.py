@@ -111,3 +111,23 @@ def air_water_comparison(train: DataFrame, nearest: DataFrame) -> DataFrame:
     return g.join(nearest.select("station_id", "site_id", "site_name", "dist_m"), "station_id", "inner").select(
         "station_id", "site_id", "site_name", "dist_m", "days_compared", "mean_water_temp_c", "mean_air_temp_c",
         "mean_water_minus_air_c", "air_water_corr")
+
+
+def warning_record(forecasts: DataFrame, species: DataFrame) -> DataFrame:
+    """Per species and limit: station-days warned of and hot, hot only, warned of only, and neither.
+
+    All four follow from how often the forecast, the actual value and the
+    lower of the two reach a limit. So each value is counted once, and only
+    meets the limits that it reaches.
+    """
+    both = F.col("forecast_c").isNotNull() & ~F.isnan("forecast_c") & F.col("actual_c").isNotNull() & ~F.isnan("actual_c")
+    kinds = {"warned": F.col("forecast_c"), "hot": F.col("actual_c"), "hits": F.least("forecast_c", "actual_c"), "days": F.lit(float("inf"))}
+    reached = (forecasts.where(both).select(F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("c")) for k, v in kinds.items()])).alias("v"))
+               .groupBy("v.kind", "v.c").count())
+    limits = species.select("species_rank", "common_name", F.explode(F.array(
+        F.struct(F.lit("stress").alias("level"), F.col("stress_temp_max_c").alias("limit")),
+        F.struct(F.lit("lethal").alias("level"), F.col("lethal_temp_max_c").alias("limit")))).alias("l")).select("species_rank", "common_name", "l.*")
+    n = {k: F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("count"))), F.lit(0)) for k in kinds}
+    return (limits.join(reached, F.col("c") >= F.col("limit"), "left").groupBy("species_rank", "level", "common_name")
+            .agg(n["hits"].alias("hits"), (n["hot"] - n["hits"]).alias("misses"), (n["warned"] - n["hits"]).alias("false_alarms"),
+                 (n["days"] - n["hot"] - n["warned"] + n["hits"]).alias("quiet")))

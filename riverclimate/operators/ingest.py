@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverclimate.operators.common import latest_by
@@ -185,6 +185,26 @@ def rows_loaded_report(measures: DataFrame, readings: DataFrame, landed: DataFra
                     F.coalesce("n_corrected", F.lit(0)).cast("bigint").alias("n_corrected")))
 
 
+def reading_gaps(readings: DataFrame) -> DataFrame:
+    """Holes inside each series: readings that follow each other more than the measure's period apart.
+
+    Readings are compared within a day, and the ends of the days with each
+    other, so that a series with very many readings is no task of its own.
+    """
+    series = readings.where("period > 0").select("measure_id", F.col("period").cast("bigint").alias("period"), "date_time",
+                                                 F.to_date("date_time").alias("day"))
+    in_day = Window.partitionBy("measure_id", "day").orderBy("date_time")
+    within = series.select("measure_id", "period", F.col("date_time").alias("gap_start"), F.lead("date_time").over(in_day).alias("gap_end"))
+    days = series.groupBy("measure_id", "day").agg(F.any_value("period").alias("period"), F.min("date_time").alias("first"), F.max("date_time").alias("last"))
+    between = days.select("measure_id", "period", F.col("last").alias("gap_start"),
+                          F.lead("first").over(Window.partitionBy("measure_id").orderBy("day")).alias("gap_end"))
+    apart = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end"))
+    # The last missing time lies before the end of the gap, never on it.
+    missing = F.expr("(apart - 1) div (period * 1000000)")
+    return (within.unionByName(between).withColumn("apart", apart).where("apart > period * 1000000")
+            .select("measure_id", "gap_start", "gap_end", missing.alias("missing_readings")))
+
+
 def monthly_summary(readings: DataFrame) -> DataFrame:
     """Per measure and month: readings stored, those with a number, and the mean of these."""
     number = F.nanvl("value", F.lit(None).cast("double"))

@@ -242,3 +242,20 @@ SELECT station_id, species_rank, common_name, max(forecast_water_temp_c) AS peak
 FROM f CROSS JOIN fish_species GROUP BY 1, 2, 3
 """
 REFERENCE_SQL["thermal_stress_warnings"] = THERMAL_STRESS_WARNINGS_SQL
+
+
+def warning_track_record(spark: SparkSession, base: str) -> DataFrame:
+    """How often week-ahead heat warnings came true, were missed or were false alarms."""
+    return forecast.warning_record(walk_forward_backtest(spark, base), read_table(spark, base, "fish_species"))
+
+
+WARNING_TRACK_RECORD_SQL = f"""
+WITH b AS MATERIALIZED (SELECT * FROM ({WALK_FORWARD_BACKTEST_SQL}) WHERE NOT isnan(forecast_c) AND NOT isnan(actual_c)),
+l AS (SELECT species_rank, 'stress' AS level, common_name, stress_temp_max_c AS t FROM fish_species
+      UNION ALL SELECT species_rank, 'lethal', common_name, lethal_temp_max_c FROM fish_species)
+SELECT species_rank, level, common_name, count(*) FILTER (WHERE forecast_c >= t AND actual_c >= t) AS hits,
+       count(*) FILTER (WHERE forecast_c < t AND actual_c >= t) AS misses, count(*) FILTER (WHERE forecast_c >= t AND actual_c < t) AS false_alarms,
+       count(*) FILTER (WHERE forecast_c < t AND actual_c < t) AS quiet
+FROM l LEFT JOIN b ON true GROUP BY ALL
+"""
+REFERENCE_SQL["warning_track_record"] = WARNING_TRACK_RECORD_SQL

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riverclimate.functions.numeric import round_half_away
 from riverclimate.io import read_table
-from riverclimate.operators import ingest, stations
+from riverclimate.operators import ingest, stations, trends
 from riverclimate.plans import tables
 from riverclimate.sources import hydrology
 
@@ -88,6 +88,21 @@ def missing_reading_ranges(spark: SparkSession, base: str) -> DataFrame:
             .withColumnRenamed("r_measure", "measure_id"))
 
 
+def reading_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Holes inside the stored series, which the first and last date of a measure don't show."""
+    return ingest.reading_gaps(tables.readings(spark, base))
+
+
+def river_warming_trend(spark: SparkSession, base: str) -> DataFrame:
+    """How fast the water at each station warms, free of the seasons."""
+    return trends.seasonal_trend(trends.daily_means(tables.readings(spark, base, "TEMPERATURE"), "mean_c"), "mean_c")
+
+
+def river_flow_status(spark: SparkSession, base: str) -> DataFrame:
+    """How low the river runs at each gauge, against its own record."""
+    return trends.flow_status(trends.daily_means(tables.readings(spark, base, "FLOW"), "flow"))
+
+
 def measure_readings_report(spark: SparkSession, base: str) -> DataFrame:
     return ingest.rows_loaded_report(tables.current_measures(spark, base), tables.readings(spark, base),
                                      read_table(spark, base, "hydro_readings"),
@@ -351,7 +366,38 @@ SELECT per.station_id, per.parameter, per.river_name, params.parameters, per.uni
 FROM per JOIN params USING (station_id)
 """
 
+READING_GAPS_SQL = f"""
+WITH {READINGS_CTE},
+follow AS (SELECT measure_id, period, date_time AS gap_start, lead(date_time) OVER (PARTITION BY measure_id ORDER BY date_time) AS gap_end
+           FROM readings WHERE period > 0)
+SELECT measure_id, gap_start, gap_end,
+       CAST(ceil((epoch_us(gap_end) - epoch_us(gap_start)) / (period * 1e6)) AS BIGINT) - 1 AS missing_readings
+FROM follow WHERE gap_end > gap_start + to_seconds(period)
+"""
+
+RIVER_WARMING_TREND_SQL = f"""
+WITH {READINGS_CTE},
+daily AS (SELECT station_id, CAST(date_time AS DATE) AS day, avg(value) AS v FROM readings
+          WHERE parameter = 'TEMPERATURE' AND station_id IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2),
+m AS (SELECT station_id, year(day) AS y, month(day) AS m, avg(v) AS v FROM daily GROUP BY 1, 2, 3),
+span AS (SELECT station_id, CAST(min(y) AS INTEGER) AS first_year, CAST(max(y) AS INTEGER) AS last_year FROM m GROUP BY 1)
+SELECT station_id, median((b.v - a.v) / (b.y - a.y)) AS trend_c_per_year, count(*) AS n_pairs, any_value(first_year) AS first_year, any_value(last_year) AS last_year
+FROM m a JOIN m b USING (station_id, m) JOIN span USING (station_id) WHERE b.y > a.y GROUP BY 1
+"""
+
+RIVER_FLOW_STATUS_SQL = f"""
+WITH {READINGS_CTE},
+daily AS (SELECT station_id, CAST(date_time AS DATE) AS day, avg(value) AS f FROM readings
+          WHERE parameter = 'FLOW' AND station_id IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2),
+s AS (SELECT station_id, count(*) AS n_days, max(day) AS last_day, arg_max(f, day) AS last_flow, quantile_cont(f, 0.05) AS q95,
+             quantile_cont(f, 0.5) AS q50, quantile_cont(f, 0.9) AS q10 FROM daily GROUP BY 1)
+SELECT s.*, (SELECT count(*) FROM daily d WHERE d.station_id = s.station_id AND d.f > s.last_flow + 1e-9 * abs(s.last_flow)) / n_days AS days_above_share FROM s
+"""
+
 REFERENCE_SQL = {
+    "reading_gaps": READING_GAPS_SQL,
+    "river_warming_trend": RIVER_WARMING_TREND_SQL,
+    "river_flow_status": RIVER_FLOW_STATUS_SQL,
     "series_header": SERIES_HEADER_SQL,
     "load_station_feed": LOAD_STATION_FEED_SQL,
     "station_types_table": STATION_TYPES_TABLE_SQL,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverclimate.io import read_table
 from riverclimate.operators import climate, spatial
 from riverclimate.operators.common import latest_by
 from riverclimate.plans import tables
+from riverclimate.plans.lineage import cut_lineage
 from riverclimate.sources import outages
 from riverclimate.streaming.faults import CURRENT_COLUMNS
 
@@ -59,6 +60,37 @@ def outage_weather(spark: SparkSession, base: str, zone: str = "Europe/London")
             .select("incident_reference", "cause_code", "exceptional_event", "site_id", "dist_m", "screen_temperature_c", "rainfall_mm_1h"))
 
 
+def _weather_bands(temperature: str, rainfall: str) -> Column:
+    """The bands an hour lies in: five degrees wide, and whole millimetres of rain, of which 0 is dry."""
+    bands = F.array(F.struct(F.lit("temperature").alias("variable"), (F.floor(F.col(temperature) / 5) * 5).cast("int").alias("band")),
+                    F.struct(F.lit("rainfall").alias("variable"), F.ceil(F.nanvl(rainfall, F.lit(None).cast("double"))).cast("int").alias("band")))
+    return F.explode(F.filter(bands, lambda b: b["band"].isNotNull()))
+
+
+def outage_risk_by_weather(spark: SparkSession, base: str) -> DataFrame:
+    """Interruptions per site-hour in each band of temperature and rainfall, against the cause's average.
+
+    Hot or wet hours are rare, so counts of incidents alone would tell how
+    often such weather comes and not what it does.
+    """
+    incidents = (outage_weather(spark, base).where("site_id is not null")
+                 .select("cause_code", _weather_bands("screen_temperature_c", "rainfall_mm_1h").alias("b"))
+                 .groupBy("cause_code", "b.variable", "b.band").agg(F.count("*").alias("n_incidents"), F.lit(0).cast("bigint").alias("site_hours")))
+    incidents = cut_lineage(incidents)
+    sites = tables.located_sites(spark, base).select("site_id")
+    hours = (tables.air_observations(spark, base).where("t is not null").join(sites, "site_id", "left_semi")
+             .join(tables.rain_hours(spark, base).select("site_id", "validity_time", "rainfall_mm_1h"), ["site_id", "validity_time"], "left")
+             .select(_weather_bands("t", "rainfall_mm_1h").alias("b")).groupBy("b.variable", "b.band").agg(F.count("*").alias("site_hours")))
+    # Every cause gets all bands; both are short lists.
+    causes = incidents.select("cause_code").distinct().select("cause_code", F.explode(F.array(F.lit("temperature"), F.lit("rainfall"))).alias("variable"))
+    bands = causes.join(hours, "variable").withColumn("n_incidents", F.lit(0).cast("bigint"))
+    counts = incidents.unionByName(bands).groupBy("cause_code", "variable", "band").agg(F.sum("n_incidents").alias("n_incidents"), F.sum("site_hours").alias("site_hours"))
+    cause = Window.partitionBy("cause_code", "variable")
+    average = F.sum("n_incidents").over(cause) / F.sum("site_hours").over(cause)
+    risk = F.when(average > 0, F.col("n_incidents") / F.col("site_hours") / average)
+    return counts.select("cause_code", "variable", "band", "n_incidents", "site_hours", risk.alias("relative_risk"))
+
+
 def supply_reliability(spark: SparkSession, base: str) -> DataFrame:
     """Customers interrupted and customer minutes lost per licence area and regulatory year, and the part of exceptional events."""
     stages = load_interruption_feed(spark, base)
@@ -109,6 +141,24 @@ SELECT licence_area, regulatory_year, count(DISTINCT incident_reference) AS n_in
 FROM timed GROUP BY ALL
 """
 
+OUTAGE_RISK_BY_WEATHER_SQL = f"""
+WITH i AS MATERIALIZED (SELECT cause_code, screen_temperature_c AS t, rainfall_mm_1h AS r FROM ({OUTAGE_WEATHER_SQL}) WHERE site_id IS NOT NULL),
+h AS MATERIALIZED (SELECT o.t, CASE WHEN NOT isnan(p.rainfall_mm_1h) THEN p.rainfall_mm_1h END AS r
+  FROM (SELECT site_id, validity_time, any_value(screen_temperature_c) AS t FROM site_temperature GROUP BY 1, 2) o
+  JOIN met_sites s ON s.site_id = o.site_id AND NOT isnan(s.latitude) AND NOT isnan(s.longitude)
+  LEFT JOIN site_precipitation p ON p.site_id = o.site_id AND p.validity_time = o.validity_time WHERE NOT isnan(o.t)),
+hb AS (SELECT 'temperature' AS variable, CAST(floor(t / 5) * 5 AS INTEGER) AS band, count(*) AS site_hours FROM h GROUP BY 2
+       UNION ALL SELECT 'rainfall', CAST(ceil(r) AS INTEGER), count(*) FROM h WHERE r IS NOT NULL GROUP BY 2),
+ib AS (SELECT cause_code, 'temperature' AS variable, CAST(floor(t / 5) * 5 AS INTEGER) AS band FROM i
+       UNION ALL SELECT cause_code, 'rainfall', CAST(ceil(r) AS INTEGER) FROM i WHERE r IS NOT NULL),
+n AS (SELECT c.cause_code, hb.variable, hb.band, hb.site_hours,
+             (SELECT count(*) FROM ib WHERE ib.cause_code IS NOT DISTINCT FROM c.cause_code AND ib.variable = hb.variable AND ib.band = hb.band) AS n_incidents
+      FROM (SELECT DISTINCT cause_code FROM i) c CROSS JOIN hb)
+SELECT cause_code, variable, band, n_incidents, site_hours,
+       n_incidents / site_hours / nullif(sum(n_incidents) OVER w / sum(site_hours) OVER w, 0) AS relative_risk
+FROM n WINDOW w AS (PARTITION BY cause_code, variable)
+"""
+
 LOAD_FAULT_FEED_SQL = """
 SELECT DISTINCT ON (incident_reference, polled_at) incident_reference, polled_at, power_cut_type, creation_datetime,
        no_customers_affected, status_id, geopoint.lon AS lon, geopoint.lat AS lat, operating_zone
@@ -129,4 +179,4 @@ ORDER BY creation_datetime DESC NULLS LAST, incident_reference LIMIT 100
 """
 
 REFERENCE_SQL = {"load_fault_feed": LOAD_FAULT_FEED_SQL, "fault_page": FAULT_PAGE_SQL, "outage_weather": OUTAGE_WEATHER_SQL,
-                 "supply_reliability": SUPPLY_RELIABILITY_SQL}
+                 "supply_reliability": SUPPLY_RELIABILITY_SQL, "outage_risk_by_weather": OUTAGE_RISK_BY_WEATHER_SQL}

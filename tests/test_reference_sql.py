@@ -33,7 +33,8 @@ SPARSE = [(climate, "site_climate_join"), (climate, "site_daily_climate"), (clim
           (forecast, "water_model_training_table"), (forecast, "water_temperature_forecast"),
           (forecast, "walk_forward_backtest"), (forecast, "walk_forward_accuracy"),
           (forecast, "water_species_exposure"), (forecast, "station_air_water_comparison"),
-          (forecast, "station_water_heat_days"), (forecast, "thermal_stress_events"), (forecast, "thermal_stress_warnings")]
+          (forecast, "station_water_heat_days"), (forecast, "thermal_stress_events"), (forecast, "thermal_stress_warnings"),
+          (forecast, "warning_track_record"), (outages, "outage_risk_by_weather"), (hydrology, "river_warming_trend")]
 
 
 @pytest.mark.parametrize("mod,name", SPARSE, ids=[n for _, n in SPARSE])
