@@ -9,7 +9,7 @@ from riverclimate.functions.text import nan_to_null
 from riverclimate.functions.numeric import round_half_away
 from riverclimate.functions.geo import with_osgb
 from riverclimate.io import read_table
-from riverclimate.operators import climate, polygons, spatial, stations
+from riverclimate.operators import climate, polygons, spatial, stations, trends
 from riverclimate.plans import tables
 from riverclimate.sources import exports
 
@@ -450,6 +450,17 @@ def upstream_rain_and_flow(spark: SparkSession, base: str) -> DataFrame:
         "station_id", "day", "nrfa_station_id", "mean_flow", "max_flow", "rain_mm", "rain_prev_7d_mm")
 
 
+def rain_to_flow_lag(spark: SparkSession, base: str) -> DataFrame:
+    """How many hours after rain on its catchment each gauge's flow responds: the correlation at each lag up to two days."""
+    hour = lambda time: F.floor(F.unix_seconds(F.col(time).cast("timestamp")) / 3600)
+    gauges = station_catchment_match(spark, base).select("station_id", "nrfa_station_id")
+    flow = (tables.readings(spark, base, "FLOW").where((F.col("period") <= 3600) & nan_to_null(F.col("value")).isNotNull()).join(gauges, "station_id")
+            .groupBy("station_id", "nrfa_station_id", hour("date_time").alias("hour")).agg(F.avg("value").alias("flow")))
+    rain = (catchment_hourly_rainfall(spark, base).where("mean_rainfall_mm_1h is not null and validity_time = date_trunc('HOUR', validity_time)")
+            .select("nrfa_station_id", hour("validity_time").alias("hour"), F.col("mean_rainfall_mm_1h").alias("rain")))
+    return trends.lagged_correlation(flow, rain)
+
+
 # Reference SQL over catchments and the river corridor.  Beside the tables it reads ``catchment_sites``, the (nrfa_station_id,
 # site_id) of sites inside catchments, and ``corridor``, the (site_id, dist_m) of sites near the river: DuckDB has no geometry to find them.
 _CATCHMENT_CTE = """
@@ -504,4 +515,14 @@ CATCHMENT_SQL = {
               FROM backfill b JOIN gauges g ON g.station_id = b.station_id WHERE parameter = 'FLOW' AND value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2, 3)
         SELECT f.*, (SELECT sum(mm) FROM wet WHERE wet.nrfa_station_id = f.nrfa_station_id AND wet.day = f.day) AS rain_mm,
                (SELECT sum(mm) FROM wet WHERE wet.nrfa_station_id = f.nrfa_station_id AND wet.day BETWEEN f.day - 7 AND f.day - 1) AS rain_prev_7d_mm FROM f""",
+    "rain_to_flow_lag": f"""WITH {_CATCHMENT_CTE},
+        f AS (SELECT b.station_id, g.nrfa_station_id, date_trunc('hour', date_time) AS h, avg(value) AS flow FROM backfill b JOIN gauges g ON g.station_id = b.station_id
+              WHERE parameter = 'FLOW' AND period <= 3600 AND NOT isnan(value) GROUP BY 1, 2, 3),
+        lags AS (SELECT DISTINCT station_id, nrfa_station_id, CAST(unnest(range(49)) AS INTEGER) AS lag_h FROM f),
+        c AS (SELECT l.station_id, l.lag_h, l.nrfa_station_id, count(mean_rainfall_mm_1h) AS n_hours,
+                     CASE WHEN min(flow) FILTER (WHERE mean_rainfall_mm_1h IS NOT NULL) < max(flow) FILTER (WHERE mean_rainfall_mm_1h IS NOT NULL)
+                           AND min(mean_rainfall_mm_1h) < max(mean_rainfall_mm_1h) THEN corr(flow, mean_rainfall_mm_1h) END AS correlation
+              FROM lags l JOIN f ON f.station_id = l.station_id
+              LEFT JOIN rain r ON r.nrfa_station_id = l.nrfa_station_id AND r.validity_time = f.h - to_hours(l.lag_h) GROUP BY 1, 2, 3)
+        SELECT *, correlation IS NOT NULL AND row_number() OVER (PARTITION BY station_id ORDER BY round(correlation, 9) DESC NULLS LAST, lag_h) = 1 AS is_best FROM c""",
 }

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from riverclimate.plans import climate, hydrology, spatial
+from riverclimate.plans import briefing, climate, forecast, hydrology, spatial
 from tests.compare import duck, rows_equal
 from tests.test_spatial import _inside
 
@@ -110,3 +110,24 @@ def test_stations_near_the_river_are_chosen(spark, given):
     useful = measured.get("TEMPERATURE", set()) | measured.get("FLOW", set())
     want = {i: "river" for i, d in near.items() if d <= 1000 and i in useful} | {i: "sample" for i in sample}
     assert dict(map(tuple, spatial.select_stations_to_load(spark, base).collect())) == want
+
+
+def test_briefing_states_the_facts_of_each_station(spark, given):
+    base, con, _, _ = given
+    want = con.sql(f"""
+        WITH rain AS (SELECT nrfa_station_id, CAST(validity_time AS DATE) AS day, avg(rainfall_mm_1h) AS mm
+                      FROM (SELECT DISTINCT site_id, validity_time, rainfall_mm_1h FROM site_precipitation) JOIN catchment_sites USING (site_id)
+                      GROUP BY nrfa_station_id, validity_time),
+        v AS (SELECT station_id, date_time, value FROM backfill WHERE parameter = 'TEMPERATURE' AND NOT isnan(value)),
+        l AS (SELECT station_id, date_time AS newest, max(value) AS c FROM v GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY date_time DESC) = 1),
+        w AS (SELECT station_id, max(peak_forecast_c) AS peak, coalesce(list(common_name ORDER BY species_rank) FILTER (WHERE warning <> 'none'), []) AS risk
+              FROM ({forecast.THERMAL_STRESS_WARNINGS_SQL}) GROUP BY 1),
+        s AS (SELECT id FROM hydro_stations WHERE NOT coalesce(isnan(lat) OR isnan(long), false) GROUP BY id)
+        SELECT l.station_id, newest, c, coalesce((SELECT list(common_name ORDER BY species_rank) FROM fish_species WHERE stress_temp_max_c <= c), []), peak, risk,
+               (SELECT sum(mm) FROM rain JOIN gauges g ON g.nrfa_station_id = rain.nrfa_station_id
+                WHERE g.station_id = l.station_id AND day BETWEEN CAST(newest AS DATE) - 6 AND CAST(newest AS DATE))
+        FROM l JOIN s ON s.id = l.station_id LEFT JOIN w ON w.station_id = l.station_id""").fetchall()
+    got = briefing.station_briefing(spark, base).collect()
+    ok, why = rows_equal([tuple(r)[:1] + tuple(r)[2:-1] for r in got], want, rel=1e-6)
+    assert ok and got, why
+    assert all((r["label"] or r["station_id"]) in r["briefing"] and f"{r['water_temp_c']:.1f}"[:-1] in r["briefing"] for r in got)
