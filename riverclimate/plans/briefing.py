@@ -27,11 +27,11 @@ def station_briefing(spark: SparkSession, base: str) -> DataFrame:
     stressed = last.join(species, F.col("stress_temp_max_c") <= F.col("water_temp_c")).groupBy("station_id").agg(_names(F.lit(True)).alias("stressed"))
     ahead = (forecast.thermal_stress_warnings(spark, base).groupBy("station_id")
              .agg(F.max("peak_forecast_c").alias("peak_forecast_c"), _names(F.col("warning") != "none").alias("at_risk_next_week")))
-    week = (last.join(spatial.station_catchment_match(spark, base).select("station_id", "nrfa_station_id"), "station_id")
+    gauges = spatial.station_catchment_match(spark, base).select("station_id", "nrfa_station_id")
+    week = (last.join(gauges, "station_id")
             .select("station_id", "nrfa_station_id", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("ago"), F.to_date("last_reading_at").alias("day"))
             .withColumn("day", F.expr("date_sub(day, ago)")))
-    rain = (spatial.catchment_hourly_rainfall(spark, base).groupBy("nrfa_station_id", F.to_date("validity_time").alias("day"))
-            .agg(F.sum("mean_rainfall_mm_1h").alias("mm")))
+    rain = spatial.catchment_daily_rainfall(spark, base, gauges, week.select("day").distinct())
     fallen = week.join(rain, ["nrfa_station_id", "day"]).groupBy("station_id").agg(F.sum("mm").alias("rain_7d_mm"))
     stations = tables.current_stations(spark, base).select(F.col("id").alias("station_id"), "label")
     facts = (stations.join(last, "station_id").join(stressed, "station_id", "left").join(ahead, "station_id", "left").join(fallen, "station_id", "left")
