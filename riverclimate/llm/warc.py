@@ -4,6 +4,8 @@ Archives are written by tasks through ``pyarrow.fs``, which reaches local,
 HDFS, S3 and GCS folders alike, so the folder must be one that all executors
 share. Each task writes a file of its own name; the index that Spark commits
 names the files of the tasks that count, so a task run twice does no harm.
+Every record is a gzip member of its own, so each can be read by itself and
+the archives take a fraction of the pages' room.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,6 +28,8 @@ RECORD_ID = "urn:x-page:"
 INDEX = "page_id bigint, url string, record_type string, payload_digest string, archive string, offset bigint, length bigint"
 #: Records closer than GAP bytes are read together, up to RUN bytes at once.
 GAP, RUN = 64 << 10, 16 << 20
+#: Pages shrink little more at higher levels, which take several times as long.
+GZIP, LEVEL = 16 + zlib.MAX_WBITS, 1
 
 
 def payload_digest(payload: bytes) -> str:
@@ -55,6 +60,12 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
     return "\r\n".join(lines).encode("utf-8", "replace") + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def compressed(raw: bytes) -> bytes:
+    """A record as a gzip member, as ``.warc.gz`` archives hold it."""
+    packer = zlib.compressobj(LEVEL, wbits=GZIP)
+    return packer.compress(raw) + packer.flush()
+
+
 def parse_record(raw: bytes) -> dict:
     """Fields of a record made by ``record``; a payload that does not match its digest raises."""
     head, _, rest = raw.partition(b"\r\n\r\n")
@@ -87,15 +98,15 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, inner = _file_system(folder)
-        name, at, out = f"pages-{uuid.uuid4().hex}.warc", 0, None
+        name, at, out = f"pages-{uuid.uuid4().hex}.warc.gz", 0, None
         try:
             for batch in batches:
-                out = out or system.open_output_stream(f"{inner}/{name}")
+                out = out or system.open_output_stream(f"{inner}/{name}", compression=None)
                 index = []
                 for page, url, payload, refers_to in batch.itertuples(index=False):
                     page, refers_to = (None if pd.isna(x) else int(x) for x in (page, refers_to))
                     digest = payload_digest(payload)
-                    raw = record(page, url, payload, digest, refers_to)
+                    raw = compressed(record(page, url, payload, digest, refers_to))
                     out.write(raw)
                     index.append((page, url, "response" if refers_to is None else "revisit", digest, name, at, len(raw)))
                     at += len(raw)
@@ -122,12 +133,24 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """
     schema = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
 
-    def read_run(system, inner: str, run: list[tuple[str, int, int]]) -> pd.DataFrame:
+    def frame(records: list[dict]) -> pd.DataFrame:
+        return pd.DataFrame(records, dtype=object).astype({"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
+
+    def read_run(system, inner: str, run: list[tuple[str, int, int]]) -> Iterator[pd.DataFrame]:
+        """The records of a run, as many at a time as unpack to about ``RUN`` bytes."""
         first = run[0][1]
         with system.open_input_file(f"{inner}/{run[0][0]}") as file:
             data = file.read_at(run[-1][1] + run[-1][2] - first, first)
-        frame = pd.DataFrame([parse_record(data[at - first:at - first + n]) for _, at, n in run], dtype=object)
-        return frame.astype({"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
+        records, size = [], 0
+        for _, at, n in run:
+            raw = zlib.decompress(data[at - first:at - first + n], GZIP)
+            records.append(parse_record(raw))
+            size += len(raw)
+            if size > RUN:
+                yield frame(records)
+                records, size = [], 0
+        if records:
+            yield frame(records)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, inner = _file_system(folder)
@@ -135,11 +158,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for archive, at, n in batch.itertuples(index=False):
                 if run and (archive != run[0][0] or at - run[-1][1] - run[-1][2] > GAP or at + n - run[0][1] > RUN):
-                    yield read_run(system, inner, run)
+                    yield from read_run(system, inner, run)
                     run = []
                 run.append((archive, at, n))
         if run:
-            yield read_run(system, inner, run)
+            yield from read_run(system, inner, run)
 
     ranges = index.select("archive", "offset", "length")
     return (ranges.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -27,6 +30,20 @@ def test_pages_come_back_from_their_archives(spark):
     assert set(large.values()) == {"response"}
 
 
+def test_archives_take_less_room_than_the_pages(spark, scratch_dir):
+    # Made-up pages that repeat themselves, as markup does.
+    html = ["".join(f"<li class='item'>{i * j}</li>" for j in range(500)) for i in range(20)]
+    folder = Path(scratch_dir, "archives")
+    index = warc.write_archives(spark.createDataFrame(list(enumerate(html)), "page_id long, html string").withColumn("url", F.lit("http://a.test")), str(folder))
+    files = list(folder.glob("*.warc.gz"))
+    assert sum(f.stat().st_size for f in files) < sum(map(len, html)) / 2
+    records = b"".join(gzip.decompress(f.read_bytes()) for f in files)
+    assert records.count(b"WARC/1.1\r\n") == index.count() == 20
+    r = index.where("page_id = 7").first()
+    alone = gzip.decompress((folder / r["archive"]).read_bytes()[r["offset"]:r["offset"] + r["length"]])
+    assert warc.parse_record(alone)["payload"] == html[7].encode()
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(4)
     data = rng.normal(size=(1500, 12)) * rng.uniform(0.5, 2, size=(1500, 1))
