@@ -109,15 +109,45 @@ def suffix_array(text: list[int]) -> list[int]:
         behind = result[k]
 
 
+def shared_lengths(strings: list[bytes]) -> list[int]:
+    """Length of the longest prefix that each string has in common with any of the others."""
+    # In order, the string that has most in common with another stands next to it.
+    order = sorted(range(len(strings)), key=strings.__getitem__)
+    numbers = [int.from_bytes(strings[i], "little") for i in order]
+    shared = [0] * len(strings)
+    for k in range(1, len(order)):
+        i, j = order[k - 1], order[k]
+        length = min(len(strings[i]), len(strings[j]))
+        if differ := numbers[k - 1] ^ numbers[k]:
+            length = min(length, (differ & -differ).bit_length() - 1 >> 3)
+        shared[i], shared[j] = max(shared[i], length), length
+    return shared
+
+
 def repeated_starts(snippets: list[tuple[int, bytes, bytes]], width: int) -> list[list[int]]:
     """Per snippet the starts of its strings that another with a smaller id has.
 
     A snippet is its document's id, the bytes before the anchor and those
-    behind it. The anchor is one symbol, with whatever all have behind it.
+    behind it. No common string reaches beyond what a snippet shares with
+    any other on either side, so only that much of it is sorted, and nothing of one that
+    shares less than a string.
     """
     found: list[list[int]] = [[] for _ in snippets]
-    if len({doc for doc, _, _ in snippets}) < 2:
+    before = shared_lengths([before[::-1] for _, before, _ in snippets])
+    behind = shared_lengths([behind for _, _, behind in snippets])
+    kept = [k for k in range(len(snippets)) if before[k] + GRAM + behind[k] >= width]
+    if len({snippets[k][0] for k in kept}) < 2:
         return found
+    cut = [(snippets[k][0], snippets[k][1][len(snippets[k][1]) - before[k]:], snippets[k][2][:behind[k]]) for k in kept]
+    for k, starts in zip(kept, _sorted_starts(cut, width), strict=True):
+        gone = len(snippets[k][1]) - before[k]
+        found[k] = [gone + i for i in starts]
+    return found
+
+
+def _sorted_starts(snippets: list[tuple[int, bytes, bytes]], width: int) -> list[list[int]]:
+    """The same by a suffix array of all snippets. The anchor is one symbol, with whatever all have behind it."""
+    found: list[list[int]] = [[] for _ in snippets]
     common = len(commonprefix([behind for _, _, behind in snippets]))
     text: list[int] = []
     numbers = _numbers(len(snippets) * width)

@@ -103,6 +103,28 @@ def test_suffix_array_sorts_all_suffixes():
         assert passages.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_only_shared_parts_of_snippets_are_sorted(monkeypatch):
+    sorted_symbols = []
+    original = passages.suffix_array
+    monkeypatch.setattr(passages, "suffix_array", lambda text: sorted_symbols.append(len(text)) or original(text))
+    # Too little in common for a string of 50 bytes: 10 bytes before the anchor and 20 behind it.
+    apart = [(1, b"a" * 24 + b"0123456789", b"b" * 20 + b"x" * 14), (2, b"c" * 24 + b"0123456789", b"b" * 20 + b"y" * 14)]
+    assert passages.repeated_starts(apart, 50) == [[], []] and not sorted_symbols
+    # One byte before the anchor and 34 behind it make one string more than the one at the anchor.
+    near = [(1, b"a" * 33 + b"0", b"b" * 34), (2, b"c" * 33 + b"0", b"b" * 34)]
+    assert [sorted(s) for s in passages.repeated_starts(near, 50)] == [[], [33, 34]]
+    assert sum(sorted_symbols) < 10
+
+
+def test_shared_lengths_against_all_pairs():
+    rng = random.Random(6)
+    common = lambda a, b: next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    for _ in range(500):
+        strings = [bytes(rng.choices(b"\0a", k=rng.randint(0, 9))) for _ in range(rng.randint(1, 6))]
+        want = [max((common(s, t) for j, t in enumerate(strings) if j != i), default=0) for i, s in enumerate(strings)]
+        assert passages.shared_lengths(strings) == want
+
+
 def check_passages(docs, width=50):
     """Compare with the definition, string by string."""
     rows = docs.where("doc_id is not null").collect()
