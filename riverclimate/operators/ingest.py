@@ -177,8 +177,8 @@ def rows_loaded_report(measures: DataFrame, readings: DataFrame, landed: DataFra
     """Rows stored per current measure (0 when none) and keys landed more than once."""
     loaded = readings.groupBy("measure_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
     corrected = (window_filter(landed, start, end)
-                 .groupBy(*READING_KEY).agg(F.count_distinct("fetched_at").alias("n_fetch"))
-                 .groupBy("measure_id").agg(F.count_if(F.col("n_fetch") > 1).alias("n_corrected")))
+                 .groupBy(*READING_KEY).agg((F.min("fetched_at") < F.max("fetched_at")).alias("again"))
+                 .groupBy("measure_id").agg(F.count_if("again").alias("n_corrected")))
     return (measures.select(F.col("id").alias("measure_id"))
             .join(loaded, "measure_id", "left").join(corrected, "measure_id", "left")
             .select("measure_id", F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),

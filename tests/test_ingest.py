@@ -112,3 +112,18 @@ def test_backfill_applies_a_correction_deep_inside_the_coverage(spark):
         table, _ = ingest.readings_backfill(landed, measures, stations, stored=stored, fetched_since=since)
         assert table.count() == 1000
         assert table.where(f"date_time = timestamp_ntz'{middle}'").first()["value"] == -1.0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_report_counts_corrected_readings_without_listing_their_fetches(spark):
+    t = lambda hour: dt.datetime(2022, 1, 1, hour)
+    landed = spark.createDataFrame(
+        [("m", t(0), t(1)), ("m", t(0), t(1)), ("m", t(1), t(1)), ("m", t(1), t(2)), ("m", t(1), None), ("m", t(2), None), ("m", t(2), t(3))],
+        "measure_id string, date_time timestamp_ntz, fetched_at timestamp")
+    measures = spark.createDataFrame([("m",), ("none",)], "id string")
+    report = ingest.rows_loaded_report(measures, landed.dropDuplicates(["measure_id", "date_time"]), landed)
+    assert sorted(map(tuple, report.collect())) == [("m", 3, 1), ("none", 0, 0)]
+    assert not [line for line in _plan(report).splitlines() if "Exchange hashpartitioning" in line and "fetched_at" in line]
