@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverclimate.functions.numeric import round_half_away
@@ -165,12 +165,12 @@ def series_sizes(spark: SparkSession, base: str) -> DataFrame:
 def series_header(spark: SparkSession, base: str) -> DataFrame:
     """Per station series: river, the station's sorted parameters, unit of the earliest reading."""
     st = tables.current_stations(spark, base).select(F.col("id").alias("station_id"), "river_name")
-    r = tables.readings(spark, base).join(st, "station_id", "inner")
+    # The first time per unit is kept in hash tables of a few rows; the least of structs would sort all readings.
+    first = tables.readings(spark, base).groupBy("station_id", "parameter", "unit_name").agg(F.min("date_time").alias("date_time"))
     earliest = F.min(F.struct(F.col("date_time"), F.col("unit_name").isNull().alias("nul"), F.col("unit_name")))
-    per = r.groupBy("station_id", "parameter").agg(earliest.alias("e"))
-    params = per.groupBy("station_id").agg(F.array_sort(F.collect_set("parameter")).alias("parameters"))
-    return (per.join(params, "station_id").join(st, "station_id")
-            .select("station_id", "parameter", "river_name", "parameters", F.col("e.unit_name").alias("unit_name")))
+    per = first.join(st, "station_id").groupBy("station_id", "parameter", "river_name").agg(earliest.alias("e"))
+    of_station = F.array_sort(F.collect_set("parameter").over(Window.partitionBy("station_id")))
+    return per.select("station_id", "parameter", "river_name", of_station.alias("parameters"), F.col("e.unit_name").alias("unit_name"))
 
 
 # Reference SQL (DuckDB, over views named after the stored tables).

@@ -9,6 +9,7 @@ import pytest
 
 from riverclimate.io import read_table
 from riverclimate.operators import ingest
+from riverclimate.plans import hydrology as hydrology_jobs
 from riverclimate.plans import tables
 from riverclimate.sources import hydrology
 
@@ -127,3 +128,9 @@ def test_report_counts_corrected_readings_without_listing_their_fetches(spark):
     report = ingest.rows_loaded_report(measures, landed.dropDuplicates(["measure_id", "date_time"]), landed)
     assert sorted(map(tuple, report.collect())) == [("m", 3, 1), ("none", 0, 0)]
     assert not [line for line in _plan(report).splitlines() if "Exchange hashpartitioning" in line and "fetched_at" in line]
+
+
+def test_series_header_reads_the_readings_once(spark, root):
+    base = os.path.join(root, "sf0.001")
+    plan = _plan(hydrology_jobs.series_header(spark, base))
+    assert plan.count("FileScan parquet [measure_id") == 1
