@@ -132,5 +132,5 @@ def test_report_counts_corrected_readings_without_listing_their_fetches(spark):
 
 def test_series_header_reads_the_readings_once(spark, root):
     base = os.path.join(root, "sf0.001")
-    plan = _plan(hydrology_jobs.series_header(spark, base))
-    assert plan.count("FileScan parquet [measure_id") == 1
+    plan = hydrology_jobs.series_header(spark, base)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Relation [measure_id#") == 1
