@@ -1,8 +1,7 @@
 """Union and intersection areas of polygon groups by an exact slab sweep.
 
 For each group of member polygons (the catchments mapped to one tidal
-station, or a pair of overlapping catchments) the plane is cut into
-horizontal slabs at every vertex height and at every height where edges of
+station, say) the plane is cut into horizontal slabs at every vertex height and at every height where edges of
 two different members cross.  Inside a slab no two edges cross, so the
 edges that span it keep one left-to-right order and the covered part of
 the slab is a set of trapezoids whose sides are member edges.
@@ -17,7 +16,8 @@ floating point.
 
 Everything is joins, aggregations and windows partitioned by (group,
 slab); no group's geometry is gathered into one task.  Coordinates are
-national-grid metres.
+national-grid metres.  For all pairs of a table, which are many more than its
+shapes, see :mod:`riverclimate.operators.overlaps`.
 """
 
 from __future__ import annotations

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
-from riverclimate.operators import boundaries, dissolve, polygons
+from riverclimate.operators import boundaries, dissolve, overlaps, polygons
 
 
 def _square(x0, y0, s):
@@ -128,3 +130,25 @@ def test_unions_agree_with_the_sweep_on_stored_catchments(spark, root):
         assert got[k]["union_area_km2"] == pytest.approx(area, rel=2e-3), k
     for r in got.values():
         assert all(ring[0] == ring[-1] for part in r["geometry"] for ring in part)
+
+
+def test_shared_areas_agree_with_the_sweep_of_each_pair(spark):
+    # Cells of two kilometres cut the shapes into several strips. The hole in "ring" holds "inner", and "next" only touches "ring".
+    hole = _square(-0.99, 51.01, 0.02)
+    shapes = _shapes(spark, [("ring", [[_square(-1.0, 51.0, 0.04), hole]]), ("inner", [[_square(-0.985, 51.015, 0.01)]]), ("next", [[_square(-0.96, 51.0, 0.04)]]),
+                             ("slanted", [[[(-1.02, 50.99), (-0.93, 51.02), (-0.97, 51.06), (-1.02, 50.99)]], [_square(-1.1, 51.0, 0.01)]])])
+    got = {(r["a"], r["b"]): r["area_km2"] for r in overlaps.shared_areas(shapes, "nrfa_station_id", cell_m=2000.0).collect() if abs(r["area_km2"]) > 1e-9}
+    pairs = spark.createDataFrame([(f"{a} {b}", i) for a, b in itertools.combinations(["inner", "next", "ring", "slanted"], 2) for i in (a, b)], "grp string, id string")
+    want = {tuple(r["grp"].split()): r["area_km2"] for r in dissolve.intersection_area(pairs, dissolve.projected_edges(shapes)).collect() if r["area_km2"] > 1e-9}
+    assert set(got) == set(want) == {("inner", "slanted"), ("next", "slanted"), ("ring", "slanted")}
+    for pair, area in want.items():
+        assert got[pair] == pytest.approx(area, rel=1e-6)
+
+
+def test_edges_of_pairs_are_never_shuffled(spark):
+    shapes = _shapes(spark, [(f"s{i:02}", [[_square(-1.0 + i / 1000, 51.0, 0.02)]]) for i in range(20)])
+    found = overlaps.shared_areas(shapes, "nrfa_station_id")
+    assert found.count() == 190
+    # Only the shapes, listed by cell, and the areas of pairs go through a shuffle.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and plan.count("Aggregate") == 1 and "Window" not in plan
