@@ -1,10 +1,11 @@
 """Union and intersection areas of polygon groups by an exact slab sweep.
 
 For each group of member polygons (the catchments mapped to one tidal
-station, say) the plane is cut into horizontal slabs at every vertex height and at every height where edges of
-two different members cross.  Inside a slab no two edges cross, so the
-edges that span it keep one left-to-right order and the covered part of
-the slab is a set of trapezoids whose sides are member edges.
+station, say) the plane is cut into horizontal slabs at every vertex height
+and at every height where edges of two different members cross.  Inside a
+slab no two edges cross, so the edges that span it keep one left-to-right
+order and the covered part of the slab is a set of trapezoids whose sides are
+member edges.
 
 Per slab, crossings are ordered by their position at mid-height.  A
 member's odd crossings enter it and even ones leave it (holes and parts

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ READING_LANDING_SCHEMA = StructType([
 ENVELOPE_SCHEMA = "day date, mean_c double, min_c double, max_c double, batch bigint"
 
 
-def readings_view(spark: SparkSession, table_path: str) -> DataFrame:
-    """The readings table: per key, the stored row with the latest fetch."""
-    cols = [c for c in ingest.READINGS_COLUMNS]
+def readings_view(spark: SparkSession, table_path: str, columns: Sequence[str] = ingest.READINGS_COLUMNS) -> DataFrame:
+    """The readings table: per key, the stored row with the latest fetch; its key and the named ``columns``, as no others are shuffled."""
+    cols = [*ingest.READING_KEY, *[c for c in columns if c not in ingest.READING_KEY]]
     rows = store.stored_rows(spark, table_path).select(*cols, "fetched_at")
     return latest_by(rows, ingest.READING_KEY, "fetched_at").select(*cols)
 
@@ -62,8 +63,10 @@ def start_readings_ingest(spark: SparkSession, source: str, measures: DataFrame,
     landed = ingest.window_filter(reader.parquet(source), start, end)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = ingest.latest_reading_per_key(batch)
-        known, unknown = ingest.denormalise(latest, attrs)
+        # Each part is written by a job of its own, so they are told apart before rows are shuffled.
+        of_known, of_unknown = (batch.join(attrs.select("measure_id"), "measure_id", how) for how in ("left_semi", "left_anti"))
+        known, _ = ingest.denormalise(ingest.latest_reading_per_key(of_known), attrs)
+        unknown = ingest.latest_reading_per_key(of_unknown)
         rows = known.select(*ingest.READINGS_COLUMNS, "fetched_at",
                             F.trunc(F.to_date("date_time"), "month").alias("month"))
         store.write_batch(rows, table_path, batch_id)

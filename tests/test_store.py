@@ -89,3 +89,11 @@ def test_a_stream_that_lost_its_checkpoint_is_refused(spark, root, tmp_path, str
     store.compact(spark, f"{tmp_path}/table", f"{tmp_path}/ck")
     with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
         stream(checkpoint="another")
+
+
+def test_named_columns_alone_are_shuffled(spark, root, tmp_path, stream):
+    stream(_parts(spark, root)[0], "p0")
+    table = f"{tmp_path}/table"
+    few = readings.readings_view(spark, table, ["value"])
+    assert few.columns == ["measure_id", "date_time", "value"] and _same(few, readings.readings_view(spark, table).select(*few.columns))
+    assert "unit_name" not in few._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[-1]
