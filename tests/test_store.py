@@ -96,4 +96,5 @@ def test_named_columns_alone_are_shuffled(spark, root, tmp_path, stream):
     table = f"{tmp_path}/table"
     few = readings.readings_view(spark, table, ["value"])
     assert few.columns == ["measure_id", "date_time", "value"] and _same(few, readings.readings_view(spark, table).select(*few.columns))
-    assert "unit_name" not in few._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[-1]
+    shuffled = [line for line in few._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert shuffled and not any("unit_name" in line for line in shuffled)
